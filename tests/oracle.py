@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -50,7 +51,7 @@ def _close(a, b, rel=1e-9, abs_tol=1e-6) -> bool:
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) \
             and not isinstance(a, bool) and not isinstance(b, bool):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
-    if hasattr(a, "date") and hasattr(b, "date") and type(a) is not type(b):
+    if isinstance(a, dt.date) and isinstance(b, dt.date) and type(a) is not type(b):
         return str(a)[:10] == str(b)[:10]
     return a == b
 
