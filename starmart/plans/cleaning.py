@@ -91,3 +91,43 @@ def persist_cleaned(cleaned: DataFrame) -> DataFrame:
 def cleaned_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The export of ``folder`` staged and cleaned."""
     return clean_orders(stage_typed(read_export(spark, folder), keep_text=False))
+
+
+# ---- DuckDB statement of the same cleaning, used to test this module --------------
+
+def cleaned_sql(typed_sql: str) -> str:
+    """Cleaning of the rows of ``typed_sql`` written for DuckDB."""
+    rest = ", ".join(c for c in CLEANED_COLUMNS[4:17] if c not in ("customer_name", "material_desc"))
+    return f"""
+WITH t AS ({typed_sql}),
+k AS (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY line_no) = 1),
+s AS (SELECT * REPLACE (
+        CASE fulfillment_status WHEN 'delivered' THEN 'Delivered' WHEN 'PENDING' THEN 'Pending'
+             WHEN 'in transit' THEN 'In Transit' ELSE fulfillment_status END AS fulfillment_status,
+        CASE WHEN ship_ts < order_ts THEN order_ts + INTERVAL 3 DAY ELSE ship_ts END AS ship_ts,
+        abs(unit_price_usd) AS unit_price_usd),
+             ship_ts < order_ts AS ship_repaired
+      FROM k),
+m AS (SELECT median(unit_price_usd) AS med FROM s),
+q AS (SELECT s.* REPLACE (coalesce(s.unit_price_usd, m.med) AS unit_price_usd,
+                          CAST(trunc(coalesce(s.quantity, 1)) AS INTEGER) AS quantity,
+                          coalesce(s.customer_name, 'Unknown') AS customer_name,
+                          coalesce(s.material_desc, 'Unknown Material') AS material_desc)
+      FROM s, m)
+SELECT line_no, order_id, order_ts, ship_ts, customer_id, customer_name, region, country, sales_segment,
+       material_code, material_desc, category, vendor_id, plant_code, profit_center, fulfillment_status,
+       currency, quantity, unit_price_usd, discount_pct, sap_batch_id,
+       round_even(quantity * unit_price_usd * 100, 0) / 100 AS gross_revenue_usd,
+       round_even(round_even(quantity * unit_price_usd * 100, 0) / 100 * (1 - discount_pct) * 100, 0) / 100
+         AS net_revenue_usd,
+       CAST(date_sub('day', order_ts, ship_ts) AS INTEGER) AS days_to_ship
+FROM q
+"""
+
+
+def _typed_sql():
+    from starmart.plans.staging import typed_select_sql
+    return typed_select_sql("erp_export", keep_text=False)
+
+
+CLEANED_ORDERS_SQL = cleaned_sql(_typed_sql())

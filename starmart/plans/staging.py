@@ -78,3 +78,40 @@ def require_export_columns(df: DataFrame) -> None:
     missing = [c for c in EXPORT_COLUMNS if c not in df.columns]
     if missing:
         raise ValueError(f"export lacks columns: {', '.join(missing)}")
+
+
+# ---- DuckDB statement of the same typing, used to test this module ----------------
+
+def _missing_sql(col: str) -> str:
+    from starmart.functions.missing import MISSING_TOKENS
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+    return f"CASE WHEN {col} IS NULL OR {col} = '' OR {col} IN ({tokens}) THEN NULL ELSE {col} END"
+
+
+def _ts_sql(col: str) -> str:
+    from starmart.functions.parsing import ISO_TIMESTAMP_PATTERN
+    v = _missing_sql(col)
+    return (f"CASE WHEN regexp_full_match({v}, '{ISO_TIMESTAMP_PATTERN[1:-1]}') "
+            f"THEN TRY_CAST({v} AS TIMESTAMP) END")
+
+
+def _num_sql(col: str) -> str:
+    from starmart.functions.parsing import PLAIN_DECIMAL_PATTERN
+    v = f"trim({_missing_sql(col)})"
+    return (f"CASE WHEN regexp_full_match({v}, '{PLAIN_DECIMAL_PATTERN[1:-1]}') "
+            f"THEN TRY_CAST({v} AS DOUBLE) END")
+
+
+def typed_select_sql(source: str, keep_text: bool = True) -> str:
+    cols = ["line_no", f"{_missing_sql('order_id')} AS order_id",
+            f"{_ts_sql('document_date')} AS order_ts", f"{_ts_sql('ship_date')} AS ship_ts"]
+    cols += [f"{_missing_sql(n)} AS {n}" for n in TEXT_COLUMNS[1:]]
+    cols += [f"{_num_sql(n)} AS {n}" for n in NUMBER_COLUMNS]
+    cols.append(f"{_missing_sql('sap_batch_id')} AS sap_batch_id")
+    if keep_text:
+        cols += [f"{_missing_sql('quantity')} AS quantity_text",
+                 f"{_missing_sql('unit_price_usd')} AS unit_price_text"]
+    return "SELECT " + ",\n       ".join(cols) + f"\nFROM {source}"
+
+
+STAGE_EXPORT_TYPED_SQL = typed_select_sql("erp_export")

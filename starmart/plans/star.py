@@ -175,3 +175,53 @@ def build_dim_date_over_orders(spark: SparkSession, folder: str) -> DataFrame:
         return build_dim_date(spark, dt.date(2000, 1, 1), dt.date(1999, 12, 31))
     return build_dim_date(spark, *span)
 
+
+
+# ---- DuckDB statements of the same build, used to test this module ----------------
+
+def _dim_sql(natural: str, key: str, attrs: str, extra: str = "") -> str:
+    from starmart.plans.cleaning import CLEANED_ORDERS_SQL
+    return f"""
+WITH c AS ({CLEANED_ORDERS_SQL}),
+f AS (SELECT {natural}{', ' + attrs if attrs else ''}, line_no FROM c
+      QUALIFY row_number() OVER (PARTITION BY {natural} ORDER BY line_no) = 1)
+SELECT CAST(row_number() OVER (ORDER BY line_no) AS BIGINT) AS {key}, {natural}
+       {', ' + attrs if attrs else ''}{extra}
+FROM f
+"""
+
+
+BUILD_DIM_CUSTOMER_SQL = _dim_sql("customer_id", "customer_key",
+                                  "customer_name, region, country, sales_segment")
+BUILD_DIM_PRODUCT_SQL = _dim_sql("material_code", "product_key", "material_desc, category",
+                                 ", category AS product_line, 1 AS is_active")
+BUILD_DIM_VENDOR_SQL = _dim_sql("vendor_id", "vendor_key", "",
+                                ", 'Vendor ' || coalesce(vendor_id, 'nan') AS vendor_name")
+BUILD_DIM_PLANT_SQL = _dim_sql("plant_code", "plant_key", "",
+                               ", 'Plant ' || coalesce(plant_code, 'nan') AS plant_name")
+
+
+def _fact_sql() -> str:
+    from starmart.plans.cleaning import CLEANED_ORDERS_SQL
+    def dim(sql):
+        return sql.strip()
+    return f"""
+WITH c AS ({CLEANED_ORDERS_SQL}),
+dc AS ({dim(BUILD_DIM_CUSTOMER_SQL)}),
+dp AS ({dim(BUILD_DIM_PRODUCT_SQL)}),
+dv AS ({dim(BUILD_DIM_VENDOR_SQL)}),
+dl AS ({dim(BUILD_DIM_PLANT_SQL)})
+SELECT c.order_id, CAST(strftime(c.order_ts, '%Y%m%d') AS INTEGER) AS order_date_key,
+       CAST(strftime(c.ship_ts, '%Y%m%d') AS INTEGER) AS ship_date_key,
+       dc.customer_key, dp.product_key, dv.vendor_key, dl.plant_key, c.profit_center,
+       c.fulfillment_status, c.currency, c.quantity, c.unit_price_usd, c.discount_pct,
+       c.days_to_ship, c.sap_batch_id
+FROM c
+LEFT JOIN dc ON c.customer_id IS NOT DISTINCT FROM dc.customer_id
+LEFT JOIN dp ON c.material_code IS NOT DISTINCT FROM dp.material_code
+LEFT JOIN dv ON c.vendor_id IS NOT DISTINCT FROM dv.vendor_id
+LEFT JOIN dl ON c.plant_code IS NOT DISTINCT FROM dl.plant_code
+"""
+
+
+BUILD_FACT_SALES_SQL = _fact_sql()

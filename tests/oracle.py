@@ -11,12 +11,16 @@ import duckdb
 import pandas as pd
 
 
-def duck(folder: str, sql: str) -> pd.DataFrame:
+def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows of ``sql`` over the Parquet tables of ``folder``,
+    each registered as a view under its file name."""
     con = duckdb.connect()
     for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
 
 
 def _norm(v):
@@ -36,10 +40,6 @@ def _norm(v):
     return v
 
 
-def _rows(df: pd.DataFrame) -> list[tuple]:
-    return [tuple(_norm(v) for v in row) for row in df.itertuples(index=False, name=None)]
-
-
 def _key(row):
     return tuple((v is None, str(type(v)), v if v is not None else 0) if not isinstance(v, float)
                  else (False, "num", round(v, 4)) for v in row)
@@ -59,14 +59,15 @@ def _close(a, b, rel=1e-9, abs_tol=1e-6) -> bool:
 def assert_same(spark_df, folder: str, sql: str, ordered: bool = False) -> None:
     """Same columns, same row count and the same rows (floats within a
     relative 1e-9), compared in order when ``ordered`` else as multisets."""
-    got = spark_df.toPandas()
-    want = duck(folder, sql)
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g, w = _rows(got), _rows(want)
+    got_cols = spark_df.columns
+    g = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
+    want_cols, w = duck_rows(folder, sql)
+    w = [tuple(_norm(v) for v in r) for r in w]
+    assert list(got_cols) == list(want_cols), (list(got_cols), list(want_cols))
     assert len(g) == len(w), (len(g), len(w))
     if not ordered:
         g, w = sorted(g, key=_key), sorted(w, key=_key)
     for i, (a, b) in enumerate(zip(g, w)):
         assert len(a) == len(b)
         for j, (x, y) in enumerate(zip(a, b)):
-            assert _close(x, y), f"row {i} column {got.columns[j]}: {x!r} != {y!r}\n{a}\n{b}"
+            assert _close(x, y), f"row {i} column {got_cols[j]}: {x!r} != {y!r}\n{a}\n{b}"
