@@ -40,7 +40,7 @@ def repair_ship_date(start, end, days: int = SHIP_REPAIR_DAYS):
     return F.when(end < start, start + F.make_dt_interval(F.lit(days))).otherwise(end)
 
 
-def clean_orders(typed: DataFrame, with_flags: bool = False) -> DataFrame:
+def clean_orders(typed: DataFrame, with_flags: bool = False, ordinal: str = "line_no") -> DataFrame:
     """Clean typed export lines (see the module docstring for the order).
 
     * keep each ``order_id``'s line with the smallest ``line_no``; missing
@@ -56,8 +56,10 @@ def clean_orders(typed: DataFrame, with_flags: bool = False) -> DataFrame:
     * ``days_to_ship`` counts whole elapsed days.
 
     ``with_flags`` adds ``ship_repaired``, true where the ship date moved.
+    ``ordinal`` names the column that orders lines (``line_no`` for an
+    export, ``extracted_at`` for change-extract versions) and leads the output.
     """
-    kept = keep_first(typed, ["order_id"], [F.col("line_no")])
+    kept = keep_first(typed, ["order_id"], [F.col(ordinal)])
     step = (kept
             .withColumn("fulfillment_status", standardize_status(F.col("fulfillment_status")))
             .withColumn("ship_repaired",
@@ -78,7 +80,7 @@ def clean_orders(typed: DataFrame, with_flags: bool = False) -> DataFrame:
             .withColumn("net_revenue_usd", net_revenue(F.col("gross_revenue_usd"), F.col("discount_pct")))
             .withColumn("days_to_ship",
                         F.timestamp_diff("DAY", F.col("order_ts"), F.col("ship_ts")).cast("int")))
-    cols = list(CLEANED_COLUMNS) + (["ship_repaired"] if with_flags else [])
+    cols = [ordinal, *CLEANED_COLUMNS[1:]] + (["ship_repaired"] if with_flags else [])
     return step.select(*cols)
 
 

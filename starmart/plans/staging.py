@@ -54,7 +54,8 @@ def typed_columns(df: DataFrame) -> dict[str, Column]:
 def stage_typed(raw: DataFrame, keep_text: bool = True) -> DataFrame:
     """Type an export: missing tokens become null in every column, dates and
     numbers are parsed leniently (unparsable values become null), other text
-    is kept exactly as stored.  ``quantity_text`` and ``unit_price_text``
+    is kept exactly as stored; ``line_no`` and ``extracted_at`` are carried
+    when present.  ``quantity_text`` and ``unit_price_text``
     keep the two texts after the missing conversion only, so that checks can
     tell "absent" from "present but not a number".
 
@@ -62,7 +63,8 @@ def stage_typed(raw: DataFrame, keep_text: bool = True) -> DataFrame:
     steps do not read.
     """
     cols = typed_columns(raw)
-    out = [F.col(ORDINAL)] + [c.alias(n) for n, c in cols.items()]
+    carried = [x for x in (ORDINAL, "extracted_at") if x in raw.columns]
+    out = [F.col(x) for x in carried] + [c.alias(n) for n, c in cols.items()]
     if keep_text:
         out += [_text(raw, "quantity").alias("quantity_text"),
                 _text(raw, "unit_price_usd").alias("unit_price_text")]
@@ -102,8 +104,8 @@ def _num_sql(col: str) -> str:
             f"THEN TRY_CAST({v} AS DOUBLE) END")
 
 
-def typed_select_sql(source: str, keep_text: bool = True) -> str:
-    cols = ["line_no", f"{_missing_sql('order_id')} AS order_id",
+def typed_select_sql(source: str, keep_text: bool = True, carry: str = "line_no") -> str:
+    cols = [carry, f"{_missing_sql('order_id')} AS order_id",
             f"{_ts_sql('document_date')} AS order_ts", f"{_ts_sql('ship_date')} AS ship_ts"]
     cols += [f"{_missing_sql(n)} AS {n}" for n in TEXT_COLUMNS[1:]]
     cols += [f"{_num_sql(n)} AS {n}" for n in NUMBER_COLUMNS]
