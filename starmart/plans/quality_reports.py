@@ -270,3 +270,14 @@ FROM r
 
 
 RAW_QUALITY_CHECKS_SQL = _raw_checks_sql()
+
+
+QUALITY_GATE_SQL = f"""
+WITH r AS ({RAW_QUALITY_CHECKS_SQL})
+SELECT CAST(count(*) FILTER (WHERE status = 'PASS') AS BIGINT) AS passed_checks,
+       CAST(count(*) FILTER (WHERE status = 'WARN') AS BIGINT) AS warnings,
+       CAST(count(*) FILTER (WHERE severity = 'Critical' AND status = 'FAIL') AS BIGINT) AS critical_failures,
+       CASE WHEN count(*) FILTER (WHERE severity = 'Critical' AND status = 'FAIL') > 0
+            THEN 'abort' ELSE 'continue' END AS decision
+FROM r
+"""
