@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"'}
+# RFC-4180 quoting; white space is data (Spark's writer trims it by default,
+# which would turn 'Delivered ' into 'Delivered' and merge order ids).
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv(df: DataFrame, path: str) -> int:

@@ -12,6 +12,7 @@ batches or the stream is stopped and restarted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.plans.incremental import VERSION_ORDER, latest_versions
 from starmart.operators.dedup import latest_by
@@ -19,6 +20,7 @@ from starmart.plans.staging import stage_typed
 from starmart.session import scratch_path
 from starmart.streaming.change_feed import batch_folder, read_change_stream, run_to_end
 from starmart.sources.erp import EXPORT_COLUMNS
+from starmart.sources.warehouse_io import is_complete
 
 LATEST_COLUMNS = (
     "order_id", "extracted_at", "order_ts", "ship_ts", "customer_id", "customer_name", "region",
@@ -46,16 +48,20 @@ def typed_latest(raw_latest: DataFrame) -> DataFrame:
 
 def ingest_changes(spark: SparkSession, source_dir: str, table: str, file_pattern: str = "*",
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Consume the change extract stream up to now and write the
-    latest-version table to ``{table}/latest``.  Progress is kept in
+    """Consume the change extract stream up to now and return the
+    latest-version table, written once per state of the stream to
+    ``{table}/latest/upto_batch=<last batch id>`` so that readers of an
+    earlier state keep their files.  Progress is kept in
     ``{table}/_checkpoint``: calling again after a stop (or with more files
     landed) resumes where the last committed batch ended."""
     stream = read_change_stream(spark, source_dir, file_pattern, max_files_per_trigger)
     updates = f"{table}/updates"
     run_to_end(stream, _update_sink(updates), f"{table}/_checkpoint")
-    latest = typed_latest(compact_latest(spark, updates))
-    latest.write.mode("overwrite").parquet(f"{table}/latest")
-    return spark.read.parquet(f"{table}/latest")
+    last = spark.read.parquet(updates).agg(F.max("batch")).first()[0]
+    snapshot = f"{table}/latest/upto_batch={last}"
+    if not is_complete(spark, snapshot):
+        typed_latest(compact_latest(spark, updates)).write.mode("overwrite").parquet(snapshot)
+    return spark.read.parquet(snapshot)
 
 
 def stream_delta_ingest(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
