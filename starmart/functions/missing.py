@@ -15,11 +15,29 @@ MISSING_TOKENS = (
 )
 
 
-def is_missing(col: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
-    """True when the text is null, empty or exactly one of ``tokens``."""
-    return col.isNull() | (col == F.lit("")) | col.isin(*tokens)
+def _sql_list(tokens: tuple[str, ...]) -> str:
+    return ", ".join("'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'" for t in ("", *tokens))
 
 
-def null_if_missing(col: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def is_missing(col: Column | str, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
+    """True when the text is null, empty or exactly one of ``tokens``.
+
+    Given a column name, the predicate is built from SQL text in one call,
+    which keeps wide typing projections cheap to construct.
+    """
+    if isinstance(col, str):
+        q = _quoted(col)
+        return F.expr(f"({q} IS NULL OR {q} IN ({_sql_list(tokens)}))")
+    return col.isNull() | col.isin("", *tokens)
+
+
+def null_if_missing(col: Column | str, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
     """The text itself, or null when it is missing."""
+    if isinstance(col, str):
+        q = _quoted(col)
+        return F.expr(f"CASE WHEN {q} IN ({_sql_list(tokens)}) THEN NULL ELSE {q} END")
     return F.when(~is_missing(col, tokens), col)

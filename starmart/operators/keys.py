@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.session import ensure_checkpoint_dir
@@ -10,29 +10,38 @@ from starmart.session import ensure_checkpoint_dir
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
-def dense_key(df: DataFrame, name: str, order_by: list[Column | str],
-              start: int = 1) -> DataFrame:
-    """Prepend ``name`` = start, start+1, ... in ``order_by`` order (which must
-    be a total order of the rows) without moving all rows to one task.
-
-    The rows are range-partitioned and sorted (a global sort), each row gets
-    its (partition, position) id, and the result is checkpointed so that
-    the ids are fixed before they are counted.  The per-partition row counts
-    (one row per partition, so a bounded broadcast) give each partition its
-    starting offset.
-    """
+def dense_key_counted(df: DataFrame, name: str, order_by: list[Column | str],
+                      start: int = 1) -> tuple[DataFrame, int]:
+    """``dense_key`` and the number of rows it numbered."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     indexed = (df.orderBy(*order_by)
                  .withColumn("__mid", F.monotonically_increasing_id())
                  .checkpoint(eager=True))
     part = F.shiftright(F.col("__mid"), _ROW_BITS)
-    sizes = indexed.groupBy(part.alias("__pid")).agg(F.count(F.lit(1)).alias("__n"))
-    starts = sizes.select(
-        "__pid",
-        (F.sum("__n").over(Window.orderBy("__pid")) - F.col("__n")).alias("__start"))
+    # One row per non-empty partition: a bounded result for the driver.
+    sizes = sorted((r[0], r[1]) for r in
+                   indexed.groupBy(part.alias("p")).agg(F.count(F.lit(1))).collect())
+    total, offsets = 0, {}
+    for pid, n in sizes:
+        offsets[pid] = total
+        total += n
+    if not offsets:
+        return indexed.select(F.lit(None).cast("long").alias(name), *df.columns).limit(0), 0
+    first = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))])
     pos = F.col("__mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    keyed = (indexed.withColumn("__pid", part)
-                    .join(F.broadcast(starts), "__pid")
-                    .withColumn(name, (F.col("__start") + pos + F.lit(start)).cast("long")))
-    return keyed.select(name, *df.columns)
+    key = (F.element_at(first, part) + pos + F.lit(start)).cast("long")
+    return indexed.select(key.alias(name), *df.columns), total
+
+
+def dense_key(df: DataFrame, name: str, order_by: list[Column | str], start: int = 1) -> DataFrame:
+    """Prepend ``name`` = start, start+1, ... in ``order_by`` order (which must
+    be a total order of the rows) without moving all rows to one task.
+
+    The rows are range-partitioned and sorted (a global sort), each row gets
+    its (partition, position) id, and the result is checkpointed so that
+    the ids are fixed before they are counted.  The per-partition row counts
+    (one number per partition, a bounded list) give each partition its
+    starting offset, applied as a literal map: no join, no extra shuffle.
+    """
+    return dense_key_counted(df, name, order_by, start)[0]

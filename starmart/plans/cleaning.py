@@ -9,7 +9,6 @@ drops rows.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from starmart.functions.money import gross_revenue, net_revenue
 from starmart.functions.status import standardize_status
 from starmart.operators.dedup import keep_first
 from starmart.operators.median import exact_median
+from starmart.operators.reuse import persisted
 from starmart.plans.staging import stage_typed
 from starmart.sources.erp import read_export
 
@@ -59,7 +59,8 @@ def clean_orders(typed: DataFrame, with_flags: bool = False, ordinal: str = "lin
     ``ordinal`` names the column that orders lines (``line_no`` for an
     export, ``extracted_at`` for change-extract versions) and leads the output.
     """
-    kept = keep_first(typed, ["order_id"], [F.col(ordinal)])
+    # The kept lines feed the median sketch, its histogram and the output.
+    kept = persisted(keep_first(typed, ["order_id"], [F.col(ordinal)]))
     step = (kept
             .withColumn("fulfillment_status", standardize_status(F.col("fulfillment_status")))
             .withColumn("ship_repaired",
@@ -85,9 +86,8 @@ def clean_orders(typed: DataFrame, with_flags: bool = False, ordinal: str = "lin
 
 
 def persist_cleaned(cleaned: DataFrame) -> DataFrame:
-    """Keep the cleaned table for the five builds that read it; a lost
-    executor's blocks are recomputed from the deterministic lineage."""
-    return cleaned.persist(StorageLevel.MEMORY_AND_DISK)
+    """Keep the cleaned table for the five builds that read it."""
+    return persisted(cleaned)
 
 
 def cleaned_orders(spark: SparkSession, folder: str) -> DataFrame:

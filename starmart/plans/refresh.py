@@ -18,6 +18,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
                                StructType)
 
 from starmart.operators.quality import enforce_gate
+from starmart.operators.reuse import persisted
 from starmart.plans.cleaning import clean_orders, persist_cleaned
 from starmart.plans.profiling import enforce_strict, require_columns, validate_extract
 from starmart.plans.quality_reports import quality_report
@@ -152,11 +153,13 @@ def run_daily_refresh(spark: SparkSession, raw: DataFrame, target: str, on_criti
     require_columns(raw, EXPORT_COLUMNS)
     if strict:
         enforce_strict(raw)
-    typed = stage_typed(raw)
-    report = quality_report(typed)
+    # Staging is read by the checks, the deduplication and the median:
+    # keep it once rather than re-typing the export for each.
+    typed = persisted(stage_typed(raw))
+    report_rows = quality_report(typed).collect()      # nine rows
+    report = spark.createDataFrame(report_rows, quality_report(typed).schema)
     enforce_gate(report, on_critical)
-    raw_rows = int(report.where(F.col("check") == "NULL order_id").select(
-        (F.col("passed") + F.col("failed")).alias("n")).first()["n"])
+    raw_rows = next(int(r["passed"] + r["failed"]) for r in report_rows if r["check"] == "NULL order_id")
 
     cleaned = persist_cleaned(clean_orders(typed, with_flags=True))
     cleaned_stats = cleaned.agg(F.count(F.lit(1)).alias("rows"),
@@ -174,6 +177,7 @@ def run_daily_refresh(spark: SparkSession, raw: DataFrame, target: str, on_criti
     metrics += [(f"rows_loaded_{name}", loaded[name]) for name in STAR_TABLES]
     metrics.append(("total_loaded", sum(loaded.values())))
     cleaned.unpersist()
+    typed.unpersist()
     return RefreshResult(written, report, counts,
                          spark.createDataFrame(metrics, "metric string, value bigint"))
 

@@ -23,31 +23,36 @@ TYPED_COLUMNS = (
 )
 
 
-def _number(df: DataFrame, name: str) -> Column:
+def _numeric(df: DataFrame) -> set[str]:
+    return {f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)}
+
+
+def _number(numeric: set[str], name: str) -> Column:
     """Numbers that already arrive numeric are kept; text is parsed leniently."""
-    if isinstance(df.schema[name].dataType, NumericType):
+    if name in numeric:
         return F.col(name).cast("double")
-    return parse_plain_decimal(null_if_missing(F.col(name)))
+    return parse_plain_decimal(null_if_missing(name))
 
 
-def _text(df: DataFrame, name: str) -> Column:
-    if isinstance(df.schema[name].dataType, NumericType):
+def _text(numeric: set[str], name: str) -> Column:
+    if name in numeric:
         return F.col(name).cast("string")
-    return null_if_missing(F.col(name))
+    return null_if_missing(name)
 
 
 def typed_columns(df: DataFrame) -> dict[str, Column]:
     """The typed form of every export column, keyed by output name."""
+    numeric = _numeric(df)
     cols: dict[str, Column] = {
-        "order_id": _text(df, "order_id"),
-        "order_ts": parse_iso_timestamp(null_if_missing(F.col("document_date"))),
-        "ship_ts": parse_iso_timestamp(null_if_missing(F.col("ship_date"))),
+        "order_id": _text(numeric, "order_id"),
+        "order_ts": parse_iso_timestamp(null_if_missing("document_date")),
+        "ship_ts": parse_iso_timestamp(null_if_missing("ship_date")),
     }
     for name in TEXT_COLUMNS[1:]:
-        cols[name] = _text(df, name)
+        cols[name] = _text(numeric, name)
     for name in NUMBER_COLUMNS:
-        cols[name] = _number(df, name)
-    cols["sap_batch_id"] = _text(df, "sap_batch_id")
+        cols[name] = _number(numeric, name)
+    cols["sap_batch_id"] = _text(numeric, "sap_batch_id")
     return cols
 
 
@@ -66,8 +71,9 @@ def stage_typed(raw: DataFrame, keep_text: bool = True) -> DataFrame:
     carried = [x for x in (ORDINAL, "extracted_at") if x in raw.columns]
     out = [F.col(x) for x in carried] + [c.alias(n) for n, c in cols.items()]
     if keep_text:
-        out += [_text(raw, "quantity").alias("quantity_text"),
-                _text(raw, "unit_price_usd").alias("unit_price_text")]
+        numeric = _numeric(raw)
+        out += [_text(numeric, "quantity").alias("quantity_text"),
+                _text(numeric, "unit_price_usd").alias("unit_price_text")]
     return raw.select(*out)
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import date_key
-from starmart.operators.keys import dense_key
+from starmart.operators.joins import BROADCAST_ROW_LIMIT
+from starmart.operators.keys import dense_key_counted
 from starmart.operators.lookup import first_members, lookup_key
 from starmart.plans.cleaning import clean_orders, persist_cleaned
 from starmart.plans.staging import stage_typed
@@ -49,7 +50,12 @@ class Star:
 
 
 def _numbered(members: DataFrame, key: str) -> DataFrame:
-    return dense_key(members, key, [F.col("first_seen")]).drop("first_seen")
+    """Members keyed 1..N by first line.  A dimension whose counted size
+    allows it is marked for broadcast, so the fact's key lookups need no
+    shuffle of the fact; larger ones are left to the planner."""
+    keyed, n = dense_key_counted(members, key, [F.col("first_seen")])
+    keyed = keyed.drop("first_seen")
+    return F.broadcast(keyed) if n <= BROADCAST_ROW_LIMIT else keyed
 
 
 def build_dim_customer_from(cleaned: DataFrame) -> DataFrame:

@@ -32,12 +32,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields fewer tasks.
+
+    Parquet splits only at row-group boundaries, so an export written as one
+    large row group scans in a single task and every per-line step after it
+    (typing, checks, the first half of deduplication) would run serially.
+    A many-file export already scans in more tasks than there are cores and
+    is returned unchanged; the check plans the scan but runs no job.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_export(spark: SparkSession, folder: str, name: str = "erp_export") -> DataFrame:
-    return read_table(spark, folder, name)
+    return spread(read_table(spark, folder, name))
 
 
 def read_change_extract(spark: SparkSession, folder: str, name: str = "erp_delta") -> DataFrame:
-    return read_table(spark, folder, name)
+    return spread(read_table(spark, folder, name))
 
 
 def read_export_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
