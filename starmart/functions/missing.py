@@ -23,6 +23,12 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def null_if_missing_sql(name: str, tokens: tuple[str, ...] = MISSING_TOKENS) -> str:
+    """Spark SQL text of ``null_if_missing`` over the column ``name``."""
+    q = _quoted(name)
+    return f"CASE WHEN {q} IN ({_sql_list(tokens)}) THEN NULL ELSE {q} END"
+
+
 def is_missing(col: Column | str, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
     """True when the text is null, empty or exactly one of ``tokens``.
 

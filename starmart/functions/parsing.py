@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # yyyy-MM-dd, optionally followed by a space and HH:mm:ss.
 ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 # Optional sign, digits, optionally a point followed by digits.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?$"
 
 
 def parse_iso_timestamp(text: Column) -> Column:
@@ -32,3 +32,16 @@ def parse_plain_decimal(text: Column) -> Column:
     decimal number; null for decimal commas, currency signs, exponents or words."""
     trimmed = F.trim(text)
     return F.when(trimmed.rlike(PLAIN_DECIMAL_PATTERN), trimmed.try_cast("double"))
+
+
+# The same parsers as Spark SQL text over an SQL expression, for building
+# wide projections with one ``selectExpr`` call per column.
+
+def iso_timestamp_sql(text_sql: str) -> str:
+    return (f"CASE WHEN ({text_sql}) RLIKE '{ISO_TIMESTAMP_PATTERN}' "
+            f"THEN try_cast(({text_sql}) AS TIMESTAMP_NTZ) END")
+
+
+def plain_decimal_sql(text_sql: str) -> str:
+    t = f"trim({text_sql})"
+    return f"CASE WHEN {t} RLIKE '{PLAIN_DECIMAL_PATTERN}' THEN try_cast({t} AS DOUBLE) END"

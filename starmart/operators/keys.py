@@ -45,3 +45,40 @@ def dense_key(df: DataFrame, name: str, order_by: list[Column | str], start: int
     starting offset, applied as a literal map: no join, no extra shuffle.
     """
     return dense_key_counted(df, name, order_by, start)[0]
+
+
+def dense_key_grouped(df: DataFrame, name: str, group: str, order_by: list[Column | str],
+                      start: int = 1) -> tuple[DataFrame, dict]:
+    """Like ``dense_key`` but numbering restarts at ``start`` in every value
+    of the small integer column ``group``; one sort and one checkpoint serve
+    all groups.  Returns the keyed rows and the row count per group.
+
+    Rows are sorted by (group, order), so within a partition the rows of one
+    group are contiguous; a group's key is its rows in earlier partitions
+    plus its position inside the partition.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    indexed = (df.orderBy(F.col(group), *order_by)
+                 .withColumn("__mid", F.monotonically_increasing_id())
+                 .checkpoint(eager=True))
+    part = F.shiftright(F.col("__mid"), _ROW_BITS)
+    # One row per (partition, group): bounded by partitions x groups.
+    sizes = sorted((r[0], r[1], r[2]) for r in
+                   indexed.groupBy(part.alias("p"), F.col(group).alias("g"))
+                          .agg(F.count(F.lit(1))).collect())
+    before = {}          # rows of each group in earlier partitions
+    within = {}          # rows of smaller groups earlier in the same partition
+    bases = {}
+    for pid, g, n in sizes:
+        skip = within.get(pid, 0)
+        bases[(pid, g)] = before.get(g, 0) - skip
+        within[pid] = skip + n
+        before[g] = before.get(g, 0) + n
+    if not bases:
+        return indexed.select(F.lit(None).cast("long").alias(name), *df.columns).limit(0), {}
+    width = max(g for _, g, _ in sizes) + 1
+    table = F.create_map(*[x for (pid, g), b in bases.items() for x in (F.lit(pid * width + g), F.lit(b))])
+    pos = F.col("__mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    key = (F.element_at(table, part * width + F.col(group)) + pos + F.lit(start)).cast("long")
+    return indexed.select(key.alias(name), *df.columns), before

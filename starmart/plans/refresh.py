@@ -156,8 +156,9 @@ def run_daily_refresh(spark: SparkSession, raw: DataFrame, target: str, on_criti
     # Staging is read by the checks, the deduplication and the median:
     # keep it once rather than re-typing the export for each.
     typed = persisted(stage_typed(raw))
-    report_rows = quality_report(typed).collect()      # nine rows
-    report = spark.createDataFrame(report_rows, quality_report(typed).schema)
+    evaluated = quality_report(typed)
+    report_rows = evaluated.collect()      # nine rows
+    report = spark.createDataFrame(report_rows, evaluated.schema)
     enforce_gate(report, on_critical)
     raw_rows = next(int(r["passed"] + r["failed"]) for r in report_rows if r["check"] == "NULL order_id")
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType
 
-from starmart.functions.missing import null_if_missing
-from starmart.functions.parsing import parse_iso_timestamp, parse_plain_decimal
+from starmart.functions.missing import null_if_missing_sql
+from starmart.functions.parsing import iso_timestamp_sql, plain_decimal_sql
 from starmart.sources.erp import EXPORT_COLUMNS, ORDINAL, read_export
 
 TEXT_COLUMNS = (
@@ -27,54 +26,48 @@ def _numeric(df: DataFrame) -> set[str]:
     return {f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)}
 
 
-def _number(numeric: set[str], name: str) -> Column:
-    """Numbers that already arrive numeric are kept; text is parsed leniently."""
+def _text_sql(numeric: set[str], name: str) -> str:
     if name in numeric:
-        return F.col(name).cast("double")
-    return parse_plain_decimal(null_if_missing(name))
+        return f"CAST(`{name}` AS STRING)"
+    return null_if_missing_sql(name)
 
 
-def _text(numeric: set[str], name: str) -> Column:
+def _number_sql(numeric: set[str], name: str) -> str:
+    """Numbers that already arrive numeric are kept; text is parsed leniently."""
     if name in numeric:
-        return F.col(name).cast("string")
-    return null_if_missing(name)
+        return f"CAST(`{name}` AS DOUBLE)"
+    return plain_decimal_sql(null_if_missing_sql(name))
 
 
-def typed_columns(df: DataFrame) -> dict[str, Column]:
-    """The typed form of every export column, keyed by output name."""
+def typed_expressions(df: DataFrame, keep_text: bool = True) -> list[str]:
+    """Spark SQL expressions of every typed column, in output order."""
     numeric = _numeric(df)
-    cols: dict[str, Column] = {
-        "order_id": _text(numeric, "order_id"),
-        "order_ts": parse_iso_timestamp(null_if_missing("document_date")),
-        "ship_ts": parse_iso_timestamp(null_if_missing("ship_date")),
-    }
-    for name in TEXT_COLUMNS[1:]:
-        cols[name] = _text(numeric, name)
-    for name in NUMBER_COLUMNS:
-        cols[name] = _number(numeric, name)
-    cols["sap_batch_id"] = _text(numeric, "sap_batch_id")
-    return cols
+    exprs = [f"`{x}`" for x in (ORDINAL, "extracted_at") if x in df.columns]
+    exprs.append(f"{_text_sql(numeric, 'order_id')} AS order_id")
+    exprs.append(f"{iso_timestamp_sql(null_if_missing_sql('document_date'))} AS order_ts")
+    exprs.append(f"{iso_timestamp_sql(null_if_missing_sql('ship_date'))} AS ship_ts")
+    exprs += [f"{_text_sql(numeric, n)} AS {n}" for n in TEXT_COLUMNS[1:]]
+    exprs += [f"{_number_sql(numeric, n)} AS {n}" for n in NUMBER_COLUMNS]
+    exprs.append(f"{_text_sql(numeric, 'sap_batch_id')} AS sap_batch_id")
+    if keep_text:
+        exprs += [f"{_text_sql(numeric, 'quantity')} AS quantity_text",
+                  f"{_text_sql(numeric, 'unit_price_usd')} AS unit_price_text"]
+    return exprs
 
 
 def stage_typed(raw: DataFrame, keep_text: bool = True) -> DataFrame:
     """Type an export: missing tokens become null in every column, dates and
     numbers are parsed leniently (unparsable values become null), other text
     is kept exactly as stored; ``line_no`` and ``extracted_at`` are carried
-    when present.  ``quantity_text`` and ``unit_price_text``
-    keep the two texts after the missing conversion only, so that checks can
-    tell "absent" from "present but not a number".
+    when present.  ``quantity_text`` and ``unit_price_text`` keep the two
+    texts after the missing conversion only, so that checks can tell
+    "absent" from "present but not a number".
 
-    Only narrow projections: no shuffle, and Catalyst prunes what later
-    steps do not read.
+    One narrow projection (no shuffle), written as Spark SQL expressions so
+    that the twenty-odd columns cost one call each to build; Catalyst prunes
+    what later steps do not read.
     """
-    cols = typed_columns(raw)
-    carried = [x for x in (ORDINAL, "extracted_at") if x in raw.columns]
-    out = [F.col(x) for x in carried] + [c.alias(n) for n, c in cols.items()]
-    if keep_text:
-        numeric = _numeric(raw)
-        out += [_text(numeric, "quantity").alias("quantity_text"),
-                _text(numeric, "unit_price_usd").alias("unit_price_text")]
-    return raw.select(*out)
+    return raw.selectExpr(*typed_expressions(raw, keep_text))
 
 
 def stage_export_typed(spark: SparkSession, folder: str) -> DataFrame:

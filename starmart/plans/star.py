@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import date_key
 from starmart.operators.joins import BROADCAST_ROW_LIMIT
-from starmart.operators.keys import dense_key_counted
-from starmart.operators.lookup import first_members, lookup_key
+from starmart.operators.dedup import keep_first
+from starmart.operators.keys import dense_key_grouped
+from starmart.operators.lookup import lookup_key
 from starmart.plans.cleaning import clean_orders, persist_cleaned
 from starmart.plans.staging import stage_typed
 from starmart.sources.erp import read_export, read_table
@@ -49,47 +50,80 @@ class Star:
                 "fact_sales": self.fact_sales}
 
 
-def _numbered(members: DataFrame, key: str) -> DataFrame:
-    """Members keyed 1..N by first line.  A dimension whose counted size
-    allows it is marked for broadcast, so the fact's key lookups need no
-    shuffle of the fact; larger ones are left to the planner."""
-    keyed, n = dense_key_counted(members, key, [F.col("first_seen")])
-    keyed = keyed.drop("first_seen")
-    return F.broadcast(keyed) if n <= BROADCAST_ROW_LIMIT else keyed
+# Natural id and attributes of each dimension's members.
+MEMBER_SPECS = {
+    "dim_customer": ("customer_id", ("customer_name", "region", "country", "sales_segment")),
+    "dim_product": ("material_code", ("material_desc", "category")),
+    "dim_vendor": ("vendor_id", ()),
+    "dim_plant": ("plant_code", ()),
+}
+_ALL_ATTRIBUTES = tuple(a for _, attrs in MEMBER_SPECS.values() for a in attrs)
+
+
+def labelled(prefix: str, code: str):
+    return F.concat(F.lit(prefix), F.coalesce(F.col(code), F.lit(NULL_MEMBER_LABEL)))
+
+
+def _finish(name: str, members: DataFrame) -> DataFrame:
+    """Dimension columns from keyed members (``__key``, ``__id``, attributes)."""
+    natural, attrs = MEMBER_SPECS[name]
+    key = DIM_COLUMNS[name][0]
+    out = members.select(F.col("__key").alias(key), F.col("__id").alias(natural), *attrs)
+    if name == "dim_product":
+        out = out.withColumn("product_line", F.col("category")).withColumn("is_active", F.lit(1))
+    elif name == "dim_vendor":
+        out = out.withColumn("vendor_name", labelled("Vendor ", "vendor_id"))
+    elif name == "dim_plant":
+        out = out.withColumn("plant_name", labelled("Plant ", "plant_code"))
+    return out.select(*DIM_COLUMNS[name])
+
+
+def build_dimensions(cleaned: DataFrame, names: tuple[str, ...] = tuple(MEMBER_SPECS)) -> dict[str, DataFrame]:
+    """The dimensions ``names`` from one cleaned table, in one pass.
+
+    Each dimension has one member per natural id (null being a member of its
+    own), with all attributes taken together from the member's first
+    cleaned line, keyed 1..N in order of that first line.  The members of
+    all dimensions are found by a single keep-first over a tagged union (one
+    shuffle, reduced map-side by ``WindowGroupLimit``) and numbered by a
+    single grouped dense-key pass.  A dimension whose counted size allows it
+    is marked for broadcast, so the fact's key lookups need no shuffle of
+    the fact; larger ones are left to the planner.
+    """
+    parts = []
+    for tag, name in enumerate(names):
+        natural, attrs = MEMBER_SPECS[name]
+        parts.append(cleaned.select(
+            F.lit(tag).alias("__dim"), F.col(natural).alias("__id"), F.col("line_no"),
+            *[(F.col(a) if a in attrs else F.lit(None).cast("string")).alias(a) for a in _ALL_ATTRIBUTES]))
+    tagged = parts[0]
+    for p in parts[1:]:
+        tagged = tagged.unionByName(p)
+    firsts = keep_first(tagged, ["__dim", "__id"], [F.col("line_no")])
+    keyed, counts = dense_key_grouped(firsts, "__key", "__dim", [F.col("line_no")])
+    dims = {}
+    for tag, name in enumerate(names):
+        dim = _finish(name, keyed.where(F.col("__dim") == tag))
+        dims[name] = F.broadcast(dim) if counts.get(tag, 0) <= BROADCAST_ROW_LIMIT else dim
+    return dims
 
 
 def build_dim_customer_from(cleaned: DataFrame) -> DataFrame:
     """One member per customer_id (null included) with its first cleaned
     line's name, region, country and segment, keyed 1..N by first line."""
-    members = first_members(cleaned, "customer_id",
-                            ["customer_name", "region", "country", "sales_segment"], "line_no")
-    return _numbered(members, "customer_key").select(*DIM_COLUMNS["dim_customer"])
+    return build_dimensions(cleaned, ("dim_customer",))["dim_customer"]
 
 
 def build_dim_product_from(cleaned: DataFrame) -> DataFrame:
-    members = first_members(cleaned, "material_code", ["material_desc", "category"], "line_no")
-    return (_numbered(members, "product_key")
-            .withColumn("product_line", F.col("category"))
-            .withColumn("is_active", F.lit(1))
-            .select(*DIM_COLUMNS["dim_product"]))
-
-
-def labelled(prefix: str, code: str):
-    return F.concat(F.lit(prefix), F.coalesce(F.col(code), F.lit(NULL_MEMBER_LABEL)))
+    return build_dimensions(cleaned, ("dim_product",))["dim_product"]
 
 
 def build_dim_vendor_from(cleaned: DataFrame) -> DataFrame:
-    members = first_members(cleaned, "vendor_id", [], "line_no")
-    return (_numbered(members, "vendor_key")
-            .withColumn("vendor_name", labelled("Vendor ", "vendor_id"))
-            .select(*DIM_COLUMNS["dim_vendor"]))
+    return build_dimensions(cleaned, ("dim_vendor",))["dim_vendor"]
 
 
 def build_dim_plant_from(cleaned: DataFrame) -> DataFrame:
-    members = first_members(cleaned, "plant_code", [], "line_no")
-    return (_numbered(members, "plant_key")
-            .withColumn("plant_name", labelled("Plant ", "plant_code"))
-            .select(*DIM_COLUMNS["dim_plant"]))
+    return build_dimensions(cleaned, ("dim_plant",))["dim_plant"]
 
 
 def build_fact_from(cleaned: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
@@ -110,10 +144,7 @@ def build_star(cleaned: DataFrame) -> Star:
     """All five tables from one cleaned table, which is kept rather than
     recomputed for each build."""
     cleaned = persist_cleaned(cleaned)
-    dims = dict(dim_customer=build_dim_customer_from(cleaned),
-                dim_product=build_dim_product_from(cleaned),
-                dim_vendor=build_dim_vendor_from(cleaned),
-                dim_plant=build_dim_plant_from(cleaned))
+    dims = build_dimensions(cleaned)
     fact = build_fact_from(cleaned, **dims)
     return Star(fact_sales=fact, **dims)
 

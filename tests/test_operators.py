@@ -102,3 +102,16 @@ def test_medium_failure_warns(spark):
     rule = row_rule("DISCOUNT between 0-1", "Medium", F.col("d").between(0, 1))
     r = evaluate_rules(df, [rule]).first()
     assert (r.passed, r.failed, r.pass_rate, r.status) == (1, 1, 50.0, "WARN")
+
+
+def test_grouped_dense_key_restarts_per_group(spark):
+    from starmart.operators.keys import dense_key_grouped
+    rng = random.Random(5)
+    rows = [(rng.randint(0, 3), pos) for pos in rng.sample(range(50_000), 4_000)]
+    df = spark.createDataFrame(rows, "g int, pos long").repartition(9)
+    keyed, counts = dense_key_grouped(df, "k", "g", [F.col("pos")])
+    got = {(r.g, r.pos): r.k for r in keyed.collect()}
+    for g in range(4):
+        ordered = sorted(p for gg, p in rows if gg == g)
+        assert [got[(g, p)] for p in ordered] == list(range(1, len(ordered) + 1))
+        assert counts[g] == len(ordered)
