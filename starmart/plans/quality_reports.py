@@ -281,3 +281,39 @@ SELECT CAST(count(*) FILTER (WHERE status = 'PASS') AS BIGINT) AS passed_checks,
             THEN 'abort' ELSE 'continue' END AS decision
 FROM r
 """
+
+
+def _full_report_sql() -> str:
+    from starmart.plans.cleaning import CLEANED_ORDERS_SQL
+    from starmart.plans.staging import STAGE_EXPORT_TYPED_SQL
+    from starmart.plans.star import BUILD_FACT_SALES_SQL
+    ids = {"NULL order_id": "'DQ-001'", "NULL customer_id": "'DQ-002'", "NULL unit_price_usd": "'DQ-003'",
+           "NULL quantity": "'DQ-004'", "unit_price_usd >= 0": "'DQ-005'",
+           "Valid fulfillment_status": "'DQ-007'", "ORDER_ID unique": "'DQ-008'",
+           "NULL material_code": "'DQ-013'", "Valid date formats": "NULL"}
+    case = " ".join(f"WHEN '{k}' THEN {v}" for k, v in ids.items())
+    return f"""
+WITH raw AS ({RAW_QUALITY_CHECKS_SQL}),
+t AS ({STAGE_EXPORT_TYPED_SQL}),
+c AS ({CLEANED_ORDERS_SQL}),
+f AS ({BUILD_FACT_SALES_SQL}),
+x AS (
+  SELECT 'DQ-006' AS check_id, 'SHIP_DATE >= ORDER_DATE' AS "check", 'High' AS severity,
+         count(*) FILTER (WHERE ship_ts >= order_ts) AS passed,
+         count(*) FILTER (WHERE order_ts IS NOT NULL AND ship_ts IS NOT NULL) AS total FROM t
+  UNION ALL SELECT 'DQ-012', 'DISCOUNT between 0-1', 'Medium',
+         count(*) FILTER (WHERE discount_pct BETWEEN 0 AND 1), count(discount_pct) FROM t
+  UNION ALL SELECT 'DQ-011', 'NET_REVENUE >= 0', 'High',
+         count(*) FILTER (WHERE net_revenue_usd >= 0), count(net_revenue_usd) FROM c
+  UNION ALL SELECT 'DQ-009', 'CUSTOMER_KEY resolves', 'Critical', count(customer_key), count(*) FROM f
+  UNION ALL SELECT 'DQ-010', 'PRODUCT_KEY resolves', 'Critical', count(product_key), count(*) FROM f)
+SELECT CASE "check" {case} END AS check_id, * FROM raw
+UNION ALL
+SELECT check_id, "check", severity, CAST(passed AS BIGINT), CAST(total - passed AS BIGINT),
+       CASE WHEN total > 0 THEN round_even(100.0 * passed / total * 100, 0) / 100 ELSE 0 END,
+       CASE WHEN total = passed THEN 'PASS' WHEN severity = 'Medium' THEN 'WARN' ELSE 'FAIL' END, ''
+FROM x
+"""
+
+
+FULL_QUALITY_REPORT_SQL = _full_report_sql()

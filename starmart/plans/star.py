@@ -262,3 +262,15 @@ LEFT JOIN dl ON c.plant_code IS NOT DISTINCT FROM dl.plant_code
 
 
 BUILD_FACT_SALES_SQL = _fact_sql()
+
+
+BUILD_DIM_DATE_OVER_ORDERS_SQL = """
+WITH s AS (SELECT strptime(CAST(min(order_date_key) AS VARCHAR), '%Y%m%d')::DATE AS lo,
+                  strptime(CAST(max(order_date_key) AS VARCHAR), '%Y%m%d')::DATE AS hi FROM wh_fact_sales),
+d AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS full_date FROM s)
+SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_key, full_date,
+       CAST(year(full_date) AS INTEGER) AS year, CAST(quarter(full_date) AS INTEGER) AS quarter,
+       'Q' || CAST(quarter(full_date) AS VARCHAR) AS quarter_name,
+       CAST(month(full_date) AS INTEGER) AS month, CAST(day(full_date) AS INTEGER) AS day
+FROM d
+"""
