@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.status import VALID_STATUSES
+from starmart.operators.joins import BROADCAST_ROW_LIMIT
 from starmart.operators.quality import (Rule, enforce_gate, evaluate_rules, row_rule,
                                         summarize_report)
+from starmart.operators.reuse import persisted
 from starmart.plans.cleaning import clean_orders
 from starmart.plans.kpi_common import net
 from starmart.plans.staging import stage_typed
@@ -164,20 +166,29 @@ def orphan_rows(star) -> DataFrame:
     """Fact rows with at least one surrogate key that matches no dimension
     row, with a flag per key.
 
-    The orphan keys of each dimension are found on distinct fact keys
-    first; the fact is then joined against those (usually tiny) sets, so
-    the fact's full rows never shuffle against whole dimensions.
+    The orphan keys of all four dimensions are found first, on distinct
+    fact keys, as one tagged set that is counted once; the fact is then
+    joined against those (usually tiny) sets, broadcast when the count
+    allows, so the fact's rows never shuffle against whole dimensions.
     """
     fact = star.fact_sales
+    dims = (("customer_key", star.dim_customer), ("product_key", star.dim_product),
+            ("vendor_key", star.dim_vendor), ("plant_key", star.dim_plant))
+    parts = [fact.select(F.lit(tag).alias("__dim"), F.col(key).alias("__key")).distinct()
+                 .join(dim.select(F.col(key).alias("__key")), "__key", "left_anti")
+             for tag, (key, dim) in enumerate(dims)]
+    orphans = parts[0]
+    for p in parts[1:]:
+        orphans = orphans.unionByName(p)
+    orphans = persisted(orphans)
+    small = orphans.count() <= BROADCAST_ROW_LIMIT
     out = fact.select("order_id", "customer_key", "product_key", "vendor_key", "plant_key")
     flags = []
-    for key, dim in (("customer_key", star.dim_customer), ("product_key", star.dim_product),
-                     ("vendor_key", star.dim_vendor), ("plant_key", star.dim_plant)):
+    for tag, (key, _) in enumerate(dims):
         flag = key.replace("_key", "_missing")
-        missing = (fact.select(key).distinct()
-                       .join(dim.select(key), key, "left_anti")
-                       .withColumn(flag, F.lit(True)))
-        out = out.join(missing, key, "left")
+        missing = orphans.where(F.col("__dim") == tag).select(
+            F.col("__key").alias(key), F.lit(True).alias(flag))
+        out = out.join(F.broadcast(missing) if small else missing, key, "left")
         flags.append(flag)
     out = out.select("order_id", "customer_key", "product_key", "vendor_key", "plant_key",
                      *[F.coalesce(c(f), F.lit(False)).alias(f) for f in flags])
