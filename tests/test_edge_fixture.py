@@ -18,6 +18,7 @@ from starmart.sources.erp import read_export_csv
 HEADER = ("order_id,document_date,ship_date,customer_id,customer_name,region,country,sales_segment,"
           "material_code,material_desc,category,vendor_id,plant_code,profit_center,fulfillment_status,"
           "currency,quantity,unit_price_usd,discount_pct,sap_batch_id")
+# Six export lines made up for the test: customers, products and amounts are invented.
 LINES = [
     "O1,2023-01-10,2023-01-12,C2,,EMEA,DE,Retail,M1,Bolt,Parts,V1,P1,PC1,delivered,USD,2,10.00,0.1,B1",
     "O2,2023-02-01,2023-01-20,C1,Acme,APAC,JP,Trade,M2,,Parts,V2,P1,PC1,PENDING,USD,,-30.00,0,B1",
