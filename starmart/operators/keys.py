@@ -48,10 +48,11 @@ def dense_key(df: DataFrame, name: str, order_by: list[Column | str], start: int
 
 
 def dense_key_grouped(df: DataFrame, name: str, group: str, order_by: list[Column | str],
-                      start: int = 1) -> tuple[DataFrame, dict]:
-    """Like ``dense_key`` but numbering restarts at ``start`` in every value
-    of the small integer column ``group``; one sort and one checkpoint serve
-    all groups.  Returns the keyed rows and the row count per group.
+                      start: int | dict[int, int] = 1) -> tuple[DataFrame, dict]:
+    """Like ``dense_key`` but numbering restarts in every value of the small
+    integer column ``group``, at ``start`` (or ``start[group]``); one sort
+    and one checkpoint serve all groups.  Returns the keyed rows and the row
+    count per group.
 
     Rows are sorted by (group, order), so within a partition the rows of one
     group are contiguous; a group's key is its rows in earlier partitions
@@ -70,9 +71,10 @@ def dense_key_grouped(df: DataFrame, name: str, group: str, order_by: list[Colum
     before = {}          # rows of each group in earlier partitions
     within = {}          # rows of smaller groups earlier in the same partition
     bases = {}
+    first = start if isinstance(start, dict) else {}
     for pid, g, n in sizes:
         skip = within.get(pid, 0)
-        bases[(pid, g)] = before.get(g, 0) - skip
+        bases[(pid, g)] = before.get(g, 0) - skip + first.get(g, 0 if first else start)
         within[pid] = skip + n
         before[g] = before.get(g, 0) + n
     if not bases:
@@ -80,5 +82,5 @@ def dense_key_grouped(df: DataFrame, name: str, group: str, order_by: list[Colum
     width = max(g for _, g, _ in sizes) + 1
     table = F.create_map(*[x for (pid, g), b in bases.items() for x in (F.lit(pid * width + g), F.lit(b))])
     pos = F.col("__mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    key = (F.element_at(table, part * width + F.col(group)) + pos + F.lit(start)).cast("long")
+    key = (F.element_at(table, part * width + F.col(group)) + pos).cast("long")
     return indexed.select(key.alias(name), *df.columns), before

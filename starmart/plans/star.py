@@ -57,14 +57,14 @@ MEMBER_SPECS = {
     "dim_vendor": ("vendor_id", ()),
     "dim_plant": ("plant_code", ()),
 }
-_ALL_ATTRIBUTES = tuple(a for _, attrs in MEMBER_SPECS.values() for a in attrs)
+MEMBER_ATTRIBUTES = tuple(a for _, attrs in MEMBER_SPECS.values() for a in attrs)
 
 
 def labelled(prefix: str, code: str):
     return F.concat(F.lit(prefix), F.coalesce(F.col(code), F.lit(NULL_MEMBER_LABEL)))
 
 
-def _finish(name: str, members: DataFrame) -> DataFrame:
+def dimension_from_members(name: str, members: DataFrame) -> DataFrame:
     """Dimension columns from keyed members (``__key``, ``__id``, attributes)."""
     natural, attrs = MEMBER_SPECS[name]
     key = DIM_COLUMNS[name][0]
@@ -95,7 +95,7 @@ def build_dimensions(cleaned: DataFrame, names: tuple[str, ...] = tuple(MEMBER_S
         natural, attrs = MEMBER_SPECS[name]
         parts.append(cleaned.select(
             F.lit(tag).alias("__dim"), F.col(natural).alias("__id"), F.col("line_no"),
-            *[(F.col(a) if a in attrs else F.lit(None).cast("string")).alias(a) for a in _ALL_ATTRIBUTES]))
+            *[(F.col(a) if a in attrs else F.lit(None).cast("string")).alias(a) for a in MEMBER_ATTRIBUTES]))
     tagged = parts[0]
     for p in parts[1:]:
         tagged = tagged.unionByName(p)
@@ -103,7 +103,7 @@ def build_dimensions(cleaned: DataFrame, names: tuple[str, ...] = tuple(MEMBER_S
     keyed, counts = dense_key_grouped(firsts, "__key", "__dim", [F.col("line_no")])
     dims = {}
     for tag, name in enumerate(names):
-        dim = _finish(name, keyed.where(F.col("__dim") == tag))
+        dim = dimension_from_members(name, keyed.where(F.col("__dim") == tag))
         dims[name] = F.broadcast(dim) if counts.get(tag, 0) <= BROADCAST_ROW_LIMIT else dim
     return dims
 
