@@ -20,7 +20,7 @@ from starmart.plans.staging import stage_typed
 from starmart.session import scratch_path
 from starmart.streaming.change_feed import batch_folder, read_change_stream, run_to_end
 from starmart.sources.erp import EXPORT_COLUMNS
-from starmart.sources.warehouse_io import is_complete
+from starmart.sources.warehouse_io import is_complete, list_folders
 
 LATEST_COLUMNS = (
     "order_id", "extracted_at", "order_ts", "ship_ts", "customer_id", "customer_name", "region",
@@ -36,9 +36,15 @@ def _update_sink(updates: str):
     return sink
 
 
-def compact_latest(spark: SparkSession, updates: str) -> DataFrame:
-    """Newest raw version per order over every batch written so far."""
-    raw = spark.read.parquet(updates).drop("batch").select("extracted_at", *EXPORT_COLUMNS)
+def compact_latest(spark: SparkSession, updates: str, previous: DataFrame | None = None,
+                   after_batch: int = -1) -> DataFrame:
+    """Newest raw version per order over ``previous`` (an earlier compacted
+    state, raw columns) and the batches written after ``after_batch``; the
+    batch filter prunes the older batch folders unread."""
+    raw = (spark.read.parquet(updates).where(F.col("batch") > after_batch)
+                .select("extracted_at", *EXPORT_COLUMNS))
+    if previous is not None:
+        raw = raw.unionByName(previous.select("extracted_at", *EXPORT_COLUMNS))
     return latest_by(raw, "order_id", list(VERSION_ORDER))
 
 
@@ -51,7 +57,8 @@ def ingest_changes(spark: SparkSession, source_dir: str, table: str, file_patter
     """Consume the change extract stream up to now and return the
     latest-version table, written once per state of the stream to
     ``{table}/latest/upto_batch=<last batch id>`` so that readers of an
-    earlier state keep their files.  Progress is kept in
+    earlier state keep their files.  Each new state merges the previous one
+    (kept in raw form under ``latest_raw``) with only the batches since.  Progress is kept in
     ``{table}/_checkpoint``: calling again after a stop (or with more files
     landed) resumes where the last committed batch ended."""
     stream = read_change_stream(spark, source_dir, file_pattern, max_files_per_trigger)
@@ -60,7 +67,17 @@ def ingest_changes(spark: SparkSession, source_dir: str, table: str, file_patter
     last = spark.read.parquet(updates).agg(F.max("batch")).first()[0]
     snapshot = f"{table}/latest/upto_batch={last}"
     if not is_complete(spark, snapshot):
-        typed_latest(compact_latest(spark, updates)).write.mode("overwrite").parquet(snapshot)
+        # Start from the newest complete earlier snapshot, if any, so each
+        # compaction reads one table plus the batches since.
+        done = sorted(int(n.split("=", 1)[1]) for n in list_folders(spark, f"{table}/latest")
+                      if n.startswith("upto_batch=")
+                      and is_complete(spark, f"{table}/latest/{n}") and int(n.split("=", 1)[1]) < last)
+        raw_dir = f"{table}/latest_raw"
+        previous = spark.read.parquet(f"{raw_dir}/upto_batch={done[-1]}") if done else None
+        merged = compact_latest(spark, updates, previous, done[-1] if done else -1)
+        merged.write.mode("overwrite").parquet(f"{raw_dir}/upto_batch={last}")
+        raw_state = spark.read.parquet(f"{raw_dir}/upto_batch={last}")
+        typed_latest(raw_state).write.mode("overwrite").parquet(snapshot)
     return spark.read.parquet(snapshot)
 
 
