@@ -112,3 +112,63 @@ WHERE {' OR '.join(changed)}
 
 
 CUSTOMER_DIMENSION_DRIFT_SQL = _drift_sql()
+
+
+def returned_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order month: net revenue over all orders, and the part of it from
+    orders that were returned or cancelled (status ignoring case), which the
+    revenue KPI counts although the sale was not kept."""
+    fact = read_warehouse(spark, folder).fact_sales
+    st = F.col("fulfillment_status")
+    lost = status_is(st, "Returned") | status_is(st, "Cancelled")
+    agg = fact.groupBy(*periods("year", "month")).agg(
+        F.sum(net()).alias("net_revenue"),
+        F.count_if(lost).alias("lost_orders"),
+        F.sum(F.when(lost, net()).otherwise(F.lit(0.0))).alias("lost_net_revenue"))
+    return agg.select("year", "month", "net_revenue", "lost_orders", "lost_net_revenue",
+                      F.when(F.col("net_revenue") != 0, F.col("lost_net_revenue") / F.col("net_revenue"))
+                       .alias("lost_share"))
+
+
+RETURNED_REVENUE_BY_MONTH_SQL = f"""
+WITH a AS (
+  SELECT {YEAR_SQL} AS year, {MONTH_SQL} AS month, sum({NET_SQL}) AS net_revenue,
+         count(*) FILTER (WHERE lower(fulfillment_status) IN ('returned', 'cancelled')) AS lost_orders,
+         coalesce(sum({NET_SQL}) FILTER (WHERE lower(fulfillment_status) IN ('returned', 'cancelled')), 0)
+           AS lost_net_revenue
+  FROM wh_fact_sales GROUP BY year, month)
+SELECT year, month, net_revenue, CAST(lost_orders AS BIGINT) AS lost_orders, lost_net_revenue,
+       CASE WHEN net_revenue <> 0 THEN lost_net_revenue / net_revenue END AS lost_share
+FROM a
+"""
+
+# The currency the unit prices are meant to be stated in.
+HOME_CURRENCY = "USD"
+
+
+def currency_exposure_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order year: orders and net revenue, and the orders and net revenue
+    whose document currency is not exactly 'USD' (null included), with that
+    share; amounts are never converted, so this sizes the exposure."""
+    fact = read_warehouse(spark, folder).fact_sales
+    foreign = ~F.coalesce(F.col("currency") == F.lit(HOME_CURRENCY), F.lit(False))
+    agg = fact.groupBy(*periods("year")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(net()).alias("net_revenue"),
+        F.count_if(foreign).alias("foreign_orders"),
+        F.sum(F.when(foreign, net()).otherwise(F.lit(0.0))).alias("foreign_net_revenue"))
+    return agg.select("year", "orders", "net_revenue", "foreign_orders", "foreign_net_revenue",
+                      F.when(F.col("net_revenue") != 0, F.col("foreign_net_revenue") / F.col("net_revenue"))
+                       .alias("foreign_share"))
+
+
+CURRENCY_EXPOSURE_BY_YEAR_SQL = f"""
+WITH a AS (
+  SELECT {YEAR_SQL} AS year, count(*) AS orders, sum({NET_SQL}) AS net_revenue,
+         count(*) FILTER (WHERE currency IS DISTINCT FROM 'USD') AS foreign_orders,
+         coalesce(sum({NET_SQL}) FILTER (WHERE currency IS DISTINCT FROM 'USD'), 0) AS foreign_net_revenue
+  FROM wh_fact_sales GROUP BY year)
+SELECT year, CAST(orders AS BIGINT) AS orders, net_revenue, CAST(foreign_orders AS BIGINT) AS foreign_orders,
+       foreign_net_revenue,
+       CASE WHEN net_revenue <> 0 THEN foreign_net_revenue / net_revenue END AS foreign_share
+FROM a
+"""
