@@ -20,7 +20,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
 from starmart.operators.quality import enforce_gate
 from starmart.operators.reuse import persisted
 from starmart.plans.cleaning import clean_orders, persist_cleaned
-from starmart.plans.profiling import enforce_strict, require_columns, validate_extract
+from starmart.plans.profiling import enforce_strict, require_columns
 from starmart.plans.quality_reports import quality_report
 from starmart.plans.staging import stage_typed
 from starmart.plans.star import Star, build_star
@@ -149,8 +149,8 @@ def run_daily_refresh(spark: SparkSession, raw: DataFrame, target: str, on_criti
     With ``on_critical='report'`` the run goes on and row counts outside
     ``bounds`` are reported instead of raised.
     """
-    validate_extract(raw)
-    require_columns(raw, EXPORT_COLUMNS)
+    require_columns(raw)                   # the eight required ones, named together
+    require_columns(raw, EXPORT_COLUMNS)   # the rest, before any work
     if strict:
         enforce_strict(raw)
     # Staging is read by the checks, the deduplication and the median:
@@ -158,9 +158,11 @@ def run_daily_refresh(spark: SparkSession, raw: DataFrame, target: str, on_criti
     typed = persisted(stage_typed(raw))
     evaluated = quality_report(typed)
     report_rows = evaluated.collect()      # nine rows
+    raw_rows = next(int(r["passed"] + r["failed"]) for r in report_rows if r["check"] == "NULL order_id")
+    if raw_rows == 0:                      # the report's row count doubles as the emptiness check
+        raise ValueError("Source file is empty")
     report = spark.createDataFrame(report_rows, evaluated.schema)
     enforce_gate(report, on_critical)
-    raw_rows = next(int(r["passed"] + r["failed"]) for r in report_rows if r["check"] == "NULL order_id")
 
     cleaned = persist_cleaned(clean_orders(typed, with_flags=True))
     cleaned_stats = cleaned.agg(F.count(F.lit(1)).alias("rows"),
