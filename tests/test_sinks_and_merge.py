@@ -69,3 +69,17 @@ def test_merge_is_idempotent_and_keeps_untouched_rows(spark, small_dir, scratch)
     ids = once.fact_sales.select("order_id")
     assert ids.distinct().count() == ids.count()
     assert once.fact_sales.where(F.col("customer_key").isNull()).isEmpty()
+
+
+def test_refresh_twice_leaves_the_same_tables(spark, small_dir, scratch):
+    from starmart.plans.refresh import run_daily_refresh
+    from starmart.sources.erp import read_export
+    target = os.path.join(scratch, "wh")
+    first = run_daily_refresh(spark, read_export(spark, small_dir), target, on_critical="report", strict=False)
+    snapshot = {name: df.collect() for name, df in first.star.tables().items()}
+    second = run_daily_refresh(spark, read_export(spark, small_dir), target, on_critical="report", strict=False)
+    for name, df in second.star.tables().items():
+        assert sorted(df.collect(), key=str) == sorted(snapshot[name], key=str), name
+    metrics = {r.metric: r.value for r in second.metrics.collect()}
+    assert metrics["fact_rows"] == len(snapshot["fact_sales"])
+    assert metrics["raw_rows"] - metrics["duplicates_removed"] == metrics["fact_rows"]
