@@ -51,6 +51,17 @@ def test_exact_median_matches_brute_force(spark, seed, accuracy):
         assert got[g] == pytest.approx(want[g], abs=1e-12), g
 
 
+@pytest.mark.parametrize("limit", [1, 40])
+def test_exact_median_narrows_large_brackets(spark, limit):
+    rng = random.Random(9)
+    rows = [("hot" if rng.random() < 0.4 else rng.choice(["a", "b", None]),
+             float(rng.randint(0, 3000)) if rng.random() < 0.9 else rng.uniform(0, 3000)) for _ in range(20_000)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    got = {r.g: r.m for r in exact_median(df, ["g"], "v", out="m", accuracy=8, bracket_limit=limit).collect()}
+    for g in {r[0] for r in rows}:
+        assert got[g] == pytest.approx(statistics.median([v for k, v in rows if k == g]), abs=1e-12), g
+
+
 def test_exact_median_without_groups(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "v double")
     assert exact_median(df, [], "v").first()["median"] == 2.5
