@@ -59,8 +59,18 @@ def clean_orders(typed: DataFrame, with_flags: bool = False, ordinal: str = "lin
     ``ordinal`` names the column that orders lines (``line_no`` for an
     export, ``extracted_at`` for change-extract versions) and leads the output.
     """
-    # The kept lines feed the median sketch, its histogram and the output.
-    kept = persisted(keep_first(typed, ["order_id"], [F.col(ordinal)]))
+    return clean_kept(deduplicate(typed, ordinal), with_flags, ordinal)
+
+
+def deduplicate(typed: DataFrame, ordinal: str = "line_no") -> DataFrame:
+    """Each order id's first line by ``ordinal`` (missing ids form one group),
+    kept for the several steps that read it.  Its row count is the number
+    of distinct order ids."""
+    return persisted(keep_first(typed, ["order_id"], [F.col(ordinal)]))
+
+
+def clean_kept(kept: DataFrame, with_flags: bool = False, ordinal: str = "line_no") -> DataFrame:
+    """The cleaning steps after deduplication (see ``clean_orders``)."""
     step = (kept
             .withColumn("fulfillment_status", standardize_status(F.col("fulfillment_status")))
             .withColumn("ship_repaired",

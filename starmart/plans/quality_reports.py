@@ -27,16 +27,18 @@ from starmart.sources.warehouse import read_warehouse
 c = F.col
 
 
-def raw_rules(with_ids: bool = False) -> list[Rule]:
+def raw_rules(with_ids: bool = False, distinct_ids: int | None = None) -> list[Rule]:
     """The nine automated checks on typed export lines.
 
     The two NULL checks on price and quantity look at the text (present,
     numeric or not); the sign check only counts numeric prices; the
-    uniqueness check counts distinct ids with all missing ids as one.
+    uniqueness check counts distinct ids with all missing ids as one, or
+    takes ``distinct_ids`` when a deduplication has already counted them.
     """
     def rid(x):
         return x if with_ids else None
-    unique_passed = F.count_distinct(F.struct(c("order_id")))
+    unique_passed = (F.count_distinct(F.struct(c("order_id"))) if distinct_ids is None
+                     else F.lit(distinct_ids).cast("long"))
     return [
         row_rule("NULL order_id", "Critical", c("order_id").isNotNull(), check_id=rid("DQ-001")),
         row_rule("NULL customer_id", "Critical", c("customer_id").isNotNull(), check_id=rid("DQ-002")),
@@ -63,9 +65,9 @@ def staging_extra_rules() -> list[Rule]:
     ]
 
 
-def quality_report(typed: DataFrame) -> DataFrame:
+def quality_report(typed: DataFrame, distinct_ids: int | None = None) -> DataFrame:
     """The nine automated checks of a typed export, one report row each."""
-    return evaluate_rules(typed, raw_rules())
+    return evaluate_rules(typed, raw_rules(distinct_ids=distinct_ids))
 
 
 def raw_quality_checks(spark: SparkSession, folder: str, on_critical: str = "report") -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
 
 from starmart.operators.quality import enforce_gate
 from starmart.operators.reuse import persisted
-from starmart.plans.cleaning import clean_orders, persist_cleaned
+from starmart.plans.cleaning import clean_kept, deduplicate, persist_cleaned
 from starmart.plans.profiling import enforce_strict, require_columns
 from starmart.plans.quality_reports import quality_report
 from starmart.plans.staging import stage_typed
@@ -156,7 +156,11 @@ def run_daily_refresh(spark: SparkSession, raw: DataFrame, target: str, on_criti
     # Staging is read by the checks, the deduplication and the median:
     # keep it once rather than re-typing the export for each.
     typed = persisted(stage_typed(raw))
-    evaluated = quality_report(typed)
+    # Deduplication reads nothing but staging and writes nothing; its row
+    # count is the uniqueness check's distinct id count, which saves the
+    # report a shuffle of every order id.
+    kept = deduplicate(typed)
+    evaluated = quality_report(typed, distinct_ids=kept.count())
     report_rows = evaluated.collect()      # nine rows
     raw_rows = next(int(r["passed"] + r["failed"]) for r in report_rows if r["check"] == "NULL order_id")
     if raw_rows == 0:                      # the report's row count doubles as the emptiness check
@@ -164,7 +168,7 @@ def run_daily_refresh(spark: SparkSession, raw: DataFrame, target: str, on_criti
     report = spark.createDataFrame(report_rows, evaluated.schema)
     enforce_gate(report, on_critical)
 
-    cleaned = persist_cleaned(clean_orders(typed, with_flags=True))
+    cleaned = persist_cleaned(clean_kept(kept, with_flags=True))
     cleaned_stats = cleaned.agg(F.count(F.lit(1)).alias("rows"),
                                 F.count_if(F.col("ship_repaired")).alias("repaired")).first()
     star = build_star(cleaned)
@@ -180,6 +184,7 @@ def run_daily_refresh(spark: SparkSession, raw: DataFrame, target: str, on_criti
     metrics += [(f"rows_loaded_{name}", loaded[name]) for name in STAR_TABLES]
     metrics.append(("total_loaded", sum(loaded.values())))
     cleaned.unpersist()
+    kept.unpersist()
     typed.unpersist()
     return RefreshResult(written, report, counts,
                          spark.createDataFrame(metrics, "metric string, value bigint"))
