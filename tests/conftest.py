@@ -19,10 +19,6 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     from starmart.session import build_session
-    extra = {}
-    from pyspark.sql import SparkSession
-    if SparkSession.getActiveSession() is None:
-        extra["spark.sql.shuffle.partitions"] = "8"
     session = build_session("local[8]", app_name="starmart-tests", shuffle_partitions=8,
                             extra_conf={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
