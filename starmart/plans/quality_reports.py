@@ -99,7 +99,7 @@ def full_report(typed: DataFrame, cleaned: DataFrame, fact: DataFrame, dim_custo
 
 
 def full_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    typed = stage_typed(read_export(spark, folder))
+    typed = persisted(stage_typed(read_export(spark, folder)))   # read by the rules and the cleaning
     cleaned = clean_orders(typed)
     star = build_star(cleaned)
     return full_report(typed, cleaned, star.fact_sales, star.dim_customer, star.dim_product)
