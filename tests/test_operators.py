@@ -126,3 +126,27 @@ def test_grouped_dense_key_restarts_per_group(spark):
         ordered = sorted(p for gg, p in rows if gg == g)
         assert [got[(g, p)] for p in ordered] == list(range(1, len(ordered) + 1))
         assert counts[g] == len(ordered)
+
+
+def test_generic_measures_agree_with_fixed_reports(spark, small_dir):
+    from starmart.plans import measures, operations, revenue
+    from starmart.plans.star_views import star_sales_wide
+    wide = star_sales_wide(spark, small_dir)
+    by_region = {(r.region, r.order_year): (r.orders, r.net_revenue)
+                 for r in measures.total_net_revenue(wide, ["region", "order_year"]).collect()}
+    fixed = {(r.region, r.year): (r.orders, r.net_revenue)
+             for r in revenue.net_revenue_by_region_year(spark, small_dir).collect()}
+    assert by_region.keys() == fixed.keys()
+    for k in fixed:
+        assert by_region[k][0] == fixed[k][0] and by_region[k][1] == pytest.approx(fixed[k][1], rel=1e-9)
+    rate = {r.order_year: r.fulfillment_rate for r in measures.fulfillment_rate(wide, ["order_year"]).collect()}
+    fixed_rate = {r.year: r.fulfillment_rate for r in operations.fulfillment_rate_by_year(spark, small_dir).collect()}
+    assert rate == pytest.approx(fixed_rate)
+    growth = {(r.category, r.order_year): r.yoy_growth for r in measures.yoy_growth(wide, ["category"]).collect()}
+    fixed_growth = {(r.category, r.year): r.yoy_growth
+                    for r in revenue.yoy_growth_by_category(spark, small_dir).collect()}
+    assert growth.keys() == fixed_growth.keys()
+    for k, v in fixed_growth.items():
+        assert (growth[k] is None) == (v is None) and (v is None or growth[k] == pytest.approx(v, rel=1e-9))
+    total = measures.total_net_revenue(wide).first()
+    assert total.net_revenue == pytest.approx(revenue.total_net_revenue(spark, small_dir).first().net_revenue)
