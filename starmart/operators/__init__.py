@@ -5,6 +5,7 @@ from starmart.operators.dedup import keep_first, latest_by
 from starmart.operators.keys import dense_key
 from starmart.operators.lookup import lookup_key, first_members
 from starmart.operators.median import exact_median
+from starmart.operators.merge import merge_upsert, DuplicateKeyError
 from starmart.operators.growth import with_previous_period
 from starmart.operators.quality import (Rule, row_rule, evaluate_rules, summarize_report,
                                         enforce_gate, QualityGateError)
@@ -13,5 +14,5 @@ __all__ = [
     "null_safe_join", "broadcast_if_small", "keep_first", "latest_by", "dense_key",
     "lookup_key", "first_members", "exact_median", "with_previous_period",
     "Rule", "row_rule", "evaluate_rules", "summarize_report", "enforce_gate",
-    "QualityGateError",
+    "QualityGateError", "merge_upsert", "DuplicateKeyError",
 ]

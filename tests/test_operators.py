@@ -150,3 +150,14 @@ def test_generic_measures_agree_with_fixed_reports(spark, small_dir):
         assert (growth[k] is None) == (v is None) and (v is None or growth[k] == pytest.approx(v, rel=1e-9))
     total = measures.total_net_revenue(wide).first()
     assert total.net_revenue == pytest.approx(revenue.total_net_revenue(spark, small_dir).first().net_revenue)
+
+
+def test_merge_upsert_replaces_inserts_and_keeps(spark):
+    from starmart.operators.merge import DuplicateKeyError, merge_upsert
+    target = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int")
+    updates = spark.createDataFrame([("b", 20), ("c", 30), (None, 40)], "k string, v int")
+    got = {r.k: r.v for r in merge_upsert(target, updates, ["k"]).collect()}
+    assert got == {"a": 1, "b": 20, "c": 30, None: 40}
+    twice = spark.createDataFrame([("b", 20), ("b", 21)], "k string, v int")
+    with pytest.raises(DuplicateKeyError):
+        merge_upsert(target, twice, ["k"])
