@@ -30,3 +30,14 @@ def test_keys_are_dense_and_every_fact_key_resolves(spark, odd_dir):
         assert star.fact_sales.join(getattr(star, dim), key, "left_anti").isEmpty(), dim
     ids = star.fact_sales.select("order_id")
     assert ids.count() == ids.distinct().count()
+
+
+def test_star_join_keeps_rows_and_takes_the_ship_role(spark, odd_dir):
+    from pyspark.sql import functions as F
+    from starmart.plans.star_views import star_join
+    from starmart.sources.warehouse import read_warehouse
+    star = read_warehouse(spark, odd_dir)
+    by_ship = star_join(star, date_role="ship")
+    assert by_ship.count() == star.fact_sales.count()
+    bad = by_ship.where(~F.col("ship_year").eqNullSafe((F.col("ship_date_key") / 10000).cast("int")))
+    assert bad.isEmpty()
