@@ -161,3 +161,12 @@ def test_merge_upsert_replaces_inserts_and_keeps(spark):
     twice = spark.createDataFrame([("b", 20), ("b", 21)], "k string, v int")
     with pytest.raises(DuplicateKeyError):
         merge_upsert(target, twice, ["k"])
+
+
+def test_first_members_take_the_whole_first_row(spark):
+    from starmart.operators.lookup import first_members
+    df = spark.createDataFrame(
+        [("c1", None, "EMEA", 3), ("c1", "Acme", "APAC", 5), (None, "x", "NA", 9), (None, "y", None, 2)],
+        "id string, name string, region string, line_no long")
+    got = {r.id: (r.name, r.region, r.first_seen) for r in first_members(df, "id", ["name", "region"], "line_no").collect()}
+    assert got == {"c1": (None, "EMEA", 3), None: ("y", None, 2)}
