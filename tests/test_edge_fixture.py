@@ -140,3 +140,9 @@ def test_times_count_whole_days(spark, scratch):
     line = "O9,2024-05-01 23:00:00,2024-05-02 01:00:00,C1,Acme,APAC,JP,Trade,M1,Bolt,Parts,V1,P1,PC1,Delivered,USD,1,1.00,0,B1"
     row = clean_orders(stage_typed(read_export_csv(spark, write_csv(scratch, [line])))).first()
     assert row.days_to_ship == 0
+
+
+def test_gate_summary(edge):
+    from starmart.operators.quality import summarize_report
+    row = summarize_report(quality_report(stage_typed(edge))).first()
+    assert (row.passed_checks, row.warnings, row.critical_failures, row.decision) == (3, 0, 1, "abort")
