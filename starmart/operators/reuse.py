@@ -5,6 +5,20 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from starmart.session import scratch_path
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` as written to a new folder of the shared scratch space and read back.
+
+    Unlike a cached table it survives the loss of executors, cuts the lineage,
+    tells the planner its size, and is never mistaken for the table another run
+    computes from the same paths after their files were replaced.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def persisted(df: DataFrame) -> DataFrame:
     """Keep ``df`` in memory, spilling to local disk, for the several jobs
