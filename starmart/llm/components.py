@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     links = (edges.where(F.col(a) != F.col(b))
-                  .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
+                  .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint())
     before = None
     while True:
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))

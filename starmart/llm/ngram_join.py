@@ -5,6 +5,8 @@ Jaccard similarity of at least a threshold.  The join is a grouped prefix join:
 
 1. N-grams are put into one global order, rare ones first.  Two similar sets
    must share an n-gram among the first few of each (their prefixes).
+   With prefixes made a little longer they must share several, so documents
+   that have only chance n-grams in common with others drop out early.
 2. Documents with the same prefix and set size form one group, and groups that
    share a prefix n-gram and have compatible sizes are linked.  A shared n-gram
    links its groups in a chain, so work stays linear however many share it.
@@ -33,6 +35,9 @@ from starmart.sources.erp import read_table
 NGRAM = 5
 PERCENT = 75
 
+# Prefixes are longer than needed by this percentage of a set.
+LONGER = 5
+
 # N-grams are 52-bit hashes, which leaves 12 bits to tell the texts of a slice apart.
 _HASH_BITS = 52
 _HASH_MASK = np.uint64((1 << _HASH_BITS) - 1)
@@ -159,8 +164,9 @@ def grouped_prefixes(docs: DataFrame, doc_id: str, text: str, frequencies: np.nd
                      | levels[grams & np.uint64(CELLS - 1)] << np.uint64(_HASH_BITS - 8) | grams >> np.uint64(8))
             order.sort()
             place = np.arange(len(row)) - (np.cumsum(size) - size)[row]
-            # A set of n must share ceil(n * percent / 100) n-grams with a similar one.
-            first = place < (size - -(-size * percent // 100) + 1)[row]
+            # A set of n must share ceil(n * percent / 100) n-grams with a similar one, so
+            # it can lack few enough of them to share k in a prefix k - 1 longer than needed.
+            first = place < (size - -(-size * percent // 100) + 1 + size * LONGER // 100)[row]
             tokens, owner = order[first] & _HASH_MASK, row[first]
             group = _signed(mix(_per_text(mix(tokens), owner, rows) + size.astype(np.uint64)))
             new = np.array([g not in given and not given.add(g) for g in group.tolist()], dtype=bool)
@@ -189,12 +195,21 @@ def _lists(values: np.ndarray, owner: np.ndarray, rows: int) -> pa.Array:
 def linked_groups(prefixes: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Pairs of groups that share a prefix n-gram and whose sizes allow the
     similarity; groups between them in size are linked on the way."""
-    entries = (prefixes.select(F.explode("prefix").alias("token"), "n_ngrams", "group_id")
-               .unionAll(prefixes.select(F.explode("parts"), F.lit(0).cast("long"), "group_id")))
+    entries = (prefixes.select(F.explode("prefix").alias("token"), "n_ngrams", "group_id", F.lit(False).alias("often"))
+               .unionAll(prefixes.select(F.explode("parts"), "n_ngrams", "group_id", F.lit(True))))
+    holders = Window.partitionBy("token")
+    shared = written(entries.withColumn("low", F.min("group_id").over(holders))
+                     .withColumn("high", F.max("group_id").over(holders))
+                     .where("often or low <> high").drop("low", "high").distinct(), "shared-ngrams")
+    # The smaller of two similar sets, at least ``percent`` of the larger, sets how many they must share.
+    enough = (shared.groupBy("group_id").agg(F.count(F.lit(1)).alias("n"), F.max("n_ngrams").alias("n_ngrams"))
+              .where(F.col("n") > F.floor(F.floor(F.col("n_ngrams") * percent / 100) * LONGER / 100)).select("group_id"))
     by_size = Window.partitionBy("token").orderBy("n_ngrams", "group_id")
-    before = entries.select("n_ngrams", F.col("group_id").alias("b"), F.lag("group_id").over(by_size).alias("a"),
-                            F.lag("n_ngrams").over(by_size).alias("n_before"))
-    return (before.where((F.col("a") != F.col("b")) & (F.col("n_before") * 100 >= F.col("n_ngrams") * percent))
+    before = shared.join(enough, "group_id").select(
+        "n_ngrams", "often", F.col("group_id").alias("b"), F.lag("group_id").over(by_size).alias("a"),
+        F.lag("n_ngrams").over(by_size).alias("n_before"))
+    return (before.where((F.col("a") != F.col("b"))
+                         & (F.col("often") | (F.col("n_before") * 100 >= F.col("n_ngrams") * percent)))
                   .select("a", "b").distinct())
 
 
@@ -229,27 +244,19 @@ def similar_pairs(sets: list[np.ndarray], side: np.ndarray, percent: int = PERCE
     return links
 
 
-def _compared(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Links within each run of rows with the same (cluster, low, high)."""
-    key, nodes, sides, sets = None, [], [], []
-
-    def found() -> pa.RecordBatch:
-        pairs = similar_pairs(sets, np.array(sides), percent) if len(sets) > 1 else []
-        return pa.RecordBatch.from_arrays([pa.array([nodes[i] for i, _ in pairs], pa.int64()),
-                                           pa.array([nodes[j] for _, j in pairs], pa.int64())], names=["a", "b"])
-
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, ...], tuple[int, ...], tuple[bytes, ...]]]:
+    """Nodes, blocks and sets of each run of rows with the same (cluster, low, high)."""
+    key, rows = None, []
     for batch in batches:
         columns = [batch.column(c).to_pylist() for c in ("cluster", "low", "high", "node", "block", "ngrams")]
-        for cluster, low, high, node, block, ngrams in zip(*columns, strict=True):
+        for cluster, low, high, *rest in zip(*columns, strict=True):
             if key != (cluster, low, high):
-                if len(sets) > 1:
-                    yield found()
-                key, nodes, sides, sets = (cluster, low, high), [], [], []
-            nodes.append(node)
-            sides.append(block)
-            sets.append(np.frombuffer(ngrams, dtype=np.uint64))
-    if len(sets) > 1:
-        yield found()
+                if len(rows) > 1:
+                    yield tuple(zip(*rows, strict=True))
+                key, rows = (cluster, low, high), []
+            rows.append(rest)
+    if len(rows) > 1:
+        yield tuple(zip(*rows, strict=True))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = NGRAM,
@@ -273,8 +280,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
              .where("sets > 1")
              .select("cluster", F.greatest(F.ceil(F.col("sets") / block_sets),
                                            F.ceil(F.col("ngrams") / BLOCK_NGRAMS)).alias("blocks")))
-    compared = written(placed.join(sized, "cluster").where("node is not null")
-                       .select("node", "set_id", "cluster", "blocks"), "candidates")
+    candidates = written(placed.join(sized, "cluster").where("node is not null")
+                         .select("node", "set_id", "cluster", "blocks"), "candidates")
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in _small(batches, "text"):
@@ -283,19 +290,26 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             same = pa.array(_set_ids(row, grams, size) == piece.column("set_id").to_numpy())
             ends = np.cumsum(size)
             sets = pa.array([grams[e - n:e].tobytes() for e, n in zip(ends, size, strict=True)], pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [piece.column("node"), piece.column("cluster"), piece.column("blocks"), piece.column("set_id"), sets],
-                names=["node", "cluster", "blocks", "set_id", "ngrams"]).filter(same)
+            names = ["node", "cluster", "blocks", "set_id"]
+            yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in names), sets],
+                                             names=[*names, "ngrams"]).filter(same)
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nodes, blocks, ngrams in _blocks(batches):
+            pairs = similar_pairs([np.frombuffer(s, dtype=np.uint64) for s in ngrams], np.array(blocks), percent)
+            yield pa.RecordBatch.from_arrays([pa.array([nodes[i] for i, _ in pairs], pa.int64()),
+                                              pa.array([nodes[j] for _, j in pairs], pa.int64())], names=["a", "b"])
 
     texts = docs.select(F.col(doc_id).cast("long").alias("node"), F.col(text).alias("text"))
-    sets = (texts.join(compared, "node")
-            .mapInArrow(with_sets, "node long, cluster long, blocks long, set_id long, ngrams binary")
-            .withColumn("block", F.pmod("set_id", "blocks"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-            .select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                    "node", "block", "ngrams"))
-    links = (sets.repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high")
-             .mapInArrow(lambda batches: _compared(batches, percent), "a long, b long"))
+    sets = texts.join(candidates, "node").mapInArrow(
+        with_sets, "node long, cluster long, blocks long, set_id long, ngrams binary")
+    # Every pair of blocks of a cluster meets in one task.
+    pairs = (sets.withColumn("block", F.pmod("set_id", "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                     "node", "block", "ngrams")
+             .repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high"))
+    links = pairs.mapInArrow(compared, "a long, b long")
     found = connected_components(links)
     by_set = (members.join(found, "node", "left")
               .select("set_id", F.coalesce("component", "node").alias("component_id")))
