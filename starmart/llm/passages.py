@@ -35,10 +35,10 @@ def chunk_ends(raw: np.ndarray, mean: int = CHUNK) -> np.ndarray:
     return np.flatnonzero(h < np.uint32((1 << 32) // mean)) + 1
 
 
-def _chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
-    """Text, start, end (bytes in the text) and digest of every chunk.  Chunks end with their text."""
+def _chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int], list[bool]]:
+    """Text, start, end (bytes in the text) and digest of every chunk, and whether its text had it before.  Chunks end with their text."""
     bounds, raw = text_bytes(texts)
-    rows, starts, ends, digests = [], [], [], []
+    rows, starts, ends, digests, again = [], [], [], [], []
     view = raw.tobytes()
     for row, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
         if a == b:
@@ -49,22 +49,27 @@ def _chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[i
         starts.append(cuts[:-1])
         ends.append(cuts[1:])
         at = (cuts + a).tolist()
-        digests += [xxhash.xxh3_64_intdigest(view[i:j]) - (1 << 63) for i, j in zip(at[:-1], at[1:], strict=True)]
+        own = [xxhash.xxh3_64_intdigest(view[i:j]) - (1 << 63) for i, j in zip(at[:-1], at[1:], strict=True)]
+        digests += own
+        seen: set[int] = set()
+        again += [d in seen or bool(seen.add(d)) for d in own]
     none = [np.zeros(0, dtype=np.int64)]
-    return np.concatenate(rows or none), np.concatenate(starts or none), np.concatenate(ends or none), digests
+    return np.concatenate(rows or none), np.concatenate(starts or none), np.concatenate(ends or none), digests, again
 
 
 def chunks(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """``doc_id``, ``first`` and ``past`` (bytes) and ``digest`` of every chunk."""
+    """``doc_id``, ``first`` and ``past`` (bytes) and ``digest`` of every chunk, and ``again``, whether the
+    document has it before."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text", 1 << 20):
-            row, start, end, digests = _chunks(piece.column("text"))
+            row, start, end, digests, again = _chunks(piece.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [piece.column(doc_id).take(pa.array(row)), pa.array(start, pa.int32()), pa.array(end, pa.int32()),
-                 pa.array(digests, pa.int64())], names=["doc_id", "first", "past", "digest"])
+                 pa.array(digests, pa.int64()), pa.array(again, pa.bool_())],
+                names=["doc_id", "first", "past", "digest", "again"])
 
     return docs.select(F.col(doc_id).cast("long").alias(doc_id), "text").mapInArrow(
-        cut, "doc_id long, first int, past int, digest long")
+        cut, "doc_id long, first int, past int, digest long, again boolean")
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", least: int = LEAST_REPEAT) -> DataFrame:
@@ -74,13 +79,12 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", least: int = LEAS
     Null and empty texts have no passages; neither do rows without an id, as their texts have no
     order among the others.  Rows that share id and text count as one document."""
     cut = chunks(docs.where(F.col(doc_id).isNotNull()), doc_id)
-    # The smallest and largest place of each digest: merged before the shuffle, so a chunk
-    # that most documents hold is no burden.
-    place = F.struct("doc_id", "first")
-    repeated = (cut.groupBy("digest").agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
-                .where("origin <> latest").select("digest", "origin"))
-    marked = cut.join(repeated, "digest").select(
-        "doc_id", "first", "past", (F.col("origin") == place).alias("original")).distinct()
+    # The first document of each digest: merged before the shuffle, so a chunk that most
+    # documents hold is no burden.
+    repeated = (cut.where("not again").groupBy("digest").agg(F.min("doc_id").alias("origin"), F.count(F.lit(1)).alias("n"))
+                .where("n > 1").select("digest", "origin"))
+    marked = cut.join(repeated, "digest", "left").where("again or origin is not null").select(
+        "doc_id", "first", "past", (~F.col("again") & (F.col("origin") == F.col("doc_id"))).alias("original")).distinct()
     along = Window.partitionBy("doc_id", "original").orderBy("first")
     runs = marked.withColumn("breaks", F.coalesce(F.lag("past").over(along) != F.col("first"), F.lit(True)).cast("int")) \
         .withColumn("run", F.sum("breaks").over(along))
