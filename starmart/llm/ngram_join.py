@@ -11,7 +11,7 @@ Jaccard similarity of at least a threshold.  The join is a grouped prefix join:
    share a prefix n-gram and have compatible sizes are linked.  A shared n-gram
    links its groups in a chain, so work stays linear however many share it.
 3. Linked groups are expanded to their member documents, and the members'
-   whole sets are compared.  Each set moves once, unless its cluster is so large
+   whole sets are compared.  Each text moves once, unless its cluster is so large
    that it is cut into blocks, which are then compared pair by pair.
 
 Identical sets are one member throughout, however many documents hold them.
@@ -20,7 +20,7 @@ Identical sets are one member throughout, however many documents hold them.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -38,13 +38,17 @@ PERCENT = 75
 # Prefixes are longer than needed by this percentage of a set.
 LONGER = 5
 
-# N-grams are 52-bit hashes, which leaves 12 bits to tell the texts of a slice apart.
-_HASH_BITS = 52
+# N-grams with at most so many holders pair them; others link them in a chain.
+FEW_HOLDERS = 8
+
+# A key holds a text's number within a slice, the n-gram's rank and its hash.
+_HASH_BITS, _RANK_BITS = 48, 8
 _HASH_MASK = np.uint64((1 << _HASH_BITS) - 1)
-_MOST_ROWS = 1 << (64 - _HASH_BITS)
+_KEY_MASK = np.uint64((1 << _HASH_BITS + _RANK_BITS) - 1)
+_MOST_ROWS = 1 << (64 - _HASH_BITS - _RANK_BITS)
 
-# Counters of the frequency sketch that puts n-grams in order: a fixed 4 MB.
-# More n-grams than counters only make the order coarser, never the result.
+# Counters of each frequency sketch (words, n-grams) that puts n-grams in order: a
+# fixed 8 MB.  Fuller counters only make the order coarser, never the result.
 CELLS = 1 << 20
 _FAN_IN = 32
 
@@ -57,23 +61,35 @@ BLOCK_SETS = 2_000
 BLOCK_NGRAMS = 1_000_000
 
 
-def ngram_sets(texts: pa.Array, width: int = NGRAM) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and hash of each distinct n-gram, ordered by both.  A text of
-    fewer words is one n-gram; one without words has none.  At most 4,096 texts."""
+def ngram_sets(texts: pa.Array, width: int = NGRAM, word_rank: np.ndarray | None = None
+               ) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and key (rank and hash) of each distinct n-gram, ordered by both.  A text of
+    fewer words is one n-gram; one without words has none.  At most 256 texts.
+
+    The rank is the mean of its words' ``word_rank``, 0 without it."""
     words = split_words(texts, NON_BLANK)
-    grams = window_hashes(words.hash, width)
-    inside = words.row[:len(grams)] == words.row[width - 1:] if len(grams) else np.zeros(0, dtype=bool)
-    parts = [(words.row[:len(grams)][inside].astype(np.uint64), grams[inside])]
-    counts = words.counts()
-    for short in range(1, width):
-        rows = np.flatnonzero(counts == short)
-        if len(rows):
-            parts.append((rows.astype(np.uint64), window_hashes(words.hash, short)[words.first[rows]]))
-    keys = np.concatenate([row << np.uint64(_HASH_BITS) | h >> np.uint64(64 - _HASH_BITS) for row, h in parts])
+    ranks = None if word_rank is None else word_rank[_cell(words.hash)].astype(np.uint64)
+    counts, parts = words.counts(), []
+    for length in range(1, width + 1):
+        if length < width:
+            at = words.first[:-1][counts == length]
+        else:
+            at = np.flatnonzero(words.row[:max(0, len(words.row) - width + 1)] == words.row[width - 1:])
+        if not len(at):
+            continue
+        key = window_hashes(words.hash, length)[at] & _HASH_MASK
+        if ranks is not None:
+            key |= sum(ranks[at + k] for k in range(length)) // np.uint64(length) << np.uint64(_HASH_BITS)
+        parts.append(words.row[at].astype(np.uint64) << np.uint64(_HASH_BITS + _RANK_BITS) | key)
+    keys = np.concatenate(parts or [np.zeros(0, dtype=np.uint64)])
     keys.sort()
     if len(keys):
         keys = keys[np.r_[True, keys[1:] != keys[:-1]]]
-    return (keys >> np.uint64(_HASH_BITS)).astype(np.int64), keys & _HASH_MASK
+    return (keys >> np.uint64(_HASH_BITS + _RANK_BITS)).astype(np.int64), keys & _KEY_MASK
+
+
+def _cell(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(CELLS - 1)).astype(np.int64)
 
 
 def _small(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
@@ -82,25 +98,23 @@ def _small(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBa
             yield piece.slice(at, _MOST_ROWS)
 
 
-def ngram_frequencies(docs: DataFrame, text: str, width: int = NGRAM) -> np.ndarray:
-    """How many documents hold the n-grams of each hash cell, over all documents.
+def frequencies(docs: DataFrame, text: str, width: int = NGRAM) -> np.ndarray:
+    """How often the words (first row) and the n-grams (second) of each hash cell occur, over all documents.
 
     Each task counts into one array of fixed size; the arrays are added in
     groups, level by level, so no task and not the driver reads more than
     a few dozen of them."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, dtype=np.int64)
-        for piece in _small(batches, text):
-            _, grams = ngram_sets(piece.column(text), width)
-            total += np.bincount((grams & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS)
+        total = np.zeros((2, CELLS), dtype=np.int64)
+        for piece in slices(batches, text):
+            words = split_words(piece.column(text), NON_BLANK).hash
+            total[0] += np.bincount(_cell(words), minlength=CELLS)
+            total[1] += np.bincount(_cell(window_hashes(words, width)), minlength=CELLS)
         yield _packed(total)
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, dtype=np.int64)
-        for batch in batches:
-            for one in batch.column(0):
-                total += _unpacked(one.as_py())
-        yield _packed(total)
+        yield _packed(sum((_unpacked(one.as_py()) for batch in batches for one in batch.column(0)),
+                          np.zeros((2, CELLS), dtype=np.int64)))
 
     tasks = docs.select(text)
     sketches = tasks.mapInArrow(counted, "counts binary")
@@ -108,12 +122,30 @@ def ngram_frequencies(docs: DataFrame, text: str, width: int = NGRAM) -> np.ndar
     while left > _FAN_IN:
         left = -(-left // _FAN_IN)
         sketches = sketches.repartition(left).mapInArrow(added, "counts binary")
-    total = np.zeros(CELLS, dtype=np.int64)
+    total = np.zeros((2, CELLS), dtype=np.int64)
     for row in sketches.toLocalIterator():
         total += _unpacked(row[0])
     return total
 
 
+def _level(counts: np.ndarray) -> np.ndarray:
+    """Counts in steps of an eighth of an octave."""
+    return np.minimum(255, 8 * np.log2(1 + np.maximum(counts, 0))).astype(np.uint8)
+
+
+def ranks(counts: np.ndarray) -> np.ndarray:
+    """The rank of each cell's words, and that of its n-grams where they stand out from the
+    chance load of a cell, else 0.  N-grams of common words meet by chance and quoted
+    passages meet often, so both come late in the order."""
+    mean = counts[1].mean()
+    extra = counts[1] - mean - 4 * np.sqrt(mean)
+    return np.stack([_level(counts[0]), np.where(extra >= 1, np.minimum(255, _PASSAGE + _level(extra).astype(int)), 0)
+                     .astype(np.uint8)])
+
+
+_PASSAGE = 96  # the rank of an n-gram that occurs once more often than chance explains
+
+
 def _packed(counts: np.ndarray) -> pa.RecordBatch:
     narrow = counts.astype(np.uint32 if counts.max() < 1 << 32 else np.uint64)
     return pa.RecordBatch.from_arrays([pa.array([bytes([narrow.itemsize]) + zlib.compress(narrow.tobytes(), 1)],
@@ -121,7 +153,7 @@ def _packed(counts: np.ndarray) -> pa.RecordBatch:
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(memoryview(packed)[1:]), dtype=f"u{packed[0]}").astype(np.int64)
+    return np.frombuffer(zlib.decompress(memoryview(packed)[1:]), dtype=f"u{packed[0]}").reshape(2, -1).astype(np.int64)
 
 
 def _signed(x: np.ndarray) -> np.ndarray:
@@ -139,39 +171,38 @@ def _per_text(values: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
 
 def _set_ids(row: np.ndarray, grams: np.ndarray, size: np.ndarray) -> np.ndarray:
     """One id per text; equal for equal n-gram sets."""
-    return _signed(mix(_per_text(mix(grams + np.uint64(1)), row, len(size)) + size.astype(np.uint64)))
+    return _signed(mix(_per_text(mix((grams & _HASH_MASK) + np.uint64(1)), row, len(size)) + size.astype(np.uint64)))
 
 
-def grouped_prefixes(docs: DataFrame, doc_id: str, text: str, frequencies: np.ndarray,
+def grouped_prefixes(docs: DataFrame, doc_id: str, text: str, counts: np.ndarray,
                      width: int = NGRAM, percent: int = PERCENT, frequent: int = FREQUENT) -> DataFrame:
     """Per document: the size and id of its n-gram set, its group, and the prefix
     n-grams that stand for the group (null when an earlier document of the
     task has given them).  ``parts`` are keys for very frequent n-grams: each
     group joins one of 64 parts, and a few members of each part join them up."""
-    # Frequencies in steps of an eighth of an octave, as one byte each.
-    level = np.minimum(255, 8 * np.log2(1 + frequencies)).astype(np.uint8)
-    hot = min(256, int(8 * np.log2(1 + frequent + 2 * frequencies.mean())))
-    shared = docs.sparkSession.sparkContext.broadcast(level)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks(counts))
+    hot = np.uint64(min(256, _PASSAGE + int(_level(np.array([frequent]))[0])))
     schema = ("doc_id long, n_ngrams long, set_id long, group_id long, prefix array<long>, parts array<long>")
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels, given, joined = shared.value.astype(np.uint64), set(), set()
+        (word_rank, passage_rank), given, joined = shared.value, set(), set()
         for piece in _small(batches, text):
-            row, grams = ngram_sets(piece.column(text), width)
+            row, grams = ngram_sets(piece.column(text), width, word_rank)
             rows = piece.num_rows
             size = np.bincount(row, minlength=rows)
-            order = (row.astype(np.uint64) << np.uint64(_HASH_BITS)
-                     | levels[grams & np.uint64(CELLS - 1)] << np.uint64(_HASH_BITS - 8) | grams >> np.uint64(8))
+            rank = np.maximum(grams >> np.uint64(_HASH_BITS), passage_rank[_cell(grams)])
+            order = (row.astype(np.uint64) << np.uint64(_HASH_BITS + _RANK_BITS)
+                     | rank << np.uint64(_HASH_BITS) | grams & _HASH_MASK)
             order.sort()
             place = np.arange(len(row)) - (np.cumsum(size) - size)[row]
             # A set of n must share ceil(n * percent / 100) n-grams with a similar one, so
             # it can lack few enough of them to share k in a prefix k - 1 longer than needed.
             first = place < (size - -(-size * percent // 100) + 1 + size * LONGER // 100)[row]
-            tokens, owner = order[first] & _HASH_MASK, row[first]
+            tokens, owner = order[first] & _KEY_MASK, row[first]
             group = _signed(mix(_per_text(mix(tokens), owner, rows) + size.astype(np.uint64)))
             new = np.array([g not in given and not given.add(g) for g in group.tolist()], dtype=bool)
             tokens, owner = tokens[new[owner]], owner[new[owner]]
-            often = tokens >> np.uint64(_HASH_BITS - 8) >= np.uint64(hot)
+            often = passage_rank[_cell(tokens)] >= hot
             parts, part_owner = [], owner[often]
             for token, g in zip(tokens[often].tolist(), group[part_owner].tolist(), strict=True):
                 part = (token, g % _PARTS)
@@ -193,27 +224,42 @@ def _lists(values: np.ndarray, owner: np.ndarray, rows: int) -> pa.Array:
 
 
 def linked_groups(prefixes: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Pairs of groups that share a prefix n-gram and whose sizes allow the
-    similarity; groups between them in size are linked on the way."""
+    """Pairs of groups of compatible sizes that share enough prefix n-grams.
+
+    Holders of an n-gram that few groups have are paired, and the pairs counted.  For other
+    n-grams, groups that hold enough of them are linked in a chain by size instead.  Two similar
+    groups share ``k`` n-grams, so they are found as a pair that shares ``k`` less those of
+    the second kind, or hold ``k`` of the second kind each."""
     entries = (prefixes.select(F.explode("prefix").alias("token"), "n_ngrams", "group_id", F.lit(False).alias("often"))
                .unionAll(prefixes.select(F.explode("parts"), "n_ngrams", "group_id", F.lit(True))))
     holders = Window.partitionBy("token")
-    shared = written(entries.withColumn("low", F.min("group_id").over(holders))
-                     .withColumn("high", F.max("group_id").over(holders))
-                     .where("often or low <> high").drop("low", "high").distinct(), "shared-ngrams")
-    # The smaller of two similar sets, at least ``percent`` of the larger, sets how many they must share.
-    enough = (shared.groupBy("group_id").agg(F.count(F.lit(1)).alias("n"), F.max("n_ngrams").alias("n_ngrams"))
-              .where(F.col("n") > F.floor(F.floor(F.col("n_ngrams") * percent / 100) * LONGER / 100)).select("group_id"))
+    shared = (entries.withColumn("low", F.min("group_id").over(holders)).withColumn("high", F.max("group_id").over(holders))
+              .withColumn("many", F.col("often") | (F.count(F.lit(1)).over(holders) > FEW_HOLDERS))
+              .where("often or low <> high").drop("low", "high").distinct())
+    shared = written(shared.withColumn("n_many", F.sum(F.col("many").cast("int")).over(Window.partitionBy("group_id"))),
+                     "shared-ngrams")
     by_size = Window.partitionBy("token").orderBy("n_ngrams", "group_id")
-    before = shared.join(enough, "group_id").select(
+
+    # In order of size, so the first of two is the smaller and sets how many they must share.
+    later = F.array(*[F.lead(F.struct("group_id", "n_ngrams", "n_many"), k).over(by_size) for k in range(1, FEW_HOLDERS)])
+    pairs = (shared.where("not many").withColumn("later", later)
+             .select(F.col("group_id").alias("a"), "n_ngrams", "n_many", F.explode("later").alias("b"))
+             .where((F.col("b.group_id") != F.col("a")) & (F.col("n_ngrams") * 100 >= F.col("b.n_ngrams") * percent))
+             .groupBy("a", F.col("b.group_id").alias("b"))
+             .agg(F.count(F.lit(1)).alias("n"), F.max(F.least("n_many", "b.n_many")).alias("n_many"),
+                  F.max("n_ngrams").alias("n_ngrams"))
+             .where(F.col("n") + F.col("n_many") > F.floor(F.col("n_ngrams") * LONGER / 100)))
+
+    needed = F.floor(F.ceil(F.col("n_ngrams") * percent / 100) * LONGER / 100)
+    chained = shared.where(F.col("many") & (F.col("n_many") > needed)).select(
         "n_ngrams", "often", F.col("group_id").alias("b"), F.lag("group_id").over(by_size).alias("a"),
         F.lag("n_ngrams").over(by_size).alias("n_before"))
-    return (before.where((F.col("a") != F.col("b"))
-                         & (F.col("often") | (F.col("n_before") * 100 >= F.col("n_ngrams") * percent)))
-                  .select("a", "b").distinct())
+    chained = chained.where((F.col("a") != F.col("b"))
+                            & (F.col("often") | (F.col("n_before") * 100 >= F.col("n_ngrams") * percent)))
+    return pairs.select("a", "b").unionAll(chained.select("a", "b")).distinct()
 
 
-def similar_pairs(sets: list[np.ndarray], side: np.ndarray, percent: int = PERCENT) -> list[tuple[int, int]]:
+def similar_pairs(sets: Sequence[np.ndarray], side: np.ndarray, percent: int = PERCENT) -> list[tuple[int, int]]:
     """Links that join up all sets connected by similar pairs, at most one per
     set.  With two sides only pairs across them are compared."""
     n = len(sets)
@@ -244,19 +290,24 @@ def similar_pairs(sets: list[np.ndarray], side: np.ndarray, percent: int = PERCE
     return links
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, ...], tuple[int, ...], tuple[bytes, ...]]]:
-    """Nodes, blocks and sets of each run of rows with the same (cluster, low, high)."""
+def _blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[list[tuple[int, int, np.ndarray]]]:
+    """Node, block and n-gram set of the rows of each run with the same (cluster, low, high)."""
     key, rows = None, []
-    for batch in batches:
-        columns = [batch.column(c).to_pylist() for c in ("cluster", "low", "high", "node", "block", "ngrams")]
-        for cluster, low, high, *rest in zip(*columns, strict=True):
+    for piece in _small(batches, "text"):
+        row, grams = ngram_sets(piece.column("text"), width)
+        size = np.bincount(row, minlength=piece.num_rows)
+        same = _set_ids(row, grams, size) == piece.column("set_id").to_numpy()
+        columns = [piece.column(c).to_pylist() for c in ("cluster", "low", "high", "node", "block")]
+        for cluster, low, high, node, block, own, usable in zip(
+                *columns, np.split(grams, np.cumsum(size)[:-1]), same, strict=True):
             if key != (cluster, low, high):
                 if len(rows) > 1:
-                    yield tuple(zip(*rows, strict=True))
+                    yield rows
                 key, rows = (cluster, low, high), []
-            rows.append(rest)
+            if usable:
+                rows.append((node, block, own))
     if len(rows) > 1:
-        yield tuple(zip(*rows, strict=True))
+        yield rows
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = NGRAM,
@@ -268,8 +319,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     result row each; a row without an id takes the component of equal texts, or
     null.  Other columns of ``docs`` are not read.
     """
-    frequencies = ngram_frequencies(docs, text, width)
-    prefixes = written(grouped_prefixes(docs, doc_id, text, frequencies, width, percent, frequent), "prefixes")
+    counts = frequencies(docs, text, width)
+    prefixes = written(grouped_prefixes(docs, doc_id, text, counts, width, percent, frequent), "prefixes")
     clusters = connected_components(linked_groups(prefixes, percent))
     members = (prefixes.where("n_ngrams > 0")
                .groupBy("set_id").agg(F.min("doc_id").alias("node"), F.min("group_id").alias("group_id"),
@@ -283,31 +334,20 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     candidates = written(placed.join(sized, "cluster").where("node is not null")
                          .select("node", "set_id", "cluster", "blocks"), "candidates")
 
-    def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in _small(batches, "text"):
-            row, grams = ngram_sets(piece.column("text"), width)
-            size = np.bincount(row, minlength=piece.num_rows)
-            same = pa.array(_set_ids(row, grams, size) == piece.column("set_id").to_numpy())
-            ends = np.cumsum(size)
-            sets = pa.array([grams[e - n:e].tobytes() for e, n in zip(ends, size, strict=True)], pa.binary())
-            names = ["node", "cluster", "blocks", "set_id"]
-            yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in names), sets],
-                                             names=[*names, "ngrams"]).filter(same)
-
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for nodes, blocks, ngrams in _blocks(batches):
-            pairs = similar_pairs([np.frombuffer(s, dtype=np.uint64) for s in ngrams], np.array(blocks), percent)
+        for rows in _blocks(batches, width):
+            nodes, blocks, sets = zip(*rows, strict=True)
+            pairs = similar_pairs(sets, np.array(blocks), percent)
             yield pa.RecordBatch.from_arrays([pa.array([nodes[i] for i, _ in pairs], pa.int64()),
                                               pa.array([nodes[j] for _, j in pairs], pa.int64())], names=["a", "b"])
 
     texts = docs.select(F.col(doc_id).cast("long").alias("node"), F.col(text).alias("text"))
-    sets = texts.join(candidates, "node").mapInArrow(
-        with_sets, "node long, cluster long, blocks long, set_id long, ngrams binary")
-    # Every pair of blocks of a cluster meets in one task.
-    pairs = (sets.withColumn("block", F.pmod("set_id", "blocks"))
+    # Every pair of blocks of a cluster meets in one task.  Texts take less room than their sets.
+    # The candidates grow with the documents, so they are never broadcast.
+    pairs = (texts.join(candidates.hint("merge"), "node").withColumn("block", F.pmod("set_id", "blocks"))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                     "node", "block", "ngrams")
+                     "node", "block", "set_id", "text")
              .repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high"))
     links = pairs.mapInArrow(compared, "a long, b long")
     found = connected_components(links)
