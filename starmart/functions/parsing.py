@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd, optionally followed by a space and HH:mm:ss.
-ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 # Optional sign, digits, optionally a point followed by digits.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?\z"
 
 
 def parse_iso_timestamp(text: Column) -> Column:
@@ -38,10 +38,10 @@ def parse_plain_decimal(text: Column) -> Column:
 # wide projections with one ``selectExpr`` call per column.
 
 def iso_timestamp_sql(text_sql: str) -> str:
-    return (f"CASE WHEN ({text_sql}) RLIKE '{ISO_TIMESTAMP_PATTERN}' "
+    return (f"CASE WHEN ({text_sql}) RLIKE r'{ISO_TIMESTAMP_PATTERN}' "
             f"THEN try_cast(({text_sql}) AS TIMESTAMP_NTZ) END")
 
 
 def plain_decimal_sql(text_sql: str) -> str:
     t = f"trim({text_sql})"
-    return f"CASE WHEN {t} RLIKE '{PLAIN_DECIMAL_PATTERN}' THEN try_cast({t} AS DOUBLE) END"
+    return f"CASE WHEN {t} RLIKE r'{PLAIN_DECIMAL_PATTERN}' THEN try_cast({t} AS DOUBLE) END"

@@ -1,6 +1,6 @@
 """Generic DataFrame operators, parameterised by column names."""
 
-from starmart.operators.joins import null_safe_join, broadcast_if_small
+from starmart.operators.joins import null_safe_join
 from starmart.operators.dedup import keep_first, latest_by
 from starmart.operators.keys import dense_key
 from starmart.operators.lookup import lookup_key, first_members
@@ -11,7 +11,7 @@ from starmart.operators.quality import (Rule, row_rule, evaluate_rules, summariz
                                         enforce_gate, QualityGateError)
 
 __all__ = [
-    "null_safe_join", "broadcast_if_small", "keep_first", "latest_by", "dense_key",
+    "null_safe_join", "keep_first", "latest_by", "dense_key",
     "lookup_key", "first_members", "exact_median", "with_previous_period",
     "Rule", "row_rule", "evaluate_rules", "summarize_report", "enforce_gate",
     "QualityGateError", "merge_upsert", "DuplicateKeyError",

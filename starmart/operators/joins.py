@@ -7,20 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a derived side may have to be broadcast explicitly.
-# Anything bigger is left to the planner (sort-merge join, or a broadcast
-# chosen by adaptive execution from the measured shuffle size).
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` has at most
-    ``max_rows`` rows; ``limit`` stops the count early on big inputs."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str],
                    how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null matches null, keeping one copy of

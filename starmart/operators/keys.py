@@ -28,10 +28,10 @@ def dense_key_counted(df: DataFrame, name: str, order_by: list[Column | str],
         total += n
     if not offsets:
         return indexed.select(F.lit(None).cast("long").alias(name), *df.columns).limit(0), 0
-    first = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))])
+    first = F.broadcast(spark.createDataFrame(list(offsets.items()), "__part long, __first long"))
     pos = F.col("__mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    key = (F.element_at(first, part) + pos + F.lit(start)).cast("long")
-    return indexed.select(key.alias(name), *df.columns), total
+    key = (F.col("__first") + pos + F.lit(start)).cast("long")
+    return indexed.join(first, part == F.col("__part")).select(key.alias(name), *df.columns), total
 
 
 def dense_key(df: DataFrame, name: str, order_by: list[Column | str], start: int = 1) -> DataFrame:
@@ -42,7 +42,7 @@ def dense_key(df: DataFrame, name: str, order_by: list[Column | str], start: int
     its (partition, position) id, and the result is checkpointed so that
     the ids are fixed before they are counted.  The per-partition row counts
     (one number per partition, a bounded list) give each partition its
-    starting offset, applied as a literal map: no join, no extra shuffle.
+    starting offset through a broadcast join: no extra shuffle.
     """
     return dense_key_counted(df, name, order_by, start)[0]
 
@@ -79,8 +79,8 @@ def dense_key_grouped(df: DataFrame, name: str, group: str, order_by: list[Colum
         before[g] = before.get(g, 0) + n
     if not bases:
         return indexed.select(F.lit(None).cast("long").alias(name), *df.columns).limit(0), {}
-    width = max(g for _, g, _ in sizes) + 1
-    table = F.create_map(*[x for (pid, g), b in bases.items() for x in (F.lit(pid * width + g), F.lit(b))])
+    table = F.broadcast(spark.createDataFrame([(pid, g, b) for (pid, g), b in bases.items()],
+                                              "__part long, __group long, __base long"))
     pos = F.col("__mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    key = (F.element_at(table, part * width + F.col(group)) + pos).cast("long")
-    return indexed.select(key.alias(name), *df.columns), before
+    joined = indexed.join(table, (part == F.col("__part")) & (F.col(group) == F.col("__group")))
+    return joined.select((F.col("__base") + pos).cast("long").alias(name), *df.columns), before

@@ -90,7 +90,7 @@ class QualityGateError(RuntimeError):
     def __init__(self, failures: list[dict]):
         self.failures = failures
         names = ", ".join(f"{f['check']} ({f['failed']} failed)" for f in failures)
-        super().__init__(f"{len(failures)} critical DQ checks failed - pipeline aborted: {names}")
+        super().__init__(f"stopped before loading, since {len(failures)} critical rule(s) were broken: {names}")
 
 
 def enforce_gate(report: DataFrame, on_critical: str = "abort") -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from starmart.session import scratch_path
@@ -18,10 +17,3 @@ def written(df: DataFrame, label: str) -> DataFrame:
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def persisted(df: DataFrame) -> DataFrame:
-    """Keep ``df`` in memory, spilling to local disk, for the several jobs
-    that read it.  Lost blocks are recomputed from the lineage, which is
-    deterministic for every table this package persists."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -16,7 +16,7 @@ from starmart.functions.money import gross_revenue, net_revenue
 from starmart.functions.status import standardize_status
 from starmart.operators.dedup import keep_first
 from starmart.operators.median import exact_median
-from starmart.operators.reuse import persisted
+from starmart.operators.reuse import written
 from starmart.plans.staging import stage_typed
 from starmart.sources.erp import read_export
 
@@ -66,16 +66,26 @@ def deduplicate(typed: DataFrame, ordinal: str = "line_no") -> DataFrame:
     """Each order id's first line by ``ordinal`` (missing ids form one group),
     kept for the several steps that read it.  Its row count is the number
     of distinct order ids."""
-    return persisted(keep_first(typed, ["order_id"], [F.col(ordinal)]))
+    return written(keep_first(typed, ["order_id"], [F.col(ordinal)]), "kept-lines")
+
+
+def with_ship_repairs(lines: DataFrame) -> DataFrame:
+    """Ship dates before the order date moved, and ``ship_repaired`` where one was."""
+    early = F.coalesce(F.col("ship_ts") < F.col("order_ts"), F.lit(False))
+    return (lines.withColumn("ship_repaired", early)
+                 .withColumn("ship_ts", repair_ship_date(F.col("order_ts"), F.col("ship_ts"))))
+
+
+def with_default_names(lines: DataFrame) -> DataFrame:
+    """Missing customer names and material descriptions filled, all that dimensions need of cleaning."""
+    return (lines.withColumn("customer_name", F.coalesce(F.col("customer_name"), F.lit(DEFAULT_CUSTOMER_NAME)))
+                 .withColumn("material_desc", F.coalesce(F.col("material_desc"), F.lit(DEFAULT_MATERIAL_DESC))))
 
 
 def clean_kept(kept: DataFrame, with_flags: bool = False, ordinal: str = "line_no") -> DataFrame:
     """The cleaning steps after deduplication (see ``clean_orders``)."""
-    step = (kept
+    step = (with_ship_repairs(kept)
             .withColumn("fulfillment_status", standardize_status(F.col("fulfillment_status")))
-            .withColumn("ship_repaired",
-                        F.coalesce(F.col("ship_ts") < F.col("order_ts"), F.lit(False)))
-            .withColumn("ship_ts", repair_ship_date(F.col("order_ts"), F.col("ship_ts")))
             .withColumn("unit_price_usd", F.abs(F.col("unit_price_usd"))))
     median = exact_median(step, [], "unit_price_usd", out="__median_price")
     step = (step.crossJoin(F.broadcast(median))
@@ -83,23 +93,16 @@ def clean_kept(kept: DataFrame, with_flags: bool = False, ordinal: str = "line_n
                             F.coalesce(F.col("unit_price_usd"), F.col("__median_price")))
                 .drop("__median_price"))
     qty = F.coalesce(F.col("quantity"), F.lit(float(DEFAULT_QUANTITY))).try_cast("int")
-    step = (step
+    step = (with_default_names(step)
             .withColumn("quantity", qty)
-            .withColumn("customer_name", F.coalesce(F.col("customer_name"), F.lit(DEFAULT_CUSTOMER_NAME)))
-            .withColumn("material_desc", F.coalesce(F.col("material_desc"), F.lit(DEFAULT_MATERIAL_DESC)))
             .withColumn("gross_revenue_usd", gross_revenue(F.col("quantity"), F.col("unit_price_usd")))
             .withColumn("net_revenue_usd", net_revenue(F.col("gross_revenue_usd"), F.col("discount_pct")))
             .withColumn("days_to_ship",
-                        F.timestamp_diff("DAY", F.col("order_ts"), F.col("ship_ts")).cast("int")))
+                        F.extract(F.lit("DAY"), F.col("ship_ts") - F.col("order_ts")).cast("int")))
     cols = [ordinal, *CLEANED_COLUMNS[1:]] + (["ship_repaired"] if with_flags else [])
     return step.select(*cols)
 
 
-def persist_cleaned(cleaned: DataFrame) -> DataFrame:
-    """Keep the cleaned table for the five builds that read it."""
-    return persisted(cleaned)
-
-
 def cleaned_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The export of ``folder`` staged and cleaned."""
     return clean_orders(stage_typed(read_export(spark, folder), keep_text=False))

@@ -75,10 +75,3 @@ def rollup_by_attribute(fact: DataFrame, dim: DataFrame, key: str, attributes: l
     how = {"sum": F.sum, "min": F.min, "max": F.max}
     return joined.groupBy(*attributes, *period_names).agg(
         *[how[merge.get(name, "sum")](name).alias(name) for name in partial])
-
-
-def ratio(num: str, den: str, null_when_zero_numerator: bool = False) -> Column:
-    value = F.col(num) / F.col(den)
-    if null_when_zero_numerator:
-        return F.when(F.col(num) > 0, value)
-    return F.when(F.col(den) != 0, value)

@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.status import VALID_STATUSES
-from starmart.operators.joins import BROADCAST_ROW_LIMIT
 from starmart.operators.quality import (Rule, enforce_gate, evaluate_rules, row_rule,
                                         summarize_report)
-from starmart.operators.reuse import persisted
+from starmart.operators.reuse import written
 from starmart.plans.cleaning import clean_orders
 from starmart.plans.kpi_common import net
 from starmart.plans.staging import stage_typed
@@ -74,14 +73,14 @@ def raw_quality_checks(spark: SparkSession, folder: str, on_critical: str = "rep
     """The automated checks on the export of ``folder``, then the gate:
     ``on_critical='abort'`` raises when a Critical check failed; 'report'
     returns the report either way."""
-    report = quality_report(stage_typed(read_export(spark, folder)))
+    report = written(quality_report(stage_typed(read_export(spark, folder))), "quality-report")
     return enforce_gate(report, on_critical)
 
 
 def quality_gate(spark: SparkSession, folder: str, on_critical: str = "report") -> DataFrame:
     """Summary of the automated checks and the decision to go on or abort.
     With ``on_critical='abort'`` an abort raises before anything is written."""
-    report = quality_report(stage_typed(read_export(spark, folder)))
+    report = written(quality_report(stage_typed(read_export(spark, folder))), "quality-report")
     enforce_gate(report, on_critical)
     return summarize_report(report)
 
@@ -99,7 +98,7 @@ def full_report(typed: DataFrame, cleaned: DataFrame, fact: DataFrame, dim_custo
 
 
 def full_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    typed = persisted(stage_typed(read_export(spark, folder)))   # read by the rules and the cleaning
+    typed = written(stage_typed(read_export(spark, folder)), "typed-export")   # read by the rules and the cleaning
     cleaned = clean_orders(typed)
     star = build_star(cleaned)
     return full_report(typed, cleaned, star.fact_sales, star.dim_customer, star.dim_product)
@@ -169,9 +168,8 @@ def orphan_rows(star) -> DataFrame:
     row, with a flag per key.
 
     The orphan keys of all four dimensions are found first, on distinct
-    fact keys, as one tagged set that is counted once; the fact is then
-    joined against those (usually tiny) sets, broadcast when the count
-    allows, so the fact's rows never shuffle against whole dimensions.
+    fact keys, and written as one tagged set; the planner then knows the size of
+    those (usually tiny) sets, so the fact's rows never shuffle against whole dimensions.
     """
     fact = star.fact_sales
     dims = (("customer_key", star.dim_customer), ("product_key", star.dim_product),
@@ -182,15 +180,14 @@ def orphan_rows(star) -> DataFrame:
     orphans = parts[0]
     for p in parts[1:]:
         orphans = orphans.unionByName(p)
-    orphans = persisted(orphans)
-    small = orphans.count() <= BROADCAST_ROW_LIMIT
+    orphans = written(orphans, "orphan-keys")
     out = fact.select("order_id", "customer_key", "product_key", "vendor_key", "plant_key")
     flags = []
     for tag, (key, _) in enumerate(dims):
         flag = key.replace("_key", "_missing")
         missing = orphans.where(F.col("__dim") == tag).select(
             F.col("__key").alias(key), F.lit(True).alias(flag))
-        out = out.join(F.broadcast(missing) if small else missing, key, "left")
+        out = out.join(missing, key, "left")
         flags.append(flag)
     out = out.select("order_id", "customer_key", "product_key", "vendor_key", "plant_key",
                      *[F.coalesce(c(f), F.lit(False)).alias(f) for f in flags])

@@ -18,8 +18,8 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
                                StructType)
 
 from starmart.operators.quality import enforce_gate
-from starmart.operators.reuse import persisted
-from starmart.plans.cleaning import clean_kept, deduplicate, persist_cleaned
+from starmart.operators.reuse import written
+from starmart.plans.cleaning import clean_kept, deduplicate
 from starmart.plans.profiling import enforce_strict, require_columns
 from starmart.plans.quality_reports import quality_report
 from starmart.plans.staging import stage_typed
@@ -28,7 +28,7 @@ from starmart.session import scratch_path
 from starmart.sources.csv_io import read_csv_columns, write_csv
 from starmart.sources.erp import EXPORT_COLUMNS, read_export
 from starmart.sources.warehouse import STAR_TABLES, read_warehouse
-from starmart.sources.warehouse_io import read_written, table_path
+from starmart.sources.warehouse_io import publish, write_files
 
 S, L, I, D = StringType(), LongType(), IntegerType(), DoubleType()
 TABLE_SCHEMAS = {
@@ -73,15 +73,15 @@ def write_star_csv(star: Star, directory: str) -> DataFrame:
 
 
 def load_tables(tables: dict[str, DataFrame], target: str, prefix: str = "") -> dict[str, int]:
-    """Replace each table of the warehouse ``target`` in the given order
-    (dimensions before the fact) and return the rows loaded per table,
-    counted during the writes."""
-    loaded = {}
+    """Replace the tables of the warehouse ``target``, all at once after the last
+    is written, and return the rows loaded per table, counted during the writes."""
+    loaded, files = {}, {}
     for name, df in tables.items():
         obs = Observation()
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
-          .parquet(table_path(target, prefix + name))
+        counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        files[prefix + name] = write_files(counted, target, prefix + name)
         loaded[name] = int(obs.get["rows"])
+    publish(df.sparkSession, target, files)
     return loaded
 
 
@@ -155,7 +155,7 @@ def run_daily_refresh(spark: SparkSession, raw: DataFrame, target: str, on_criti
         enforce_strict(raw)
     # Staging is read by the checks, the deduplication and the median:
     # keep it once rather than re-typing the export for each.
-    typed = persisted(stage_typed(raw))
+    typed = written(stage_typed(raw), "typed-export")
     # Deduplication reads nothing but staging and writes nothing; its row
     # count is the uniqueness check's distinct id count, which saves the
     # report a shuffle of every order id.
@@ -168,12 +168,12 @@ def run_daily_refresh(spark: SparkSession, raw: DataFrame, target: str, on_criti
     report = spark.createDataFrame(report_rows, evaluated.schema)
     enforce_gate(report, on_critical)
 
-    cleaned = persist_cleaned(clean_kept(kept, with_flags=True))
+    cleaned = written(clean_kept(kept, with_flags=True), "cleaned-orders")
     cleaned_stats = cleaned.agg(F.count(F.lit(1)).alias("rows"),
                                 F.count_if(F.col("ship_repaired")).alias("repaired")).first()
     star = build_star(cleaned)
     loaded = load_tables(star.tables(), target, prefix)
-    written = Star(**{name: read_written(spark, target, prefix + name) for name in STAR_TABLES})
+    star = read_warehouse(spark, target, prefix)
     counts = count_check(spark, loaded, bounds)
     if on_critical == "abort":
         raise_on_bad_counts(counts)
@@ -183,10 +183,7 @@ def run_daily_refresh(spark: SparkSession, raw: DataFrame, target: str, on_criti
                ("fact_rows", loaded["fact_sales"])]
     metrics += [(f"rows_loaded_{name}", loaded[name]) for name in STAR_TABLES]
     metrics.append(("total_loaded", sum(loaded.values())))
-    cleaned.unpersist()
-    kept.unpersist()
-    typed.unpersist()
-    return RefreshResult(written, report, counts,
+    return RefreshResult(star, report, counts,
                          spark.createDataFrame(metrics, "metric string, value bigint"))
 
 

@@ -75,12 +75,6 @@ def stage_export_typed(spark: SparkSession, folder: str) -> DataFrame:
     return stage_typed(read_export(spark, folder))
 
 
-def require_export_columns(df: DataFrame) -> None:
-    missing = [c for c in EXPORT_COLUMNS if c not in df.columns]
-    if missing:
-        raise ValueError(f"export lacks columns: {', '.join(missing)}")
-
-
 # ---- DuckDB statement of the same typing, used to test this module ----------------
 
 def _missing_sql(col: str) -> str:

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import date_key
-from starmart.operators.joins import BROADCAST_ROW_LIMIT
 from starmart.operators.dedup import keep_first
 from starmart.operators.keys import dense_key_grouped
+from starmart.operators.reuse import written
 from starmart.operators.lookup import lookup_key
-from starmart.plans.cleaning import clean_orders, persist_cleaned
+from starmart.plans.cleaning import clean_orders, deduplicate, with_default_names
 from starmart.plans.staging import stage_typed
 from starmart.sources.erp import read_export, read_table
 
@@ -86,9 +86,8 @@ def build_dimensions(cleaned: DataFrame, names: tuple[str, ...] = tuple(MEMBER_S
     cleaned line, keyed 1..N in order of that first line.  The members of
     all dimensions are found by a single keep-first over a tagged union (one
     shuffle, reduced map-side by ``WindowGroupLimit``) and numbered by a
-    single grouped dense-key pass.  A dimension whose counted size allows it
-    is marked for broadcast, so the fact's key lookups need no shuffle of
-    the fact; larger ones are left to the planner.
+    single grouped dense-key pass.  Each is written and read back, so the
+    planner knows its size when it joins the fact to it.
     """
     parts = []
     for tag, name in enumerate(names):
@@ -100,11 +99,11 @@ def build_dimensions(cleaned: DataFrame, names: tuple[str, ...] = tuple(MEMBER_S
     for p in parts[1:]:
         tagged = tagged.unionByName(p)
     firsts = keep_first(tagged, ["__dim", "__id"], [F.col("line_no")])
-    keyed, counts = dense_key_grouped(firsts, "__key", "__dim", [F.col("line_no")])
+    keyed, _ = dense_key_grouped(firsts, "__key", "__dim", [F.col("line_no")])
     dims = {}
     for tag, name in enumerate(names):
         dim = dimension_from_members(name, keyed.where(F.col("__dim") == tag))
-        dims[name] = F.broadcast(dim) if counts.get(tag, 0) <= BROADCAST_ROW_LIMIT else dim
+        dims[name] = written(dim, name)
     return dims
 
 
@@ -141,9 +140,8 @@ def build_fact_from(cleaned: DataFrame, dim_customer: DataFrame, dim_product: Da
 
 
 def build_star(cleaned: DataFrame) -> Star:
-    """All five tables from one cleaned table, which is kept rather than
-    recomputed for each build."""
-    cleaned = persist_cleaned(cleaned)
+    """All five tables from one cleaned table, written once for all builds."""
+    cleaned = written(cleaned, "cleaned-orders")
     dims = build_dimensions(cleaned)
     fact = build_fact_from(cleaned, **dims)
     return Star(fact_sales=fact, **dims)
@@ -181,24 +179,29 @@ def _cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return clean_orders(stage_typed(read_export(spark, folder), keep_text=False))
 
 
+def _member_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that dimension members are taken from; prices and dates don't matter to them."""
+    return with_default_names(deduplicate(stage_typed(read_export(spark, folder), keep_text=False)))
+
+
 def build_star_from_folder(spark: SparkSession, folder: str) -> Star:
     return build_star(_cleaned(spark, folder))
 
 
 def build_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return build_dim_customer_from(persist_cleaned(_cleaned(spark, folder)))
+    return build_dim_customer_from(_member_lines(spark, folder))
 
 
 def build_dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    return build_dim_product_from(persist_cleaned(_cleaned(spark, folder)))
+    return build_dim_product_from(_member_lines(spark, folder))
 
 
 def build_dim_vendor(spark: SparkSession, folder: str) -> DataFrame:
-    return build_dim_vendor_from(persist_cleaned(_cleaned(spark, folder)))
+    return build_dim_vendor_from(_member_lines(spark, folder))
 
 
 def build_dim_plant(spark: SparkSession, folder: str) -> DataFrame:
-    return build_dim_plant_from(persist_cleaned(_cleaned(spark, folder)))
+    return build_dim_plant_from(_member_lines(spark, folder))
 
 
 def build_fact_sales(spark: SparkSession, folder: str) -> DataFrame:

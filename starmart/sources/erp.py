@@ -56,11 +56,11 @@ def read_change_extract(spark: SparkSession, folder: str, name: str = "erp_delta
 
 
 def read_export_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read one headed CSV export file as text, keeping every field as stored.
+    """Read an export of one or more headed CSV files as text, keeping every field as stored.
 
     Nothing is converted at read time (missing tokens are handled by
     staging, not by the reader) and quotes are doubled RFC-4180 style.
-    ``line_no`` increases in file order (with gaps).  ``multi_line`` allows
+    ``line_no`` increases in file order (with gaps), files by path.  ``multi_line`` allows
     line breaks inside quoted fields, at the price of reading each file in
     one task.
     """
@@ -71,7 +71,15 @@ def read_export_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
            .option("nullValue", None)
            .option("emptyValue", "")
            .csv(path))
-    # Parse order within a file is preserved by the scan; the increasing id
-    # encodes (partition, position), so ordering by it restores file order.
-    return raw.withColumn(ORDINAL, F.monotonically_increasing_id()) \
-              .select(ORDINAL, *raw.columns)
+    # A scan may take large files first, so lines are numbered by the place of their block
+    # of a file (one row per block) and their position in the scan task, the low 33 bits
+    # of the increasing id.
+    blocks = raw.select(F.col("_metadata.file_path").alias("__file"),
+                        F.col("_metadata.file_block_start").alias("__start")).distinct().collect()
+    places = spark.createDataFrame([(*b, i) for i, b in enumerate(sorted(blocks))],
+                                   "__file string, __start long, __block long")
+    lines = raw.select("*", F.col("_metadata.file_path").alias("__file"),
+                       F.col("_metadata.file_block_start").alias("__start"),
+                       F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("__line"))
+    return (lines.join(F.broadcast(places), ["__file", "__start"])
+                 .select((F.shiftleft("__block", 33) + F.col("__line")).alias(ORDINAL), *raw.columns))

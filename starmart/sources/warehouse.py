@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.star import Star
 from starmart.sources.erp import read_table
+from starmart.sources.warehouse_io import current_files, read_published
 
 STAR_TABLES = ("dim_customer", "dim_product", "dim_vendor", "dim_plant", "fact_sales")
 
 
 def read_warehouse(spark: SparkSession, folder: str, prefix: str = "wh_") -> Star:
-    """The five star tables stored in ``folder`` as ``{prefix}{name}.parquet``."""
-    tables = {name: read_table(spark, folder, f"{prefix}{name}") for name in STAR_TABLES}
+    """The five star tables of ``folder``: those last published, else ``{prefix}{name}.parquet``."""
+    files = current_files(spark, folder)
+    tables = {name: spark.read.parquet(files[prefix + name]) if prefix + name in files
+              else read_table(spark, folder, prefix + name) for name in STAR_TABLES}
     return Star(**tables)
 
 
 def read_fact(spark: SparkSession, folder: str, prefix: str = "wh_") -> DataFrame:
-    return read_table(spark, folder, f"{prefix}fact_sales")
+    return read_published(spark, folder, f"{prefix}fact_sales")

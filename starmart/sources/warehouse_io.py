@@ -1,43 +1,79 @@
-"""Writing warehouse tables."""
+"""Writing and publishing warehouse tables.
+
+A published table is never overwritten.  Every load writes new files and then
+adds one small manifest that names the current files of each table; readers follow
+the newest manifest.  A load that stops early leaves the warehouse as it was,
+and a merge may read the very tables it replaces.
+"""
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+MANIFESTS = "_manifests"
 
-def table_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
 
+def _path(spark: SparkSession, path: str):
+    """A Hadoop path and its file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-def write_table(df: DataFrame, folder: str, name: str) -> str:
-    """Replace table ``name`` of the warehouse ``folder`` with ``df``.
 
-    Overwrite makes a rerun converge on the same table instead of adding
-    rows.  Spark refuses to overwrite a table the same plan reads, so a
-    merge writes to a different warehouse folder than it reads from.
-    """
-    path = table_path(folder, name)
-    df.write.mode("overwrite").parquet(path)
+def write_files(df: DataFrame, folder: str, name: str) -> str:
+    """Write ``df`` as new files of table ``name``; readers see them once published."""
+    path = f"{folder.rstrip('/')}/_tables/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
     return path
 
 
-def read_written(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+def _manifest_names(spark: SparkSession, folder: str) -> list[str]:
+    root, fs = _path(spark, f"{folder.rstrip('/')}/{MANIFESTS}")
+    if not fs.exists(root):
+        return []
+    return sorted(n for n in (s.getPath().getName() for s in fs.listStatus(root)) if n.endswith(".json") and n[0] != ".")
+
+
+def current_files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The files of each published table; empty for a folder without manifests."""
+    names = _manifest_names(spark, folder)
+    if not names:
+        return {}
+    text = spark.read.text(f"{folder.rstrip('/')}/{MANIFESTS}/{names[-1]}", wholetext=True).first()[0]
+    return json.loads(text)
+
+
+def publish(spark: SparkSession, folder: str, files: dict[str, str]) -> None:
+    """Make ``files`` the current ones of their tables, all at once; other tables stay.
+    Two loads that publish at the same moment can't both succeed."""
+    names = _manifest_names(spark, folder)
+    number = int(names[-1].split(".")[0]) + 1 if names else 1
+    root = f"{folder.rstrip('/')}/{MANIFESTS}"
+    draft, fs = _path(spark, f"{root}/.draft-{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write(bytearray(json.dumps(current_files(spark, folder) | files).encode()))
+    out.close()
+    final, _ = _path(spark, f"{root}/{number:09d}.json")
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise RuntimeError(f"another load has published to {folder}; run this one again")
+
+
+def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Table ``name``: its published files, or ``{folder}/{name}.parquet`` before the first load."""
+    return spark.read.parquet(current_files(spark, folder).get(name, f"{folder.rstrip('/')}/{name}.parquet"))
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
+    marker, fs = _path(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return bool(fs.exists(marker))
 
 
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    sc = spark.sparkContext
-    jvm = sc._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(sc._jsc.hadoopConfiguration())
+    root, fs = _path(spark, path)
     if not fs.exists(root):
         return []
     return [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]

@@ -64,6 +64,8 @@ def ingest_changes(spark: SparkSession, source_dir: str, table: str, file_patter
     stream = read_change_stream(spark, source_dir, file_pattern, max_files_per_trigger)
     updates = f"{table}/updates"
     run_to_end(stream, _update_sink(updates), f"{table}/_checkpoint")
+    if not list_folders(spark, updates):   # no file has landed yet
+        return typed_latest(spark.createDataFrame([], stream.schema))
     last = spark.read.parquet(updates).agg(F.max("batch")).first()[0]
     snapshot = f"{table}/latest/upto_batch={last}"
     if not is_complete(spark, snapshot):

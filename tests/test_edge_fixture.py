@@ -102,7 +102,7 @@ def test_gap_year_gives_no_growth(spark, scratch):
 
 def test_gate_aborts_before_writing(spark, scratch, edge):
     target = os.path.join(scratch, "wh")
-    with pytest.raises(QualityGateError, match="1 critical DQ checks failed"):
+    with pytest.raises(QualityGateError, match="1 critical rule"):
         run_daily_refresh(spark, edge, target, on_critical="abort", strict=False)
     assert not os.path.exists(target)
 

@@ -170,3 +170,10 @@ def test_first_members_take_the_whole_first_row(spark):
         "id string, name string, region string, line_no long")
     got = {r.id: (r.name, r.region, r.first_seen) for r in first_members(df, "id", ["name", "region"], "line_no").collect()}
     assert got == {"c1": (None, "EMEA", 3), None: ("y", None, 2)}
+
+
+def test_parsers_reject_a_trailing_line_break(spark):
+    from starmart.functions.parsing import parse_iso_timestamp, parse_plain_decimal
+    df = spark.createDataFrame([("12\n", "2021-05-01\n"), ("12", "2021-05-01")], "n string, d string")
+    got = df.select(parse_plain_decimal(F.col("n")).isNull(), parse_iso_timestamp(F.col("d")).isNull()).collect()
+    assert [tuple(r) for r in got] == [(True, True), (False, False)]

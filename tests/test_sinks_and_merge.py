@@ -1,6 +1,7 @@
 """Sinks keep values and never double rows; merges are idempotent."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,3 +84,52 @@ def test_refresh_twice_leaves_the_same_tables(spark, small_dir, scratch):
     metrics = {r.metric: r.value for r in second.metrics.collect()}
     assert metrics["fact_rows"] == len(snapshot["fact_sales"])
     assert metrics["raw_rows"] - metrics["duplicates_removed"] == metrics["fact_rows"]
+
+
+def _copy_tables(source, folder, names):
+    os.makedirs(folder, exist_ok=True)
+    for name in names:
+        shutil.copyfile(os.path.join(source, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+
+
+def test_jobs_see_files_replaced_in_the_same_session(spark, small_dir, odd_dir, scratch):
+    from starmart.plans import cleaning, profiling, star
+    _copy_tables(small_dir, scratch, ["erp_export"])
+    jobs = (cleaning.cleaned_orders, star.build_dim_customer, profiling.customer_attribute_conflicts,
+            profiling.ship_date_repairs_by_month)
+    for job in jobs:
+        job(spark, scratch).count()
+    _copy_tables(odd_dir, scratch, ["erp_export"])
+    for job in jobs:
+        assert sorted(map(str, job(spark, scratch).collect())) == sorted(map(str, job(spark, odd_dir).collect()))
+
+
+def test_merging_into_the_warehouse_it_reads(spark, small_dir, scratch):
+    names = ["wh_fact_sales", "wh_dim_customer", "wh_dim_product", "wh_dim_vendor", "wh_dim_plant"]
+    _copy_tables(small_dir, scratch, names)
+    delta = spark.read.parquet(os.path.join(small_dir, "erp_delta.parquet"))
+    elsewhere = apply_change_extract(read_warehouse(spark, small_dir), delta, os.path.join(scratch, "other"))
+    expected = sorted(map(str, elsewhere.fact_sales.collect()))
+    for _ in range(2):
+        merged = apply_change_extract(read_warehouse(spark, scratch), delta, scratch)
+        assert sorted(map(str, merged.fact_sales.collect())) == expected
+        assert merged.dim_customer.count() == elsewhere.dim_customer.count()
+
+
+def test_a_load_that_stops_early_leaves_the_old_tables(spark, small_dir, scratch):
+    from starmart.sources.warehouse_io import write_files
+    _copy_tables(small_dir, scratch, ["wh_fact_sales", "wh_dim_customer", "wh_dim_product", "wh_dim_vendor",
+                                      "wh_dim_plant"])
+    before = read_warehouse(spark, scratch).fact_sales.count()
+    write_files(spark.range(3).withColumnRenamed("id", "order_id"), scratch, "wh_fact_sales")
+    assert read_warehouse(spark, scratch).fact_sales.count() == before
+
+
+def test_lines_of_several_csv_files_keep_their_order(spark, scratch):
+    from starmart.sources.erp import read_export_csv
+    sizes = {"a.csv": 3, "b.csv": 20_000}   # the scan takes the larger file first
+    for name, n in sizes.items():
+        with open(os.path.join(scratch, name), "w") as out:
+            out.write("order_id,who\n" + "".join(f"{i},{name}\n" for i in range(n)))
+    rows = read_export_csv(spark, scratch).orderBy("line_no").collect()
+    assert [(r.who, int(r.order_id)) for r in rows] == [(name, i) for name, n in sizes.items() for i in range(n)]
