@@ -86,14 +86,14 @@ def _missing_sql(col: str) -> str:
 def _ts_sql(col: str) -> str:
     from starmart.functions.parsing import ISO_TIMESTAMP_PATTERN
     v = _missing_sql(col)
-    return (f"CASE WHEN regexp_full_match({v}, '{ISO_TIMESTAMP_PATTERN[1:-1]}') "
+    return (f"CASE WHEN regexp_full_match({v}, '{ISO_TIMESTAMP_PATTERN[1:-2]}') "
             f"THEN TRY_CAST({v} AS TIMESTAMP) END")
 
 
 def _num_sql(col: str) -> str:
     from starmart.functions.parsing import PLAIN_DECIMAL_PATTERN
     v = f"trim({_missing_sql(col)})"
-    return (f"CASE WHEN regexp_full_match({v}, '{PLAIN_DECIMAL_PATTERN[1:-1]}') "
+    return (f"CASE WHEN regexp_full_match({v}, '{PLAIN_DECIMAL_PATTERN[1:-2]}') "
             f"THEN TRY_CAST({v} AS DOUBLE) END")
 
 
