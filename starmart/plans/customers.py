@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import key_to_date
+from starmart.operators.joins import null_safe_join
 from starmart.plans.kpi_common import NET_SQL, QUARTER_SQL, YEAR_SQL, net, periods
 from starmart.sources.warehouse import read_warehouse
 
@@ -119,3 +120,56 @@ SELECT cohort_year, year, CAST(count(*) AS BIGINT) AS active_customers,
        CAST(sum(orders) AS BIGINT) AS orders, sum(net_revenue) AS net_revenue
 FROM c GROUP BY cohort_year, year
 """
+
+
+def repeat_purchase_interval_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median and 90th percentile of the days between a customer's consecutive
+    orders, per sales segment.
+
+    Orders are first counted per customer and day: n orders of one day are n - 1
+    intervals of 0 days.  Intervals are whole days, so a segment's histogram has at most
+    as many entries as the fact spans days, and both percentiles are read off it.
+    """
+    s = read_warehouse(spark, folder)
+    in_order = Window.partitionBy("customer_key").orderBy("day")
+    days = (s.fact_sales.groupBy("customer_key", key_to_date(F.col("order_date_key")).alias("day"))
+             .agg(F.count(F.lit(1)).alias("n"))
+             .withColumns({"gap": F.date_diff("day", F.lag("day").over(in_order)),
+                           "more": F.lead("day").over(in_order).isNotNull()}))
+    returning = F.col("gap").isNull() & ((F.col("n") > 1) | F.col("more"))      # once per customer with an interval
+    entries = F.array(F.struct(F.lit(0).alias("gap"), (F.col("n") - 1).alias("n"),
+                               returning.cast("long").alias("customers")),
+                      F.struct(F.col("gap"), F.lit(1).cast("long").alias("n"), F.lit(0).cast("long").alias("customers")))
+    histogram = (days.join(s.dim_customer.select("customer_key", "sales_segment"), "customer_key", "left")
+                     .select("sales_segment", F.explode(entries).alias("e")).where(F.col("e.gap").isNotNull())
+                     .groupBy("sales_segment", F.col("e.gap").alias("gap"))
+                     .agg(F.sum("e.n").alias("n"), F.sum("e.customers").alias("customers")))
+    totals = histogram.groupBy("sales_segment").agg(F.sum("customers").alias("customers"),
+                                                    F.sum("n").alias("intervals")).where("intervals > 0")
+    upto = F.sum("n").over(Window.partitionBy("sales_segment").orderBy("gap"))
+    ranked = null_safe_join(histogram.select("sales_segment", "gap", upto.alias("upto")), totals, ["sales_segment"])
+
+    def at(position):
+        """The interval at a position counted from 0."""
+        return F.min(F.when(F.col("upto") > position, F.col("gap")))
+
+    def percentile(tenths: int):
+        scaled = (F.col("intervals") - 1) * tenths          # position in tenths, free of rounding
+        low = F.floor(scaled / 10)
+        part = (scaled % 10) / 10
+        return at(low) + (at(F.ceil(scaled / 10)) - at(low)) * F.max(part)
+
+    return ranked.groupBy("sales_segment").agg(
+        F.max("customers").alias("customers"), F.max("intervals").alias("intervals"),
+        percentile(5).alias("median_days"), percentile(9).alias("p90_days"))
+
+
+REPEAT_PURCHASE_INTERVAL_BY_SEGMENT_SQL = """
+WITH o AS (SELECT customer_key, CAST(strptime(CAST(order_date_key AS VARCHAR), '%Y%m%d') AS DATE) AS day
+           FROM wh_fact_sales),
+g AS (SELECT customer_key, day - lag(day) OVER (PARTITION BY customer_key ORDER BY day) AS gap FROM o)
+SELECT d.sales_segment, count(DISTINCT g.customer_key) AS customers, count(*) AS intervals,
+       quantile_cont(CAST(gap AS DOUBLE), 0.5) AS median_days, quantile_cont(CAST(gap AS DOUBLE), 0.9) AS p90_days
+FROM g LEFT JOIN wh_dim_customer d ON g.customer_key = d.customer_key
+WHERE gap IS NOT NULL GROUP BY d.sales_segment
+"""

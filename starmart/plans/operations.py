@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.calendar import key_to_date
 from starmart.functions.status import status_is
 from starmart.plans.kpi_common import (NET_SQL, QUARTER_SQL, YEAR_SQL, delivered, net, periods,
                                        rollup_by_attribute)
@@ -227,3 +228,26 @@ WITH a AS (
   FROM wh_fact_sales GROUP BY bucket)
 SELECT bucket, orders, orders / sum(orders) OVER () AS share FROM a
 """
+
+
+def shipments_by_plant_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipped orders and their net revenue per plant and ISO week of the ship date.
+    The week of early January may belong to the year before."""
+    s = read_warehouse(spark, folder)
+    by_day = s.fact_sales.where(F.col("ship_date_key").isNotNull()).groupBy("plant_key", "ship_date_key").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(net()).alias("net_revenue"))
+    day = key_to_date(F.col("ship_date_key"))
+    return (by_day.join(s.dim_plant.select("plant_key", "plant_code"), "plant_key", "left")
+                  .groupBy("plant_code", F.extract(F.lit("YEAROFWEEK"), day).cast("int").alias("iso_year"),
+                           F.weekofyear(day).alias("iso_week"))
+                  .agg(F.sum("orders").alias("orders"), F.sum("net_revenue").alias("net_revenue")))
+
+
+SHIPMENTS_BY_PLANT_WEEK_SQL = f"""
+WITH f AS (SELECT *, CAST(try_strptime(CAST(ship_date_key AS VARCHAR), '%Y%m%d') AS DATE) AS day
+           FROM wh_fact_sales WHERE ship_date_key IS NOT NULL)
+SELECT d.plant_code, CAST(isoyear(f.day) AS INTEGER) AS iso_year, CAST(week(f.day) AS INTEGER) AS iso_week,
+       count(*) AS orders, sum({NET_SQL}) AS net_revenue
+FROM f LEFT JOIN wh_dim_plant d ON f.plant_key = d.plant_key
+GROUP BY ALL
+"""
