@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.star import Star
 from starmart.sources.erp import read_table
-from starmart.sources.warehouse_io import current_files, read_published
+from starmart.sources.warehouse_io import current_files, read_files, read_published
 
 STAR_TABLES = ("dim_customer", "dim_product", "dim_vendor", "dim_plant", "fact_sales")
 
@@ -18,7 +18,7 @@ STAR_TABLES = ("dim_customer", "dim_product", "dim_vendor", "dim_plant", "fact_s
 def read_warehouse(spark: SparkSession, folder: str, prefix: str = "wh_") -> Star:
     """The five star tables of ``folder``: those last published, else ``{prefix}{name}.parquet``."""
     files = current_files(spark, folder)
-    tables = {name: spark.read.parquet(files[prefix + name]) if prefix + name in files
+    tables = {name: read_files(spark, files[prefix + name]) if prefix + name in files
               else read_table(spark, folder, prefix + name) for name in STAR_TABLES}
     return Star(**tables)
 

@@ -29,6 +29,25 @@ def write_files(df: DataFrame, folder: str, name: str) -> str:
     return path
 
 
+def write_parts(df: DataFrame, folder: str, name: str, part: str) -> dict[str, str]:
+    """Write ``df`` as new files of table ``name`` with one folder for each value of the
+    column ``part``, which is left out of the files, and return value -> folder.  A load
+    can then keep the folders of the values it does not touch."""
+    path = f"{folder.rstrip('/')}/_tables/{name}-{uuid.uuid4().hex[:12]}"
+    df.hint("rebalance", part).write.partitionBy(part).parquet(path)
+    return {part_value(found): f"{path}/{found}" for found in list_folders(df.sparkSession, path)}
+
+
+def part_value(path: str) -> str:
+    """The value that a folder written by ``write_parts`` holds."""
+    return path.rsplit("=", 1)[1]
+
+
+def read_files(spark: SparkSession, files: str | list[str]) -> DataFrame:
+    """A table from its manifest entry: one folder, or the list of its parts."""
+    return spark.read.parquet(*([files] if isinstance(files, str) else files))
+
+
 def _manifest_names(spark: SparkSession, folder: str) -> list[str]:
     root, fs = _path(spark, f"{folder.rstrip('/')}/{MANIFESTS}")
     if not fs.exists(root):
@@ -36,7 +55,7 @@ def _manifest_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(n for n in (s.getPath().getName() for s in fs.listStatus(root)) if n.endswith(".json") and n[0] != ".")
 
 
-def current_files(spark: SparkSession, folder: str) -> dict[str, str]:
+def current_files(spark: SparkSession, folder: str) -> dict[str, str | list[str]]:
     """The files of each published table; empty for a folder without manifests."""
     names = _manifest_names(spark, folder)
     if not names:
@@ -45,7 +64,7 @@ def current_files(spark: SparkSession, folder: str) -> dict[str, str]:
     return json.loads(text)
 
 
-def publish(spark: SparkSession, folder: str, files: dict[str, str]) -> None:
+def publish(spark: SparkSession, folder: str, files: dict[str, str | list[str]]) -> None:
     """Make ``files`` the current ones of their tables, all at once; other tables stay.
     Two loads that publish at the same moment can't both succeed."""
     names = _manifest_names(spark, folder)
@@ -62,7 +81,7 @@ def publish(spark: SparkSession, folder: str, files: dict[str, str]) -> None:
 
 def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name``: its published files, or ``{folder}/{name}.parquet`` before the first load."""
-    return spark.read.parquet(current_files(spark, folder).get(name, f"{folder.rstrip('/')}/{name}.parquet"))
+    return read_files(spark, current_files(spark, folder).get(name, f"{folder.rstrip('/')}/{name}.parquet"))
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
