@@ -1,113 +1,191 @@
 """Repeated passages across documents, found by content-defined chunking.
 
-A gear hash rolls over the bytes of a text and ends a chunk wherever the hash falls
-under a threshold.  The hash depends on the last 32 bytes only, so a passage is cut
-alike wherever it stands and whatever was inserted before it.  Chunks are compared
-by digest over all documents.  Where a run of neighbouring chunks has been seen
-before, in an earlier document or earlier in the same one, the run is a repeat.
+A hash rolls over the bytes of a text and ends a chunk wherever it is the lowest within
+a window.  It depends on the last 32 bytes only, so a passage is cut alike wherever it
+stands and whatever was inserted before it, and every passage of the least length that
+counts has an end of a chunk, with those 32 bytes, inside.  The ends are compared over all
+documents.  One seen before, in an earlier document or earlier in the same one, is
+extended byte by byte against the place where it stands first: what both have in common
+is the repeat.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.words import slices, text_bytes
+from starmart.llm.words import mix, slices, text_bytes
+from starmart.operators.reuse import written
 from starmart.sources.erp import read_table
 
-CHUNK = 32           # mean chunk length in bytes
-LEAST_REPEAT = 96    # bytes of a run of chunks; shorter ones repeat by chance
+REACH = 32           # bytes that the rolling hash depends on
+LEAST_REPEAT = 96    # bytes of a passage; shorter ones repeat by chance
 
-_GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, dtype=np.uint32)
+_CODE = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64)
+_STEP = 0x9E3779B97F4A7C15
 
 
-def chunk_ends(raw: np.ndarray, mean: int = CHUNK) -> np.ndarray:
-    """Where the gear hash ends a chunk (exclusive).  The rolling hash
-    ``h = 2 * h + gear[byte]`` is built for all places at once by doubling its reach."""
-    h = _GEAR[raw]
-    for reach in (1, 2, 4, 8, 16):
-        h[reach:] += h[:-reach] << np.uint32(reach)
-    return np.flatnonzero(h < np.uint32((1 << 32) // mean)) + 1
+def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """``best`` (minimum or maximum) of every ``width`` neighbouring values."""
+    reach = 1
+    while 2 * reach <= width:
+        values = best(values[:-reach], values[reach:])
+        reach *= 2
+    return best(values[:len(values) - (width - reach)], values[width - reach:])
 
 
-def _chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int], list[bool]]:
-    """Text, start, end (bytes in the text) and digest of every chunk, and whether its text had it before.  Chunks end with their text."""
-    bounds, raw = text_bytes(texts)
-    rows, starts, ends, digests, again = [], [], [], [], []
-    view = raw.tobytes()
-    for row, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
-        if a == b:
-            continue
-        cuts = chunk_ends(raw[a:b])
-        cuts = np.r_[0, cuts, b - a] if not len(cuts) or cuts[-1] != b - a else np.r_[0, cuts]
-        rows.append(np.full(len(cuts) - 1, row))
-        starts.append(cuts[:-1])
-        ends.append(cuts[1:])
-        at = (cuts + a).tolist()
-        own = [xxhash.xxh3_64_intdigest(view[i:j]) - (1 << 63) for i, j in zip(at[:-1], at[1:], strict=True)]
-        digests += own
-        seen: set[int] = set()
-        again += [d in seen or bool(seen.add(d)) for d in own]
-    none = [np.zeros(0, dtype=np.int64)]
-    return np.concatenate(rows or none), np.concatenate(starts or none), np.concatenate(ends or none), digests, again
-
-
-def chunks(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """``doc_id``, ``first`` and ``past`` (bytes) and ``digest`` of every chunk, and ``again``, whether the
-    document has it before."""
+def chunk_ends(raw: np.ndarray, least: int = LEAST_REPEAT) -> tuple[np.ndarray, np.ndarray]:
+    """Where chunks end (exclusive), and the hash of the 32 bytes before each end.  Any ``least``
+    bytes have an end inside that depends on nothing else.  The rolling hash is built
+    for all places at once by doubling its reach."""
+    width = least - REACH + 1
+    if len(raw) < least:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
+    h = _CODE[raw]
+    for reach in (1, 2, 4, 8, 16):
+        h[reach:] += h[:-reach] * np.uint64(pow(_STEP, reach, 1 << 64))
+    h = mix(h[REACH - 1:])
+    lowest = np.pad(_sliding(np.minimum, h, width), width - 1)
+    at = np.flatnonzero(_sliding(np.maximum, lowest, width) == h)
+    # A stretch that repeats itself within the window has the same hash over and over: its first and last end will do.
+    same = h[at[1:]] == h[at[:-1]]
+    at = at[~(np.r_[False, same] & np.r_[same, False])]
+    return at + REACH, h[at]
+
+
+def chunks(docs: DataFrame, doc_id: str = "doc_id", least: int = LEAST_REPEAT) -> DataFrame:
+    """``doc_id``, ``past`` (bytes) and ``digest`` of the end of every chunk."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text", 1 << 20):
-            row, start, end, digests, again = _chunks(piece.column("text"))
+            bounds, raw = text_bytes(piece.column("text"))
+            found = [chunk_ends(raw[a:b], least) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            row = np.repeat(np.arange(len(found)), [len(past) for past, _ in found])
             yield pa.RecordBatch.from_arrays(
-                [piece.column(doc_id).take(pa.array(row)), pa.array(start, pa.int32()), pa.array(end, pa.int32()),
-                 pa.array(digests, pa.int64()), pa.array(again, pa.bool_())],
-                names=["doc_id", "first", "past", "digest", "again"])
+                [piece.column(doc_id).take(pa.array(row)), pa.array(np.concatenate([p for p, _ in found]), pa.int32()),
+                 pa.array(np.concatenate([d for _, d in found]).view(np.int64))], names=["doc_id", "past", "digest"])
 
     return docs.select(F.col(doc_id).cast("long").alias(doc_id), "text").mapInArrow(
-        cut, "doc_id long, first int, past int, digest long, again boolean")
+        cut, "doc_id long, past int, digest long")
 
 
-def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", least: int = LEAST_REPEAT) -> DataFrame:
-    """Runs of repeated chunks of ``least`` bytes or more: ``doc_id``, ``first``, ``past``, and ``original``,
-    whether the run is where the passage stands first (smallest id, then place).
+def _beside_texts(docs: DataFrame, doc_id: str, lists: DataFrame) -> DataFrame:
+    """Every row's id and text with the columns of ``lists`` for its id.  All uses join alike, so
+    that Spark deals out the texts once."""
+    return docs.select(doc_id, "text").join(lists, F.col(doc_id).cast("long") == F.col("__id"), "left")
 
-    Null and empty texts have no passages; neither do rows without an id, as their texts have no
-    order among the others.  Rows that share id and text count as one document."""
-    cut = chunks(docs.where(F.col(doc_id).isNotNull()), doc_id)
-    # The first document of each digest: merged before the shuffle, so a chunk that most
+
+def _first_places(docs: DataFrame, doc_id: str, repeated: DataFrame, least: int) -> DataFrame:
+    """For each repeated digest where it stands first (``origin``, ``first_past``) and the bytes around it there."""
+    beyond = least - REACH  # no passage goes on further from its first and last end
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text, origin, wanted in zip(*(batch.column(c) for c in ("text", "__id", "digests")), strict=True):
+                if not (wanted.is_valid and text.is_valid):
+                    continue
+                raw, left = text.as_py().encode(), set(wanted.as_py())
+                ends, digests = chunk_ends(np.frombuffer(raw, dtype=np.uint8), least)
+                ends = ends.tolist()
+                for past, following, digest in zip(ends, [*ends[1:], 0], digests.view(np.int64).tolist(), strict=True):
+                    if digest in left:
+                        left.remove(digest)
+                        start = past - REACH
+                        rows.append({"digest": digest, "origin": origin.as_py(), "first_past": past,
+                                     "before": raw[max(0, start - beyond):start],
+                                     "after": raw[past:max(past + beyond, following)]})
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([
+                ("digest", pa.int64()), ("origin", pa.int64()), ("first_past", pa.int32()), ("before", pa.binary()),
+                ("after", pa.binary())]))
+
+    wanted = repeated.groupBy(F.col("origin").alias("__id")).agg(F.collect_list("digest").alias("digests"))
+    return _beside_texts(docs, doc_id, wanted).select("text", "__id", "digests").mapInArrow(
+        look_up, "digest long, origin long, first_past int, before binary, after binary")
+
+
+def _in_common(a: bytes, b: bytes) -> int:
+    """Number of leading bytes that two texts share."""
+    n = min(len(a), len(b))
+    differing = int.from_bytes(a[:n], "big") ^ int.from_bytes(b[:n], "big")
+    return n - (differing.bit_length() + 7) // 8
+
+
+def repeats(text: bytes, matches: list[dict], least: int = LEAST_REPEAT) -> list[tuple[int, int, int]]:
+    """Passages of ``least`` bytes or more that stand elsewhere first: first, past and the document that has them first."""
+    found: list[tuple[int, int, int]] = []
+    line, first, past = None, 0, 0
+    for m in sorted(matches, key=lambda m: (m["origin"], m["past"] - m["first_past"], m["past"])):
+        end = m["past"]
+        start = end - REACH
+        before, after = m["before"], m["after"]
+        start -= _in_common(text[max(0, start - len(before)):start][::-1], before[::-1])
+        end += _in_common(text[end:end + len(after)], after)
+        here = (m["origin"], m["past"] - m["first_past"])
+        if here == line and start <= past:
+            first, past = min(first, start), max(past, end)
+            continue
+        if line and past - first >= least:
+            found.append((first, past, line[0]))
+        line, first, past = here, start, end
+    if line and past - first >= least:
+        found.append((first, past, line[0]))
+    return sorted(found)
+
+
+def _matches(docs: DataFrame, doc_id: str, least: int) -> DataFrame:
+    """Per document (``__id``) the ends of its chunks that stand elsewhere first, with the bytes around them there."""
+    cut = chunks(docs.where(F.col(doc_id).isNotNull()), doc_id, least)
+    # The first document of each digest: merged before the shuffle, so a passage that most
     # documents hold is no burden.
-    repeated = (cut.where("not again").groupBy("digest").agg(F.min("doc_id").alias("origin"), F.count(F.lit(1)).alias("n"))
+    repeated = (cut.groupBy("digest").agg(F.min("doc_id").alias("origin"), F.count(F.lit(1)).alias("n"))
                 .where("n > 1").select("digest", "origin"))
-    marked = cut.join(repeated, "digest", "left").where("again or origin is not null").select(
-        "doc_id", "first", "past", (~F.col("again") & (F.col("origin") == F.col("doc_id"))).alias("original")).distinct()
-    along = Window.partitionBy("doc_id", "original").orderBy("first")
-    runs = marked.withColumn("breaks", F.coalesce(F.lag("past").over(along) != F.col("first"), F.lit(True)).cast("int")) \
-        .withColumn("run", F.sum("breaks").over(along))
-    return (runs.groupBy("doc_id", "original", "run").agg(F.min("first").alias("first"), F.max("past").alias("past"))
-            .where(F.col("past") - F.col("first") >= least).drop("run"))
+    return (cut.join(_first_places(docs, doc_id, repeated, least), "digest")
+            .where("doc_id != origin or past != first_past").groupBy(F.col("doc_id").alias("__id"))
+            .agg(F.collect_list(F.struct("past", "origin", "first_past", "before", "after")).alias("matches")))
+
+
+def _found(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns texts and their matches into what to cut out of each, and the documents that have it first."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for key, text, matches in zip(*(batch.column(c) for c in ("__id", "text", "matches")), strict=True):
+                spans = repeats(text.as_py().encode(), matches.as_py(), least) if matches.is_valid and text.is_valid else []
+                if spans:
+                    rows.append({"__id": key.as_py(), "cuts": [{"first": a, "past": b} for a, b, _ in spans],
+                                 "origins": sorted({origin for _, _, origin in spans})})
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([
+                ("__id", pa.int64()), ("cuts", pa.list_(pa.struct([("first", pa.int32()), ("past", pa.int32())]))),
+                ("origins", pa.list_(pa.int64()))]))
+
+    return run
 
 
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", least: int = LEAST_REPEAT) -> DataFrame:
     """Every row's id and ``text`` without passages that stand elsewhere first, with
     ``repeated_bytes`` cut out of it and ``shared``, whether any of its passages occurs more than once.
-    Cuts never split a character.  A null text stays null."""
-    cuts = (repeated_passages(docs, doc_id, least).groupBy("doc_id")
-            .agg(F.array_sort(F.collect_list(F.when(~F.col("original"), F.struct("first", "past")))).alias("cuts"))
-            .withColumnRenamed("doc_id", "__id"))
+    Cuts never split a character.  A null text stays null.
+
+    Null and empty texts have no passages; neither do rows without an id, as their texts have no
+    order among the others.  Rows that share id and text count as one document."""
+    found = written(_beside_texts(docs, doc_id, _matches(docs, doc_id, least)).select("__id", "text", "matches").mapInArrow(
+        _found(least), "__id long, cuts array<struct<first:int,past:int>>, origins array<long>"), "repeats")
+    # Documents that have a passage first learn from the later ones that it occurs again.
+    shared = found.select(F.explode("origins").alias("__id"), F.lit(None).cast("array<struct<first:int,past:int>>").alias("cuts"))
+    cuts = found.select("__id", "cuts").union(shared.distinct()).groupBy("__id").agg(
+        F.array_sort(F.flatten(F.collect_list("cuts"))).alias("cuts"))
 
     def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, gone = [], []
             for text, spans in zip(batch.column("text").to_pylist(), batch.column("cuts").to_pylist(), strict=True):
+                removed = 0
                 if spans:
                     text, removed = _without(text.encode(), [(s["first"], s["past"]) for s in spans])
-                else:
-                    removed = 0
                 texts.append(text)
                 gone.append(removed)
             yield pa.RecordBatch.from_arrays(
@@ -115,9 +193,8 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", least: int = LEAST_
                  pa.array(batch.column("cuts").is_valid())], names=[doc_id, "text", "repeated_bytes", "shared"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    return (docs.select(doc_id, "text").join(cuts, F.col(doc_id).cast("long") == F.col("__id"), "left")
-            .select(doc_id, "text", "cuts")
-            .mapInArrow(shortened, f"{doc_id} {kind}, text string, repeated_bytes long, shared boolean"))
+    return _beside_texts(docs, doc_id, cuts).select(doc_id, "text", "cuts").mapInArrow(
+        shortened, f"{doc_id} {kind}, text string, repeated_bytes long, shared boolean")
 
 
 def _without(text: bytes, spans: list[tuple[int, int]]) -> tuple[str, int]:

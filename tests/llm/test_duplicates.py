@@ -72,3 +72,24 @@ def test_repeated_passage_is_cut_where_it_stands_later(spark, odd_docs, no_docs)
     assert got[2].repeated_bytes > 150 and passage not in got[2].text and got[2].text.startswith("é")
     assert passages.without_repeats(odd_docs).count() == odd_docs.count()
     assert passages.without_repeats(no_docs).count() == 0
+
+
+def test_every_repeated_passage_is_found_whole(spark):
+    rows, passage = [], {}
+    for i in range(300):
+        passage[i] = prose(1000 + i, 51)
+        rows += [(i, f"{prose(2000 + i, 40)} <{passage[i]}> {prose(3000 + i, 40)}"),
+                 (i + 1000, f"{prose(4000 + i, 40)} [{passage[i]}] {prose(5000 + i, 40)}")]
+    # Single words and short phrases of the passages also stand in earlier documents.
+    rows += [(-1 - i, prose(6000 + i, 300)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    got, texts = {r.doc_id: r for r in passages.without_repeats(docs).collect()}, dict(rows)
+    for i in range(300):
+        assert (got[i].text, got[i].repeated_bytes) == (texts[i], 0)
+        assert (got[i + 1000].text, got[i + 1000].shared) == (texts[i + 1000].replace(passage[i], ""), True)
+
+
+def test_text_that_repeats_itself_closely_is_one_passage(spark):
+    docs = spark.createDataFrame([(1, "a" + "-" * 5000 + "b"), (2, "c" + "-" * 3000 + "d"), (3, "short")], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.shared) for r in passages.without_repeats(docs).collect()}
+    assert got == {1: ("a" + "-" * 5000 + "b", True), 2: ("cd", True), 3: ("short", False)}
