@@ -93,3 +93,13 @@ def test_text_that_repeats_itself_closely_is_one_passage(spark):
     docs = spark.createDataFrame([(1, "a" + "-" * 5000 + "b"), (2, "c" + "-" * 3000 + "d"), (3, "short")], "doc_id long, text string")
     got = {r.doc_id: (r.text, r.shared) for r in passages.without_repeats(docs).collect()}
     assert got == {1: ("a" + "-" * 5000 + "b", True), 2: ("cd", True), 3: ("short", False)}
+
+
+def test_first_holder_is_flagged_among_many_earlier_documents(spark):
+    rows = [(-1 - i, prose(6000 + i, 300)) for i in range(200)]  # hold the same words and short phrases
+    for i in range(300):
+        passage = prose(1000 + i, 51)
+        rows += [(i, f"{prose(2000 + i, 40)} <{passage}> {prose(3000 + i, 40)}"), (i + 1000, f"[{passage}]")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    got = {r.doc_id: r.shared for r in passages.without_repeats(docs).collect()}
+    assert got == {i: i >= 0 for i, _ in rows}
