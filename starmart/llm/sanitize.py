@@ -12,8 +12,8 @@ higher one removed.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,7 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
 NEAR = 5              # words on each side of an entity
@@ -51,9 +51,9 @@ _HELD_COUNTS = 1_000_000
 _FOUND = ("array<struct<kind:string,start:int,end:int,entity:long>>",
           pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
                               ("entity", pa.int64())])))
-_NEARBY = ("array<struct<entity:long,term:long,start:int,end:int>>",
-           pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("start", pa.int32()),
-                               ("end", pa.int32())])))
+_NEARBY = ("array<struct<entity:long,term:long>>", pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.int64())])))
+_PLACES = ("array<struct<term:long,start:int,end:int>>",
+           pa.list_(pa.struct([("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])))
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -93,48 +93,56 @@ def _at_most_255(part: str) -> bool:
     return len(digits) <= 3 and int(digits or 0) <= 255
 
 
-def _words_before(text: str, end: int) -> list[tuple[int, int]]:
-    """The last five words that end before ``end``, looking back as far as that takes."""
-    reach = 16 * NEAR
-    while True:
-        start = max(0, end - reach)
-        words = [m.span() for m in _WORD.finditer(text, start, end)]
-        if start == 0 or len(words) > NEAR:
-            return words[-NEAR:]
-        reach *= 4
-
-
-def _nearby(text: str, found: list[tuple[str, int, int]], entities: list[int]) -> list[tuple[int, int, int, int]]:
-    """Words within five words of each entity: entity, word hash, start, end."""
-    out, spans = [], [(a, b) for _, a, b in found]
+def _words_outside(text: str, found: list[tuple[str, int, int]]) -> list[tuple[int, int, int]]:
+    """Every word that is no part of personal data: word hash, start, end."""
+    hashes = phrase_hashes(text, ALPHANUMERIC).view(np.int64)
+    spans = np.array([m.span() for m in _WORD.finditer(text)], dtype=np.int64).reshape(-1, 2)
+    covered = np.zeros(len(text) + 1, dtype=np.int64)
+    for _, start, end in found:
+        covered[start:end] = 1
+    before = np.r_[0, np.cumsum(covered)]
+    free = before[spans[:, 0]] == before[spans[:, 1]]
+    return list(zip(hashes[free].tolist(), *spans[free].T.tolist(), strict=True))
+
+
+def _nearby(text: str, found: list[tuple[str, int, int]], entities: list[int],
+            words: list[tuple[int, int, int]]) -> set[tuple[int, int]]:
+    """Words within five words of each entity: entity, word hash."""
+    all_words = [m.span() for m in _WORD.finditer(text)]
+    starts, ends = [a for a, _ in all_words], [b for _, b in all_words]
+    terms = {start: term for term, start, _ in words}
+    out = set()
     for (_, start, end), entity in zip(found, entities, strict=True):
-        before = _words_before(text, start)
-        after = [m.span() for m in islice(_WORD.finditer(text, end), NEAR)]
-        near = [(a, b) for a, b in before + after if not any(a < y and x < b for x, y in spans)]
-        if near:
-            terms = phrase_hashes(" ".join(text[a:b] for a, b in near), ALPHANUMERIC).view(np.int64).tolist()
-            out += [(entity, term, a, b) for term, (a, b) in zip(terms, near, strict=True)]
+        before, after = bisect_right(ends, start), bisect_left(starts, end)
+        near = starts[max(0, before - NEAR):before] + starts[after:after + NEAR]
+        out |= {(entity, terms[a]) for a in near if a in terms}
     return out
 
 
 def with_personal_data(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with ``found`` (kind, start, end, entity) and the words ``nearby``.  Null and
-    empty texts have neither."""
+    """``docs`` with ``found`` (kind, start, end, entity), the words ``nearby`` (entity, term) and,
+    where anything is found, the ``places`` of all other words (term, start, end).  Null and
+    empty texts have none of them."""
     def compute(texts: pa.Array) -> list[pa.Array]:
         found: list[list[dict]] = [[] for _ in range(len(texts))]
         nearby: list[list[dict]] = [[] for _ in range(len(texts))]
+        places: list[list[dict]] = [[] for _ in range(len(texts))]
         for row in np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, _CANDIDATE), False)):
             text = texts[int(row)].as_py()
             spans = personal_data(text)
+            if not spans:
+                continue
             entities = [xxhash.xxh3_64_intdigest(f"{kind}:{text[a:b].translate(_LOWER)}") - (1 << 63)
                         for kind, a, b in spans]
             found[row] = [{"kind": k, "start": a, "end": b, "entity": e}
                           for (k, a, b), e in zip(spans, entities, strict=True)]
-            nearby[row] = [{"entity": e, "term": t, "start": a, "end": b}
-                           for e, t, a, b in _nearby(text, spans, entities)]
-        return [pa.array(found, _FOUND[1]), pa.array(nearby, _NEARBY[1])]
+            words = _words_outside(text, spans)
+            nearby[row] = [{"entity": e, "term": t} for e, t in _nearby(text, spans, entities, words)]
+            places[row] = [{"term": t, "start": a, "end": b} for t, a, b in words]
+        return [pa.array(found, _FOUND[1]), pa.array(nearby, _NEARBY[1]), pa.array(places, _PLACES[1])]
 
-    return with_text_columns(docs, "text", f"found {_FOUND[0]}, nearby {_NEARBY[0]}", lambda: compute, keep, 1 << 20)
+    added = f"found {_FOUND[0]}, nearby {_NEARBY[0]}, places {_PLACES[0]}"
+    return with_text_columns(docs, "text", added, lambda: compute, keep, 1 << 20)
 
 
 def term_frequencies(docs: DataFrame) -> DataFrame:
@@ -192,13 +200,16 @@ def revealing_terms(found: DataFrame, frequencies: DataFrame, documents: int) ->
 
 
 def disclosures(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """Per row of ``docs``: the id, ``found`` as in ``with_personal_data``, and ``words``, the nearby
-    words that reveal an entity (start, end, action ``generalise`` or ``remove``)."""
+    """Per row of ``docs``: the id, ``found`` as in ``with_personal_data``, and ``words``, all
+    words that reveal an entity of the same text, wherever they stand in it (start, end, action
+    ``generalise`` or ``remove``)."""
     found = written(with_personal_data(docs, [doc_id]).withColumn("row", F.monotonically_increasing_id()),
                     "personal-data")
     terms = revealing_terms(found, term_frequencies(docs), found.count()).where(F.col("revealed") >= GENERALISE)
-    near = found.select("row", F.explode("nearby").alias("near")).select("row", "near.*")
-    words = (near.join(terms, ["entity", "term"]).groupBy("row", "start", "end").agg(F.max("revealed").alias("revealed"))
+    places = found.select("row", F.explode("places").alias("place")).select("row", "place.*")
+    entities = found.select("row", F.explode(F.array_distinct("found.entity")).alias("entity"))
+    # A word reveals few entities, as it must be rare elsewhere: joining by word first stays small.
+    words = (places.join(terms, "term").join(entities, ["row", "entity"]).groupBy("row", "start", "end").agg(F.max("revealed").alias("revealed"))
              .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
                  "start", "end", F.when(F.col("revealed") >= REMOVE, "remove").otherwise("generalise").alias("action"))))
                  .alias("words")))

@@ -89,6 +89,16 @@ def test_personal_data_and_revealing_words(spark, odd_docs):
     assert sanitize.disclosures(odd_docs).count() == odd_docs.count()
 
 
+def test_revealing_word_is_marked_wherever_it_stands(spark):
+    # Made-up name and address.
+    rows = [(i, f"Zyxwv {prose(i, 30)} Zyxwv joe@example.com {prose(i + 50, 30)} zyxwv") for i in range(3)]
+    rows += [(i, prose(i, 60)) for i in range(10, 60)] + [(70, "Zyxwv alone")]
+    got = {r.doc_id: r for r in sanitize.disclosures(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i in range(3):
+        assert "zyxwv" not in sanitize.sanitized(rows[i][1], got[i].found, got[i].words).lower()
+    assert got[70].words == []
+
+
 def test_licence_notices(spark, odd_docs):
     mit = licenses.NOTICES[1][1]
     rows = [(1, f"{prose(1, 30)} {mit} {prose(2, 30)}"), (2, mit.replace("free of charge", "free of any charge")),
