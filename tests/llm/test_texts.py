@@ -110,6 +110,15 @@ def test_licence_notices(spark, odd_docs):
     assert licenses.notice_spans(odd_docs).count() == 0
 
 
+def test_licences_are_known_by_name_and_version(spark):
+    named = [("Licensed under the GNU General Public License, version 3", "gpl-3"), ("Licensed under the Apache License 2.0", "apache-2"),
+             ("Licensed under CC BY 4.0", "cc-by"), ("CC BY-NC 4.0", "cc-by-nc"), ("under GPLv2 or so", "gpl-2"),
+             ("GNU General Public License", "gpl"), ("the public license, version 3", None)]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(named)], "doc_id long, text string")
+    got = {(r.doc_id, r.label) for r in licenses.notice_spans(docs).collect()}
+    assert got == {(i, label) for i, (_, label) in enumerate(named) if label}
+
+
 def test_page_language_fuses_text_markup_and_host(spark):
     model = language.fit_letters({"aa": ["abab baba aabb " * 50], "bb": ["cdcd dcdc ccdd " * 50]})
     rows = [(i, "http://one.example.org/x", f"<html lang='aa'><p>{'abab baba ' * 20}</p>") for i in range(12)]
