@@ -92,11 +92,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bounds - bounds[0], raw[bounds[0]:bounds[-1]]
 
 
-def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
-    """The words of each text: maximal runs of ``word_bytes``.  A-Z hash like
-    a-z; null and empty texts have no words."""
+def word_spans(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, where each word starts and ends in them, and the number of
+    words before each text and in all.  Words are maximal runs of ``word_bytes``."""
     bounds, raw = text_bytes(texts)
-    n = len(texts)
     inside = word_bytes[raw]
     edge = np.empty(len(raw) + 1, dtype=bool)
     edge[0] = True
@@ -107,14 +106,20 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     is_word = inside[starts]
     ends = cuts[1:][is_word]
     starts = starts[is_word]
+    return raw, starts, ends, np.searchsorted(starts, bounds)
+
+
+def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
+    """The words of each text: maximal runs of ``word_bytes``.  A-Z hash like
+    a-z; null and empty texts have no words."""
+    raw, starts, ends, first = word_spans(texts, word_bytes)
     up, down = _POWERS.upto(len(raw) + 1)
     with np.errstate(over="ignore"):
         total = np.zeros(len(raw) + 1, dtype=np.uint64)
         np.cumsum(_BYTE_CODE[raw] * up[:len(raw)], out=total[1:])
         hashes = mix((total[ends] - total[starts]) * down[starts])
-    first = np.searchsorted(starts, bounds)
-    row = np.repeat(np.arange(n), np.diff(first))
-    return Words(n, row, hashes, first)
+    row = np.repeat(np.arange(len(texts)), np.diff(first))
+    return Words(len(texts), row, hashes, first)
 
 
 def phrase_hashes(phrase: str, word_bytes: np.ndarray) -> np.ndarray:
