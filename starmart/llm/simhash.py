@@ -2,10 +2,11 @@
 
 A bit of the fingerprint is the majority vote of the hashes of all word n-grams, so texts
 that share most of them get fingerprints that differ little.  Distinct fingerprints are
-laid out in tiles, one for each combination of the numbers of set bits in their eight bytes.
+laid out in tiles, one for each combination of the numbers of set bits in their four quarters.
 Fingerprints within the radius have counts that differ by no more than it in total, so
 all other pairs of tiles are skipped; the rest are compared with an exclusive or and a
-count of bits.  The comparison is exact: no pair within the radius is missed.
+count of bits.  The comparison is exact: no pair within the radius is missed.  Its work grows
+with the square of the distinct fingerprints, of which about one pair in a hundred is compared.
 """
 
 from __future__ import annotations
@@ -69,22 +70,22 @@ def fingerprints(texts: pa.Array, width: int = WIDTH) -> np.ndarray:
 
 
 def _tile(fingerprint: str) -> str:
-    """SQL for the numbers of set bits of the eight bytes, four bits each."""
-    return " + ".join(f"shiftleft(cast(bit_count(shiftrightunsigned({fingerprint}, {8 * i}) & 255) as bigint), {4 * i})"
-                      for i in range(8))
+    """SQL for the numbers of set bits of the four quarters, eight bits each."""
+    return " + ".join(f"shiftleft(cast(bit_count(shiftrightunsigned({fingerprint}, {16 * i}) & 65535) as bigint), {8 * i})"
+                      for i in range(4))
 
 
 def _nearby(radius: int) -> list[int]:
     """What to add to a tile's number to get every tile within the radius, of two opposite ones the
-    positive.  A count that would fall below 0 or rise above 8 gives a number that no tile has."""
+    positive.  A count that would fall below 0 or rise above 16 gives a number that no tile has."""
     def steps(left: int, places: int) -> Iterator[int]:
         if not places:
             yield 0
             return
         for step in range(-left, left + 1):
-            yield from (step + 16 * rest for rest in steps(left - abs(step), places - 1))
+            yield from (step + 256 * rest for rest in steps(left - abs(step), places - 1))
 
-    return sorted(d for d in steps(radius, 8) if d >= 0)
+    return sorted(d for d in steps(radius, 4) if d >= 0)
 
 
 def _joined_up(guest: np.ndarray, home: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,38 +107,29 @@ def _joined_up(guest: np.ndarray, home: np.ndarray, label: np.ndarray) -> tuple[
 def _links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     """Links that join up all fingerprints within ``radius``, from rows ordered by tile and part,
     those at home first.  At most one link per row and home, however many pairs are close."""
-    group = np.zeros((0, 2), dtype=np.int64)
-    home, label = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    key, home, label = None, np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        guest = np.r_[np.zeros(len(home), dtype=bool), batch.column("guest").to_numpy(zero_copy_only=False)]
-        value = np.r_[home, batch.column("fingerprint").to_numpy()]
-        group = np.r_[group, np.stack([batch.column("tile").to_numpy(), batch.column("part").to_numpy()], axis=1)]
-        number = np.cumsum(np.r_[False, (group[1:] != group[:-1]).any(axis=1)])
-        at_home, known = np.flatnonzero(~guest), len(home)
-        home, label = value[at_home], np.r_[label, np.arange(known, len(at_home))]
-        start = np.searchsorted(number[at_home], number[known:])
-        many = np.searchsorted(number[at_home], number[known:], side="right") - start
-        a, b = [], []
-        for rows in np.split(np.arange(len(many)), np.flatnonzero(np.diff(np.cumsum(many) // _PAIRS)) + 1):
-            times = many[rows]
-            other = np.repeat(start[rows] - (np.cumsum(times) - times), times) + np.arange(times.sum())
-            row = np.repeat(rows + known, times)
-            close = np.bitwise_count((value[row] ^ home[other]).view(np.uint64)) <= radius
-            row, other = row[close], other[close]
-            if not len(row):
-                continue
-            first, moved = _joined_up(row, other, label)
-            one = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
-            a += [value[row[one]], home[moved]]
-            b += [home[first[one]], home[label[moved]]]
-        a, b = np.concatenate(a or [home[:0]]), np.concatenate(b or [home[:0]])
+        tile, part, value = (batch.column(c).to_numpy() for c in ("tile", "part", "fingerprint"))
+        at_home = ~batch.column("guest").to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.r_[True, (tile[1:] != tile[:-1]) | (part[1:] != part[:-1]), True]) if len(tile) else []
+        a, b = [home[:0]], [home[:0]]
+        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+            if key != (tile[start], part[start]):
+                key, home, label = (tile[start], part[start]), home[:0], label[:0]
+            home = np.r_[home, value[start:end][at_home[start:end]]]
+            label = np.r_[label, np.arange(len(label), len(home))]
+            step = max(1, _PAIRS // max(1, len(home)))
+            for k in range(start, end, step):
+                rows = value[k:min(k + step, end)]
+                row, other = (np.bitwise_count((rows[:, None] ^ home).view(np.uint64)) <= radius).nonzero()
+                if len(row) == np.count_nonzero(at_home[k:k + len(rows)]):
+                    continue  # each home is near to itself alone
+                first, moved = _joined_up(row, other, label)
+                one = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
+                a += [rows[row[one]], home[moved]]
+                b += [home[first[one]], home[label[moved]]]
+        a, b = np.concatenate(a), np.concatenate(b)
         yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], names=["a", "b"])
-        last = number[at_home] == number[-1]
-        kept = np.flatnonzero(last)
-        home, group = home[kept], group[at_home[kept]]
-        label = label[kept] - (kept[0] if len(kept) else 0)
 
 
 def close_fingerprints(values: DataFrame, radius: int = RADIUS, tile_part: int = TILE_PART) -> DataFrame:
