@@ -7,6 +7,8 @@ with the text to find violations instead (see ``plans.profiling``).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,3 +47,20 @@ def iso_timestamp_sql(text_sql: str) -> str:
 def plain_decimal_sql(text_sql: str) -> str:
     t = f"trim({text_sql})"
     return f"CASE WHEN {t} RLIKE r'{PLAIN_DECIMAL_PATTERN}' THEN try_cast({t} AS DOUBLE) END"
+
+
+# Date formats an export may declare, the likeliest first.
+DATE_FORMATS = ("yyyy-MM-dd", "MM/dd/yyyy", "dd/MM/yyyy", "dd.MM.yyyy", "yyyyMMdd")
+
+
+def day_sql(text_sql: str, date_format: str) -> str:
+    """Spark SQL for the date of a text that has exactly the digits and separators of
+    ``date_format`` (``yyyy``, ``MM`` and ``dd`` in any order) and names a real day, else null."""
+    parts = re.findall("yyyy|MM|dd|.", date_format)
+    pattern = "^" + "".join(f"([0-9]{{{len(p)}}})" if p in ("yyyy", "MM", "dd") else f"[{p}]" for p in parts) + r"\z"
+    digits = [p for p in parts if p in ("yyyy", "MM", "dd")]
+    if sorted(digits) != ["MM", "dd", "yyyy"]:
+        raise ValueError(f"a date format needs yyyy, MM and dd once each: {date_format!r}")
+    iso = "-".join(f"${digits.index(p) + 1}" for p in ("yyyy", "MM", "dd"))
+    return (f"CASE WHEN ({text_sql}) RLIKE r'{pattern}' "
+            f"THEN try_cast(regexp_replace({text_sql}, r'{pattern}', '{iso}') AS DATE) END")

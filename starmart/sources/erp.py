@@ -7,7 +7,7 @@ has the same twenty text columns behind an ``extracted_at`` timestamp.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 # The twenty business columns of an export line, in file order.
@@ -58,28 +58,64 @@ def read_change_extract(spark: SparkSession, folder: str, name: str = "erp_delta
 def read_export_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read an export of one or more headed CSV files as text, keeping every field as stored.
 
-    Nothing is converted at read time (missing tokens are handled by
-    staging, not by the reader) and quotes are doubled RFC-4180 style.
-    ``line_no`` increases in file order (with gaps), files by path.  ``multi_line`` allows
-    line breaks inside quoted fields, at the price of reading each file in
-    one task.
+    ``line_no`` counts the lines 1, 2, 3 ... over all files: files in the order of their paths,
+    lines as they stand in each.  So where an export is cut into files changes nothing.
+    Fields are taken by the header of their own file, whose columns may be in any order;
+    files that don't have the same columns stop the read.  Nothing is converted (missing
+    tokens are handled by staging) and quotes are doubled RFC-4180 style.  ``multi_line``
+    allows line breaks inside quoted fields, at the price of reading each file in one task.
+
+    A first pass counts the lines of each block of a file.  Its result, one row per block, is what
+    the second pass needs to number the lines without sorting or moving them.
     """
-    raw = (spark.read
-           .option("header", True)
-           .option("escape", '"')
-           .option("multiLine", multi_line)
-           .option("nullValue", None)
-           .option("emptyValue", "")
-           .csv(path))
-    # A scan may take large files first, so lines are numbered by the place of their block
-    # of a file (one row per block) and their position in the scan task, the low 33 bits
-    # of the increasing id.
-    blocks = raw.select(F.col("_metadata.file_path").alias("__file"),
-                        F.col("_metadata.file_block_start").alias("__start")).distinct().collect()
-    places = spark.createDataFrame([(*b, i) for i, b in enumerate(sorted(blocks))],
-                                   "__file string, __start long, __block long")
+    reader = (spark.read.option("header", False).option("escape", '"').option("multiLine", multi_line)
+              .option("emptyValue", "").option("columnNameOfCorruptRecord", "__ragged"))
+    fields = reader.csv(path).columns
+    raw = reader.schema(", ".join(f"{f} string" for f in [*fields, "__ragged"])).csv(path)
+    # The low 33 bits of the increasing id are a line's position in its task, which reads whole blocks.
     lines = raw.select("*", F.col("_metadata.file_path").alias("__file"),
                        F.col("_metadata.file_block_start").alias("__start"),
                        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("__line"))
-    return (lines.join(F.broadcast(places), ["__file", "__start"])
-                 .select((F.shiftleft("__block", 33) + F.col("__line")).alias(ORDINAL), *raw.columns))
+    head = F.when(F.col("__start") == 0, F.struct(F.array(*fields).alias("names"), "__ragged"))
+    blocks = sorted(lines.groupBy("__file", "__start").agg(
+        F.count(F.lit(1)), F.min("__line"), F.min_by(head, "__line")).collect(), key=lambda b: (b[0], b[1]))
+
+    headers = _headers({file: found for file, start, _, _, found in blocks if start == 0})
+    orders, places, before = list(dict.fromkeys(headers.values())), [], 0
+    for file, start, count, first, _ in blocks:
+        if start == 0:
+            count, first = count - 1, first + 1
+        places.append((file, start, first, before, orders.index(headers[file])))
+        before += count
+    if not orders:
+        raise ValueError(f"{path} holds no header")
+    numbers = spark.createDataFrame(places, "__file string, __start long, __first long, __before long, __order int")
+    numbered = lines.join(F.broadcast(numbers), ["__file", "__start"]).where("__line >= __first")
+    return numbered.select((F.col("__before") + F.col("__line") - F.col("__first") + 1).alias(ORDINAL),
+                           *[_field(name, fields, orders).alias(name) for name in orders[0]])
+
+
+def _headers(first_lines: dict[str, Row]) -> dict[str, tuple[str, ...]]:
+    """The column names of each file, all of which must have the same ones."""
+    headers = {file: tuple((n or "").removeprefix("\ufeff") for n in found["names"]) for file, found in first_lines.items()}
+    every = {n for names in headers.values() for n in names if n}
+    # A line of more fields than were expected is cut short, one of fewer is filled up with nulls.
+    cut = [file for file, found in first_lines.items() if found["__ragged"] is not None and None not in found["names"]]
+    for file, names in headers.items():
+        if file not in cut and not every <= set(names):
+            raise ValueError(f"{file} lacks columns: {', '.join(sorted(every.difference(names)))}")
+        if len(set(names)) < len(names):
+            raise ValueError(f"{file} names a column twice: {', '.join(names)}")
+    if cut:
+        raise ValueError(f"{cut[0]} has more columns than the other files")
+    return headers
+
+
+def _field(name: str, fields: list[str], orders: list[tuple[str, ...]]) -> Column:
+    """The field ``name`` of a line, wherever the line's file has it."""
+    at = [fields[order.index(name)] for order in orders]
+    value = F.col(at[0])
+    for number, field in enumerate(at):
+        if field != at[0]:
+            value = F.when(F.col("__order") == number, F.col(field)).otherwise(value)
+    return value
