@@ -238,11 +238,15 @@ FROM c LEFT JOIN c p ON p.quarter = c.quarter AND p.year = c.year - 1
 
 
 def yoy_revenue_analysis(fact: DataFrame) -> DataFrame:
+    """``quarterly_growth`` of the fact's net revenue."""
+    return quarterly_growth(net_revenue_by(fact, ["year", "quarter"]).drop("orders"))
+
+
+def quarterly_growth(quarters: DataFrame) -> DataFrame:
     """year, quarter_name, net_revenue and yoy_growth_pct: growth in percent
     against the same quarter a year earlier, rounded half away from zero to
     one decimal; null without that quarter or when it was 0."""
-    agg = net_revenue_by(fact, ["year", "quarter"]).drop("orders")
-    out = with_previous_period(agg, ["quarter"], "year", "net_revenue", "previous")
+    out = with_previous_period(quarters, ["quarter"], "year", "net_revenue", "previous")
     pct = F.round(F.lit(100.0) * growth("net_revenue", "previous"), 1)
     return out.select("year", F.concat(F.lit("Q"), F.col("quarter").cast("string")).alias("quarter_name"),
                       "net_revenue", pct.alias("yoy_growth_pct"))

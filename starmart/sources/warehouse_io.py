@@ -64,15 +64,17 @@ def current_files(spark: SparkSession, folder: str) -> dict[str, str | list[str]
     return json.loads(text)
 
 
-def publish(spark: SparkSession, folder: str, files: dict[str, str | list[str]]) -> None:
-    """Make ``files`` the current ones of their tables, all at once; other tables stay.
+def publish(spark: SparkSession, folder: str, files: dict[str, str | list[str] | None]) -> None:
+    """Make ``files`` the current ones of their tables, all at once; other tables stay, and
+    one given as None is no longer published.
     Two loads that publish at the same moment can't both succeed."""
     names = _manifest_names(spark, folder)
     number = int(names[-1].split(".")[0]) + 1 if names else 1
     root = f"{folder.rstrip('/')}/{MANIFESTS}"
     draft, fs = _path(spark, f"{root}/.draft-{uuid.uuid4().hex}")
     out = fs.create(draft)
-    out.write(bytearray(json.dumps(current_files(spark, folder) | files).encode()))
+    merged = {name: found for name, found in (current_files(spark, folder) | files).items() if found is not None}
+    out.write(bytearray(json.dumps(merged).encode()))
     out.close()
     final, _ = _path(spark, f"{root}/{number:09d}.json")
     if fs.exists(final) or not fs.rename(draft, final):
