@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.llm.words import slices
@@ -42,3 +43,16 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def one_row_each(docs: DataFrame, picked: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
+    """One row of ``docs`` for each distinct row of ``picked``, whose columns ``keys`` gives in terms of
+    ``docs``.  Null matches null.  The rows are dealt out by key once, to be joined and thinned."""
+    name = free_name(docs, "row_key")
+
+    def joined(columns: Sequence[Column]) -> Column:
+        return F.concat_ws(":", *[F.coalesce(c.cast("string"), F.lit("none")) for c in columns]).alias(name)
+
+    rows = docs.select("*", joined(list(keys.values())))
+    wanted = picked.select(joined([F.col(c) for c in keys]))
+    return rows.join(wanted.hint("merge"), name, "left_semi").dropDuplicates([name]).select(*docs.columns)

@@ -35,7 +35,7 @@ _MATCH = pa.list_(pa.struct([("first", pa.int64()), ("length", pa.int64()), ("it
 @dataclass
 class Items:
     """Benchmark items as one row of word hashes, each followed by ``window`` zeros."""
-    ids: list[str]
+    ids: list[str | None]
     item: np.ndarray      # item of each word
     words: np.ndarray     # word hashes
     starts: np.ndarray    # where the suffixes to look up start
@@ -52,7 +52,7 @@ def as_items(ids: list, texts: list[str | None], window: int = WINDOW) -> Items:
     item = np.repeat(np.arange(len(ids)), counts + window)
     depth = np.minimum(counts, window)[words.row]
     usable = words.position() + depth <= counts[words.row]
-    return Items([str(i) for i in ids], item, flat, place[usable], depth[usable])
+    return Items([None if i is None else str(i) for i in ids], item, flat, place[usable], depth[usable])
 
 
 def _filters(items: Items) -> list[tuple[int, np.ndarray, np.ndarray]]:
@@ -136,7 +136,7 @@ def find_matches(words: Words, items: Items, filters: list, window: int = WINDOW
 def item_blocks(benchmark: DataFrame, window: int = WINDOW, most_words: int = MOST_WORDS) -> Iterator[Items]:
     """The benchmark in blocks of bounded size; rows reach the driver one partition at a time."""
     ids, texts, size = [], [], 0
-    for row in benchmark.select("item_id", "text").where("item_id is not null").toLocalIterator():
+    for row in benchmark.select("item_id", "text").toLocalIterator():
         ids.append(row[0])
         texts.append(row[1])
         size += len(row[1] or "") // 2 + 1  # no text has more words
@@ -154,7 +154,7 @@ def with_matches(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None =
     agreements only.
 
     A-Z count as a-z.  Null and empty texts have no matches; an item without an
-    id is not looked up; rows and items that repeat are each reported.  The
+    id is reported with a null id; rows and items that repeat are each reported.  The
     benchmark is the query set: every item is compared with every document, in
     as many passes over the documents as it has blocks.
     """

@@ -8,6 +8,7 @@ themselves, so two different texts never count as copies.
 from __future__ import annotations
 
 import hashlib
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.columns import Compute, with_text_columns
+from starmart.llm.columns import Compute, one_row_each, with_text_columns
 from starmart.llm.words import text_bytes
 from starmart.operators.reuse import written
 from starmart.sources.erp import read_table
@@ -70,9 +71,12 @@ def copy_groups(docs: DataFrame, doc_id: str = "doc_id", keep: str = "smallest")
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The documents that ``copy_groups`` keeps, the latest of equal texts, with their own columns."""
-    kept = copy_groups(docs, keep="largest").where("kept").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """One row for each distinct text, that of the latest document, with its own columns.  Of rows
+    that repeat an id and its text one stays."""
+    letters = string.ascii_uppercase, string.ascii_lowercase
+    text_sha256 = F.sha2(F.translate(F.coalesce("text", F.lit("")), *letters), 256)
+    kept = copy_groups(docs, keep="largest").where("kept").select("doc_id", "text_sha256")
+    return one_row_each(docs, kept, {"doc_id": F.col("doc_id"), "text_sha256": text_sha256})
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,6 +45,13 @@ NAMES = [(label, name) for label, names in {
     "gpl": ["GNU General Public License", "GNU GPL"],
     **{f"gpl-{n}": [f"{name} {version}" for name in ("General Public License", "GNU General Public License", "GPL", "GNU GPL")
                     for version in (f"version {n}", f"v{n}", f"v {n}", f"{n}.0")] + [f"GPLv{n}", f"GNU GPLv{n}"] for n in (2, 3)},
+    **{label: [*names, *[f"GNU {name}" for name in names]] for label, names in {
+        "lgpl": ["Lesser General Public License", "Library General Public License", "LGPL"],
+        "agpl": ["Affero General Public License", "AGPL"]}.items()},
+    **{f"{label}-{n}": [f"{name} {version}" for name in names for version in (f"version {n}", f"v{n}", f"v {n}", n if "." in n else f"{n}.0")]
+       for label, names, n in [
+           *[("lgpl", ["Lesser General Public License", "GNU Lesser General Public License", "LGPL", "GNU LGPL"], n) for n in ("2.1", "3")],
+           ("agpl", ["Affero General Public License", "GNU Affero General Public License", "AGPL", "GNU AGPL"], "3")]},
     "mpl-2": ["Mozilla Public License Version 2", "Mozilla Public License v 2", "Mozilla Public License v2",
               "Mozilla Public License 2", "MPL 2.0"],
     "cc-by-nc": ["CC BY NC", "Creative Commons Attribution NonCommercial", "Creative Commons Attribution Non Commercial"],
@@ -110,9 +117,12 @@ def notice_spans(docs: DataFrame, doc_id: str = "doc_id", notices: list[tuple[st
     words = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + F.col("width") - 1))))
     # Names with and without a version start at the same word: the closest and longest one counts.
     closest = Window.partitionBy(doc_id, "first_word")
+    # The name of a licence can end with another's ("Lesser General Public License"): only the whole one counts.
+    begun = Window.partitionBy(doc_id).orderBy("first_word").rangeBetween(Window.unboundedPreceding, -1)
     return (merged.withColumn("covered", F.size(words) / F.col("notice_words"))
             .where("covered >= least").withColumn("fit", F.struct("covered", "notice_words"))
-            .withColumn("best", F.max("fit").over(closest)).where("fit = best").select(doc_id, "label", "first_word", "last_word", "covered"))
+            .withColumn("best", F.max("fit").over(closest)).where("fit = best")
+            .withColumn("reached", F.max("last_word").over(begun)).where("reached is null or reached < last_word").select(doc_id, "label", "first_word", "last_word", "covered"))
 
 
 def with_phrases(docs: DataFrame, keep: list[str] | None = None, phrases: dict[str, str] | None = None) -> DataFrame:

@@ -103,3 +103,17 @@ def test_first_holder_is_flagged_among_many_earlier_documents(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
     got = {r.doc_id: r.shared for r in passages.without_repeats(docs).collect()}
     assert got == {i: i >= 0 for i, _ in rows}
+
+
+def test_deduplication_leaves_one_row_for_each_text(spark, odd_docs, no_docs):
+    # Rows that repeat, an id with two texts, rows without an id, and a column named like the operators' own.
+    a, b, near = prose(1, 80), prose(2, 80), prose(1, 80) + " end"
+    rows = [(1, a), (1, a), (1, b), (2, a.upper()), (2, a), (3, near), (None, b), (None, b), (4, None), (4, None), (5, "")]
+    docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, row_key int").repartition(3)
+    once = exact_dedup.without_copies(docs)
+    assert once.columns == docs.columns
+    left = sorted(((r.doc_id, lower(r.text)) for r in once.collect()), key=repr)
+    assert left == sorted([(2, lower(a)), (1, lower(b)), (3, lower(near)), (5, "")], key=repr)
+    repeated = spark.createDataFrame([(7, a, 1), (7, a, 1), (8, near, 1), (9, b, 1), (9, b, 1)], docs.schema)
+    assert sorted(r.doc_id for r in ngram_join.one_of_each(repeated).collect()) == [7, 9]
+    assert exact_dedup.without_copies(no_docs).count() == ngram_join.one_of_each(no_docs).count() == 0

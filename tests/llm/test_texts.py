@@ -113,7 +113,9 @@ def test_licence_notices(spark, odd_docs):
 def test_licences_are_known_by_name_and_version(spark):
     named = [("Licensed under the GNU General Public License, version 3", "gpl-3"), ("Licensed under the Apache License 2.0", "apache-2"),
              ("Licensed under CC BY 4.0", "cc-by"), ("CC BY-NC 4.0", "cc-by-nc"), ("under GPLv2 or so", "gpl-2"),
-             ("GNU General Public License", "gpl"), ("the public license, version 3", None)]
+             ("GNU General Public License", "gpl"), ("the public license, version 3", None),
+             ("GNU Lesser General Public License, version 3", "lgpl-3"), ("the LGPL v2.1", "lgpl-2.1"),
+             ("GNU Lesser General Public License", "lgpl"), ("GNU Affero General Public License version 3", "agpl-3")]
     docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(named)], "doc_id long, text string")
     got = {(r.doc_id, r.label) for r in licenses.notice_spans(docs).collect()}
     assert got == {(i, label) for i, (_, label) in enumerate(named) if label}
@@ -129,3 +131,10 @@ def test_page_language_fuses_text_markup_and_host(spark):
     assert len(got) == len(rows) and got[0][0] == "aa" and got[20][0] == got[22][0] == got[23][0] == "bb"
     assert got[21][0] == "aa" and 0.5 < got[21][1] < 1  # no text: its host decides
     assert language.page_languages(pages.limit(0), model).count() == 0
+
+
+def test_items_without_an_id_are_looked_up(spark):
+    passage = prose(70, 30)
+    docs = spark.createDataFrame([(1, f"{prose(71, 20)} {passage}"), (2, prose(72, 50))], "doc_id long, text string")
+    items = spark.createDataFrame([(None, passage)], "item_id string, text string")
+    assert [r.doc_id for r in decontaminate.clean_documents(docs, items).collect()] == [2]
