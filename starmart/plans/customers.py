@@ -127,13 +127,14 @@ def repeat_purchase_interval_by_segment(spark: SparkSession, folder: str) -> Dat
     orders, per sales segment.
 
     Orders are first counted per customer and day: n orders of one day are n - 1
-    intervals of 0 days.  Intervals are whole days, so a segment's histogram has at most
+    intervals of 0 days.  An order without a date has no place in the sequence and is left
+    out.  Intervals are whole days, so a segment's histogram has at most
     as many entries as the fact spans days, and both percentiles are read off it.
     """
     s = read_warehouse(spark, folder)
     in_order = Window.partitionBy("customer_key").orderBy("day")
     days = (s.fact_sales.groupBy("customer_key", key_to_date(F.col("order_date_key")).alias("day"))
-             .agg(F.count(F.lit(1)).alias("n"))
+             .agg(F.count(F.lit(1)).alias("n")).where("day is not null")
              .withColumns({"gap": F.date_diff("day", F.lag("day").over(in_order)),
                            "more": F.lead("day").over(in_order).isNotNull()}))
     returning = F.col("gap").isNull() & ((F.col("n") > 1) | F.col("more"))      # once per customer with an interval
@@ -166,7 +167,7 @@ def repeat_purchase_interval_by_segment(spark: SparkSession, folder: str) -> Dat
 
 REPEAT_PURCHASE_INTERVAL_BY_SEGMENT_SQL = """
 WITH o AS (SELECT customer_key, CAST(strptime(CAST(order_date_key AS VARCHAR), '%Y%m%d') AS DATE) AS day
-           FROM wh_fact_sales),
+           FROM wh_fact_sales WHERE order_date_key IS NOT NULL),
 g AS (SELECT customer_key, day - lag(day) OVER (PARTITION BY customer_key ORDER BY day) AS gap FROM o)
 SELECT d.sales_segment, count(DISTINCT g.customer_key) AS customers, count(*) AS intervals,
        quantile_cont(CAST(gap AS DOUBLE), 0.5) AS median_days, quantile_cont(CAST(gap AS DOUBLE), 0.9) AS p90_days

@@ -19,7 +19,7 @@ from starmart.operators.reuse import written
 from starmart.plans.cleaning import clean_orders
 from starmart.plans.kpi_common import net
 from starmart.plans.staging import stage_typed
-from starmart.plans.star import build_star
+from starmart.plans.star import star_of_written
 from starmart.sources.erp import read_export
 from starmart.sources.warehouse import read_warehouse
 
@@ -69,18 +69,23 @@ def quality_report(typed: DataFrame, distinct_ids: int | None = None) -> DataFra
     return evaluate_rules(typed, raw_rules(distinct_ids=distinct_ids))
 
 
+def _collected(report: DataFrame) -> DataFrame:
+    """A quality report, a few rows, worked out at once and kept in the session; nothing is written."""
+    return report.sparkSession.createDataFrame(report.collect(), report.schema)
+
+
 def raw_quality_checks(spark: SparkSession, folder: str, on_critical: str = "report") -> DataFrame:
     """The automated checks on the export of ``folder``, then the gate:
     ``on_critical='abort'`` raises when a Critical check failed; 'report'
     returns the report either way."""
-    report = written(quality_report(stage_typed(read_export(spark, folder))), "quality-report")
+    report = _collected(quality_report(stage_typed(read_export(spark, folder))))
     return enforce_gate(report, on_critical)
 
 
 def quality_gate(spark: SparkSession, folder: str, on_critical: str = "report") -> DataFrame:
     """Summary of the automated checks and the decision to go on or abort.
     With ``on_critical='abort'`` an abort raises before anything is written."""
-    report = written(quality_report(stage_typed(read_export(spark, folder))), "quality-report")
+    report = _collected(quality_report(stage_typed(read_export(spark, folder))))
     enforce_gate(report, on_critical)
     return summarize_report(report)
 
@@ -99,8 +104,8 @@ def full_report(typed: DataFrame, cleaned: DataFrame, fact: DataFrame, dim_custo
 
 def full_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     typed = written(stage_typed(read_export(spark, folder)), "typed-export")   # read by the rules and the cleaning
-    cleaned = clean_orders(typed)
-    star = build_star(cleaned)
+    cleaned = written(clean_orders(typed), "cleaned-orders")                    # by the star and its own rule
+    star = star_of_written(cleaned)
     return full_report(typed, cleaned, star.fact_sales, star.dim_customer, star.dim_product)
 
 

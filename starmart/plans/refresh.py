@@ -10,6 +10,7 @@ any step, ends with the same tables and never with doubled rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,8 +23,8 @@ from starmart.operators.reuse import written
 from starmart.plans.cleaning import clean_kept, deduplicate
 from starmart.plans.profiling import enforce_strict, require_columns
 from starmart.plans.quality_reports import quality_report
-from starmart.plans.staging import stage_typed
-from starmart.plans.star import Star, build_star
+from starmart.plans.staging import settled_date_formats, stage_typed
+from starmart.plans.star import Star, star_of_written
 from starmart.session import scratch_path
 from starmart.sources.csv_io import read_csv_columns, write_csv
 from starmart.sources.erp import EXPORT_COLUMNS, read_export
@@ -141,21 +142,24 @@ class RefreshResult:
 
 
 def run_daily_refresh(spark: SparkSession, raw: DataFrame, target: str, on_critical: str = "abort",
-                      strict: bool = True, bounds=DEFAULT_BOUNDS, prefix: str = "") -> RefreshResult:
+                      strict: bool = True, bounds=DEFAULT_BOUNDS, prefix: str = "",
+                      declared_dates: Sequence[str] | None = None) -> RefreshResult:
     """The whole daily job on export ``raw``, loading warehouse ``target``.
 
     ``on_critical='abort'`` stops before any write when a Critical check
     failed; ``strict`` stops when a present date or number does not parse.
     With ``on_critical='report'`` the run goes on and row counts outside
-    ``bounds`` are reported instead of raised.
+    ``bounds`` are reported instead of raised.  ``declared_dates`` names the formats
+    the export's dates may have; each column is read in the one that suits it (default: ISO).
     """
     require_columns(raw)                   # the eight required ones, named together
     require_columns(raw, EXPORT_COLUMNS)   # the rest, before any work
+    date_formats = settled_date_formats(raw, declared_dates) if declared_dates else None
     if strict:
-        enforce_strict(raw)
+        enforce_strict(raw, date_formats=date_formats)
     # Staging is read by the checks, the deduplication and the median:
     # keep it once rather than re-typing the export for each.
-    typed = written(stage_typed(raw), "typed-export")
+    typed = written(stage_typed(raw, date_formats=date_formats), "typed-export")
     # Deduplication reads nothing but staging and writes nothing; its row
     # count is the uniqueness check's distinct id count, which saves the
     # report a shuffle of every order id.
@@ -171,7 +175,7 @@ def run_daily_refresh(spark: SparkSession, raw: DataFrame, target: str, on_criti
     cleaned = written(clean_kept(kept, with_flags=True), "cleaned-orders")
     cleaned_stats = cleaned.agg(F.count(F.lit(1)).alias("rows"),
                                 F.count_if(F.col("ship_repaired")).alias("repaired")).first()
-    star = build_star(cleaned)
+    star = star_of_written(cleaned)
     loaded = load_tables(star.tables(), target, prefix)
     star = read_warehouse(spark, target, prefix)
     counts = count_check(spark, loaded, bounds)

@@ -141,7 +141,11 @@ def build_fact_from(cleaned: DataFrame, dim_customer: DataFrame, dim_product: Da
 
 def build_star(cleaned: DataFrame) -> Star:
     """All five tables from one cleaned table, written once for all builds."""
-    cleaned = written(cleaned, "cleaned-orders")
+    return star_of_written(written(cleaned, "cleaned-orders"))
+
+
+def star_of_written(cleaned: DataFrame) -> Star:
+    """All five tables from a cleaned table that is stored already."""
     dims = build_dimensions(cleaned)
     fact = build_fact_from(cleaned, **dims)
     return Star(fact_sales=fact, **dims)
