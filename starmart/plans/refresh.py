@@ -10,7 +10,7 @@ any step, ends with the same tables and never with doubled rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,7 +19,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
                                StructType)
 
 from starmart.operators.quality import enforce_gate
-from starmart.operators.reuse import written
+from starmart.operators.reuse import resumable, written
 from starmart.plans.cleaning import clean_kept, deduplicate
 from starmart.plans.profiling import enforce_strict, require_columns
 from starmart.plans.quality_reports import quality_report
@@ -29,7 +29,7 @@ from starmart.session import scratch_path
 from starmart.sources.csv_io import read_csv_columns, write_csv
 from starmart.sources.erp import EXPORT_COLUMNS, read_export
 from starmart.sources.warehouse import STAR_TABLES, read_warehouse
-from starmart.sources.warehouse_io import publish, write_files
+from starmart.sources.warehouse_io import current_files, publish, read_files, write_files
 
 S, L, I, D = StringType(), LongType(), IntegerType(), DoubleType()
 TABLE_SCHEMAS = {
@@ -60,6 +60,11 @@ DEFAULT_BOUNDS = {
 }
 
 
+# Rows loaded per table and load, kept in the warehouse, and how far a load may differ from the last ones.
+ROW_COUNTS = "row_counts"
+USUAL_LOADS, USUAL_SLACK = 10, 0.3
+
+
 class RowCountError(RuntimeError):
     pass
 
@@ -73,19 +78,43 @@ def write_star_csv(star: Star, directory: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
 
-def load_tables(tables: dict[str, DataFrame], target: str, prefix: str = "") -> dict[str, int]:
+def load_tables(tables: dict[str, DataFrame], target: str, prefix: str = "",
+                check: Callable[[dict[str, int]], object] | None = None) -> dict[str, int]:
     """Replace the tables of the warehouse ``target``, all at once after the last
-    is written, and return the rows loaded per table, counted during the writes."""
+    is written, and return the rows loaded per table, counted during the writes.
+    ``check`` sees these counts first and may stop the load.  They are kept in the warehouse."""
     loaded, files = {}, {}
     for name, df in tables.items():
         obs = Observation()
         counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         files[prefix + name] = write_files(counted, target, prefix + name)
         loaded[name] = int(obs.get["rows"])
-    publish(df.sparkSession, target, files)
+    if check:
+        check(loaded)
+    spark, log = df.sparkSession, prefix + ROW_COUNTS
+    earlier = current_files(spark, target).get(log)
+    number = 1 + (read_files(spark, earlier).agg(F.max("load")).first()[0] if earlier else 0)
+    lines = spark.createDataFrame([(number, name, rows) for name, rows in loaded.items()], "load int, table_name string, rows long")
+    if earlier:
+        lines = read_files(spark, earlier).unionByName(lines)
+    files[log] = write_files(lines.coalesce(1), target, log)    # five rows per load
+    publish(spark, target, files)
     return loaded
 
 
+def usual_bounds(spark: SparkSession, target: str, prefix: str = "", loads: int = USUAL_LOADS,
+                 slack: float = USUAL_SLACK) -> dict[str, tuple[int, int]]:
+    """Row-count bounds per table from the last ``loads`` loads of the warehouse ``target``: their smallest
+    and largest count, less and more the share ``slack``.  Empty before the first load."""
+    log = current_files(spark, target).get(prefix + ROW_COUNTS)
+    if log is None:
+        return {}
+    counts = read_files(spark, log)
+    recent = counts.where(F.col("load") > counts.agg(F.max("load")).first()[0] - loads)
+    return {r.table_name: (int(r.low * (1 - slack)), int(-(-r.high * (1 + slack) // 1)))
+            for r in recent.groupBy("table_name").agg(F.min("rows").alias("low"), F.max("rows").alias("high")).collect()}
+
+
 def load_full_refresh_from_csv(spark: SparkSession, csv_dir: str, target: str) -> DataFrame:
     """Reload the warehouse ``target`` from the CSV folders in ``csv_dir``,
     reading only each table's own columns; rows loaded per table and in total."""
@@ -143,7 +172,7 @@ class RefreshResult:
 
 def run_daily_refresh(spark: SparkSession, raw: DataFrame, target: str, on_critical: str = "abort",
                       strict: bool = True, bounds=DEFAULT_BOUNDS, prefix: str = "",
-                      declared_dates: Sequence[str] | None = None) -> RefreshResult:
+                      declared_dates: Sequence[str] | None = None, progress: str | None = None) -> RefreshResult:
     """The whole daily job on export ``raw``, loading warehouse ``target``.
 
     ``on_critical='abort'`` stops before any write when a Critical check
@@ -151,7 +180,14 @@ def run_daily_refresh(spark: SparkSession, raw: DataFrame, target: str, on_criti
     With ``on_critical='report'`` the run goes on and row counts outside
     ``bounds`` are reported instead of raised.  ``declared_dates`` names the formats
     the export's dates may have; each column is read in the one that suits it (default: ISO).
+
+    ``bounds='usual'`` takes the bounds from the counts of earlier loads and, when aborting is on,
+    stops before the warehouse changes.  ``progress`` names a folder for the tables of the steps in between:
+    a run that stopped goes on with those it had finished, as long as the export's files are the same.
     """
+    keep = resumable(raw, progress, declared_dates) if progress else written
+    if bounds == "usual":
+        bounds = usual_bounds(raw.sparkSession, target, prefix)
     require_columns(raw)                   # the eight required ones, named together
     require_columns(raw, EXPORT_COLUMNS)   # the rest, before any work
     date_formats = settled_date_formats(raw, declared_dates) if declared_dates else None
@@ -159,7 +195,7 @@ def run_daily_refresh(spark: SparkSession, raw: DataFrame, target: str, on_criti
         enforce_strict(raw, date_formats=date_formats)
     # Staging is read by the checks, the deduplication and the median:
     # keep it once rather than re-typing the export for each.
-    typed = written(stage_typed(raw, date_formats=date_formats), "typed-export")
+    typed = keep(stage_typed(raw, date_formats=date_formats), "typed-export")
     # Deduplication reads nothing but staging and writes nothing; its row
     # count is the uniqueness check's distinct id count, which saves the
     # report a shuffle of every order id.
@@ -172,15 +208,18 @@ def run_daily_refresh(spark: SparkSession, raw: DataFrame, target: str, on_criti
     report = spark.createDataFrame(report_rows, evaluated.schema)
     enforce_gate(report, on_critical)
 
-    cleaned = written(clean_kept(kept, with_flags=True), "cleaned-orders")
+    cleaned = keep(clean_kept(kept, with_flags=True), "cleaned-orders")
     cleaned_stats = cleaned.agg(F.count(F.lit(1)).alias("rows"),
                                 F.count_if(F.col("ship_repaired")).alias("repaired")).first()
     star = star_of_written(cleaned)
-    loaded = load_tables(star.tables(), target, prefix)
+
+    def stop_unusual(counts: dict[str, int]) -> None:
+        if on_critical == "abort":
+            raise_on_bad_counts(count_check(spark, counts, bounds))
+
+    loaded = load_tables(star.tables(), target, prefix, stop_unusual)
     star = read_warehouse(spark, target, prefix)
     counts = count_check(spark, loaded, bounds)
-    if on_critical == "abort":
-        raise_on_bad_counts(counts)
     metrics = [("raw_rows", raw_rows),
                ("duplicates_removed", raw_rows - int(cleaned_stats["rows"])),
                ("ship_dates_repaired", int(cleaned_stats["repaired"])),

@@ -98,3 +98,13 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(root):
         return []
     return [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
+
+
+def file_states(spark: SparkSession, uris: list[str]) -> list[tuple[str, int, int]]:
+    """Each file, as ``DataFrame.inputFiles`` names it, with its size and time of change."""
+    jvm, conf, found = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration(), []
+    for uri in sorted(uris):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+        state = path.getFileSystem(conf).getFileStatus(path)
+        found.append((uri, state.getLen(), state.getModificationTime()))
+    return found
