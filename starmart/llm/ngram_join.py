@@ -27,7 +27,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.columns import one_row_each
 from starmart.llm.components import connected_components
 from starmart.llm.words import NON_BLANK, mix, slices, split_words, window_hashes
 from starmart.operators.reuse import written
@@ -362,10 +361,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without the near duplicates of one with a smaller id.  Of rows that repeat an id
     and its text one stays; different texts with one id are judged together."""
-    kept = near_duplicates(docs).where("component_id <=> doc_id").select("doc_id")
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash")).distinct()
-    picked = texts.join(kept.distinct(), texts["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
-    return one_row_each(docs, picked, {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")})
+    kept = written(near_duplicates(docs).where("component_id <=> doc_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")), "kept-ids")
+
+    def rows_of(ids: DataFrame) -> DataFrame:
+        return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
+
+    once, repeated = rows_of(kept.where("rows = 1")), kept.where("rows > 1")
+    # Ids are mostly unique: the texts are dealt out by id and text only where one repeats.
+    return once if repeated.isEmpty() else once.unionAll(rows_of(repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
