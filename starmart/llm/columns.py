@@ -45,6 +45,11 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def rows_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is among ``ids``, null included.  Joined alike at every size."""
+    return docs.join(ids.hint("merge"), docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
+
+
 def one_row_each(docs: DataFrame, picked: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
     """One row of ``docs`` for each distinct row of ``picked``, whose columns ``keys`` gives in terms of
     ``docs``.  Null matches null.  The rows are dealt out by key once, to be joined and thinned."""

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.columns import Compute, one_row_each, with_text_columns
+from starmart.llm.columns import Compute, one_row_each, rows_with_ids, with_text_columns
 from starmart.llm.words import text_bytes
 from starmart.operators.reuse import written
 from starmart.sources.erp import read_table
@@ -73,10 +73,16 @@ def copy_groups(docs: DataFrame, doc_id: str = "doc_id", keep: str = "smallest")
 def without_copies(docs: DataFrame) -> DataFrame:
     """One row for each distinct text, that of the latest document, with its own columns.  Of rows
     that repeat an id and its text one stays."""
+    groups = written(copy_groups(docs, keep="largest").select("doc_id", "text_sha256", "kept"), "copy-groups")
+    ids = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.count_if("kept").alias("rows_kept"))
+    once, repeated = rows_with_ids(docs, ids.where("rows = 1 and rows_kept = 1")), ids.where("rows > 1 and rows_kept > 0")
+    if repeated.isEmpty():
+        return once
+    # An id on several rows doesn't tell which of them stays: these are picked by their texts too.
     letters = string.ascii_uppercase, string.ascii_lowercase
     text_sha256 = F.sha2(F.translate(F.coalesce("text", F.lit("")), *letters), 256)
-    kept = copy_groups(docs, keep="largest").where("kept").select("doc_id", "text_sha256")
-    return one_row_each(docs, kept, {"doc_id": F.col("doc_id"), "text_sha256": text_sha256})
+    return once.unionAll(one_row_each(rows_with_ids(docs, repeated), groups.where("kept"),
+                                      {"doc_id": F.col("doc_id"), "text_sha256": text_sha256}))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.llm.columns import rows_with_ids
 from starmart.llm.components import connected_components
 from starmart.llm.words import NON_BLANK, mix, slices, split_words, window_hashes
 from starmart.operators.reuse import written
@@ -363,12 +364,9 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     and its text one stays; different texts with one id are judged together."""
     kept = written(near_duplicates(docs).where("component_id <=> doc_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")), "kept-ids")
 
-    def rows_of(ids: DataFrame) -> DataFrame:
-        return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
-
-    once, repeated = rows_of(kept.where("rows = 1")), kept.where("rows > 1")
+    once, repeated = rows_with_ids(docs, kept.where("rows = 1")), kept.where("rows > 1")
     # Ids are mostly unique: the texts are dealt out by id and text only where one repeats.
-    return once if repeated.isEmpty() else once.unionAll(rows_of(repeated).dropDuplicates(["doc_id", "text"]))
+    return once if repeated.isEmpty() else once.unionAll(rows_with_ids(docs, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
