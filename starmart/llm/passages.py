@@ -1,32 +1,39 @@
 """Repeated passages across documents, found by content-defined chunking.
 
-A hash rolls over the bytes of a text and ends a chunk wherever it is the lowest within
-a window.  It depends on the last 32 bytes only, so a passage is cut alike wherever it
-stands and whatever was inserted before it, and every passage of the least length that
-counts has an end of a chunk, with those 32 bytes, inside.  The ends are compared over all
-documents.  One seen before, in an earlier document or earlier in the same one, is
-extended byte by byte against the place where it stands first: what both have in common
-is the repeat.
+A gear hash rolls over the bytes of a text: each step shifts it by one bit and adds the code
+of the next byte, so it depends on the last 32 bytes only.  A chunk ends where the hash is
+the lowest within a window.  A passage is therefore cut alike wherever it stands and
+whatever was inserted before it.  Chunks are compared over all documents by digest, and
+each stays only in the first document that has it.  The bytes beside a repeat are then compared with those
+at its first place, so that the passage goes as a whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from starmart.llm.words import mix, slices, text_bytes
+from starmart.llm.words import slices
 from starmart.operators.reuse import written
 from starmart.sources.erp import read_table
 
 REACH = 32           # bytes that the rolling hash depends on
-LEAST_REPEAT = 96    # bytes of a passage; shorter ones repeat by chance
+LEAST_REPEAT = 250   # bytes of a passage that is always found, about 50 words
 
-_CODE = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64)
-_STEP = 0x9E3779B97F4A7C15
+_GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, dtype=np.uint32)
+
+
+def _window(least: int) -> int:
+    """Bytes within which a chunk ends.  A passage of ``least`` bytes has three such windows, so the
+    whole chunks in it take one window at least."""
+    return (least - REACH + 1) // 3
 
 
 def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -38,73 +45,143 @@ def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return best(values[:len(values) - (width - reach)], values[width - reach:])
 
 
-def chunk_ends(raw: np.ndarray, least: int = LEAST_REPEAT) -> tuple[np.ndarray, np.ndarray]:
-    """Where chunks end (exclusive), and the hash of the 32 bytes before each end.  Any ``least``
-    bytes have an end inside that depends on nothing else.  The rolling hash is built
-    for all places at once by doubling its reach."""
-    width = least - REACH + 1
-    if len(raw) < least:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
-    h = _CODE[raw]
+def chunk_bounds(raw: bytes, least: int = LEAST_REPEAT) -> list[int]:
+    """Where the chunks of a text start, and its length.  The hash is built for all places at once
+    by doubling its reach."""
+    width = _window(least)
+    if len(raw) < REACH + width:
+        return [0, len(raw)]
+    h = _GEAR[np.frombuffer(raw, dtype=np.uint8)]
     for reach in (1, 2, 4, 8, 16):
-        h[reach:] += h[:-reach] * np.uint64(pow(_STEP, reach, 1 << 64))
-    h = mix(h[REACH - 1:])
+        h[reach:] += h[:-reach] << np.uint32(reach)
+    h = h[REACH - 1:]
     lowest = np.pad(_sliding(np.minimum, h, width), width - 1)
     at = np.flatnonzero(_sliding(np.maximum, lowest, width) == h)
-    # A stretch that repeats itself within the window has the same hash over and over: its first and last end will do.
-    same = h[at[1:]] == h[at[:-1]]
-    at = at[~(np.r_[False, same] & np.r_[same, False])]
-    return at + REACH, h[at]
+    # A stretch that repeats itself has its lowest hash over and over: blocks of a window will do, counted from its start.
+    new = np.r_[True, h[at[1:]] != h[at[:-1]]]
+    since = at - at[new][np.cumsum(new) - 1]
+    step = np.diff(at, prepend=-width)
+    ends = at[new | (since // width > (since - step) // width)] + REACH
+    return [0, *ends[ends < len(raw)].tolist(), len(raw)]
 
 
 def chunks(docs: DataFrame, doc_id: str = "doc_id", least: int = LEAST_REPEAT) -> DataFrame:
-    """``doc_id``, ``past`` (bytes) and ``digest`` of the end of every chunk."""
+    """``holder`` (the id), ``version`` (a hash of the text), ``first``, ``past`` (bytes) and ``digest`` of every chunk."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, "text", 1 << 20):
-            bounds, raw = text_bytes(piece.column("text"))
-            found = [chunk_ends(raw[a:b], least) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            row = np.repeat(np.arange(len(found)), [len(past) for past, _ in found])
+        for piece in slices(batches, "text", 1 << 22):
+            rows, first, past, digests = [], [], [], []
+            for row, text in enumerate(piece.column("text").to_pylist()):
+                if text:
+                    raw = text.encode()
+                    bounds = chunk_bounds(raw, least)
+                    rows += [row] * (len(bounds) - 1)
+                    first += bounds[:-1]
+                    past += bounds[1:]
+                    digests += [xxhash.xxh3_128_digest(raw[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            taken = piece.select(["holder", "version"]).take(pa.array(rows, pa.int32()))
             yield pa.RecordBatch.from_arrays(
-                [piece.column(doc_id).take(pa.array(row)), pa.array(np.concatenate([p for p, _ in found]), pa.int32()),
-                 pa.array(np.concatenate([d for _, d in found]).view(np.int64))], names=["doc_id", "past", "digest"])
+                [*taken.columns, pa.array(first, pa.int32()), pa.array(past, pa.int32()), pa.array(digests, pa.binary())],
+                names=["holder", "version", "first", "past", "digest"])
+
+    return _texts(docs, doc_id).where("holder is not null").mapInArrow(
+        cut, f"holder {_kind(docs, doc_id)}, version long, first int, past int, digest binary")
+
 
-    return docs.select(F.col(doc_id).cast("long").alias(doc_id), "text").mapInArrow(
-        cut, "doc_id long, past int, digest long")
+def _kind(docs: DataFrame, column: str) -> str:
+    return docs.schema[column].dataType.simpleString()
+
+
+def _texts(docs: DataFrame, doc_id: str) -> DataFrame:
+    return docs.select(F.col(doc_id).alias("holder"), "text", F.xxhash64("text").alias("version"))
 
 
 def _beside_texts(docs: DataFrame, doc_id: str, lists: DataFrame) -> DataFrame:
-    """Every row's id and text with the columns of ``lists`` for its id.  All uses join alike, so
-    that Spark deals out the texts once."""
-    return docs.select(doc_id, "text").join(lists, F.col(doc_id).cast("long") == F.col("__id"), "left")
+    """Every text with the row of ``lists`` for its id.  All uses join alike and read the same
+    columns, so that Spark deals out the texts once."""
+    return _texts(docs, doc_id).join(lists.withColumnRenamed("holder", "__id").hint("merge"), F.col("holder") == F.col("__id"),
+                                     "left").drop("__id")
+
+
+def _runs(parts: Sequence[dict], width: int) -> list[list[dict]]:
+    """Neighbouring chunks that together take ``width`` bytes or more."""
+    runs: list[list[dict]] = []
+    for part in parts:
+        if runs and runs[-1][-1]["past"] == part["first"]:
+            runs[-1].append(part)
+        else:
+            runs.append([part])
+    return [run for run in runs if run[-1]["past"] - run[0]["first"] >= width]
+
+
+def repeats(parts: Sequence[dict], holder: object, width: int) -> list[dict]:
+    """What a text repeats, from those of its chunks that occur more than once.  Each repeat has its ``first`` and
+    ``past`` byte, and near either end the longest chunk, whose surroundings tell how far it really goes."""
+    parts = sorted(parts, key=lambda part: part["first"])
+    seen: set[bytes] = set()
+    later, before = [], None
+    for part in parts:
+        # A second time in the same text is a repeat too, but for a stretch that goes on repeating itself.
+        if part["origin"] != holder or part["digest"] in seen and part["digest"] != before:
+            later.append(part)
+        before = part["digest"]
+        seen.add(before)
+    found = []
+    for run in _runs(later, width):
+        first, past = run[0]["first"], run[-1]["past"]
+        found.append({"first": first, "past": past,
+                      "head": max((p for p in run if p["first"] < first + width), key=lambda p: p["past"] - p["first"]),
+                      "tail": max((p for p in run if p["past"] > past - width), key=lambda p: p["past"] - p["first"])})
+    return found
+
+
+_PART = "struct<first:int,past:int,digest:binary,origin:{kind}>"
+
+
+def _repeats(docs: DataFrame, doc_id: str, least: int) -> DataFrame:
+    """``holder``, ``version`` and ``repeats`` of every text with a passage that occurs more than once; none
+    are listed for the text that has it first."""
+    cut, width = chunks(docs, doc_id, least), _window(least)
+    # Counted before the shuffle, so a passage that most documents hold is no burden.
+    common = (cut.groupBy("digest").agg(F.min("holder").alias("origin"), F.count(F.lit(1)).alias("n"))
+              .where("n > 1").select("digest", "origin"))
+    parts = (cut.join(common.hint("merge"), "digest").groupBy("holder", "version")
+             .agg(F.collect_set(F.struct("first", "past", "digest", "origin")).alias("parts")))
+    part = _PART.format(kind=_kind(docs, doc_id))
+    schema = StructType.fromDDL(f"holder {_kind(docs, doc_id)}, version long, "
+                                f"repeats array<struct<first:int,past:int,head:{part},tail:{part}>>")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [{"holder": row["holder"], "version": row["version"], "repeats": repeats(row["parts"], row["holder"], width)}
+                    for row in batch.to_pylist() if _runs(sorted(row["parts"], key=lambda p: p["first"]), width)]
+            yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
 
+    return parts.mapInArrow(run, schema)
 
-def _first_places(docs: DataFrame, doc_id: str, repeated: DataFrame, least: int) -> DataFrame:
-    """For each repeated digest where it stands first (``origin``, ``first_past``) and the bytes around it there."""
-    beyond = least - REACH  # no passage goes on further from its first and last end
+
+def _surroundings(docs: DataFrame, doc_id: str, found: DataFrame, least: int) -> DataFrame:
+    """``digest`` of the chunks near the ends of repeats, with the bytes ``before`` and ``after`` them where they stand first."""
+    reach = REACH + 2 * _window(least)
+    wanted = (found.select(F.explode("repeats").alias("r")).select(F.explode(F.array("r.head", "r.tail")).alias("part"))
+              .select(F.col("part.origin").alias("holder"), "part.digest").groupBy("holder").agg(F.collect_set("digest").alias("wanted")))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, origin, wanted in zip(*(batch.column(c) for c in ("text", "__id", "digests")), strict=True):
-                if not (wanted.is_valid and text.is_valid):
+            for text, digests in zip(batch.column("text"), batch.column("wanted"), strict=True):
+                if not (digests.is_valid and text.is_valid):
                     continue
-                raw, left = text.as_py().encode(), set(wanted.as_py())
-                ends, digests = chunk_ends(np.frombuffer(raw, dtype=np.uint8), least)
-                ends = ends.tolist()
-                for past, following, digest in zip(ends, [*ends[1:], 0], digests.view(np.int64).tolist(), strict=True):
+                raw, left = text.as_py().encode(), set(digests.as_py())
+                bounds = chunk_bounds(raw, least)
+                for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                    digest = xxhash.xxh3_128_digest(raw[a:b])
                     if digest in left:
                         left.remove(digest)
-                        start = past - REACH
-                        rows.append({"digest": digest, "origin": origin.as_py(), "first_past": past,
-                                     "before": raw[max(0, start - beyond):start],
-                                     "after": raw[past:max(past + beyond, following)]})
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([
-                ("digest", pa.int64()), ("origin", pa.int64()), ("first_past", pa.int32()), ("before", pa.binary()),
-                ("after", pa.binary())]))
+                        rows.append({"digest": digest, "before": raw[max(0, a - reach):a], "after": raw[b:b + reach]})
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([(c, pa.binary()) for c in ("digest", "before", "after")]))
 
-    wanted = repeated.groupBy(F.col("origin").alias("__id")).agg(F.collect_list("digest").alias("digests"))
-    return _beside_texts(docs, doc_id, wanted).select("text", "__id", "digests").mapInArrow(
-        look_up, "digest long, origin long, first_past int, before binary, after binary")
+    return _beside_texts(docs, doc_id, wanted).select("text", "version", "wanted").mapInArrow(
+        look_up, "digest binary, before binary, after binary")
 
 
 def _in_common(a: bytes, b: bytes) -> int:
@@ -114,102 +191,76 @@ def _in_common(a: bytes, b: bytes) -> int:
     return n - (differing.bit_length() + 7) // 8
 
 
-def repeats(text: bytes, matches: list[dict], least: int = LEAST_REPEAT) -> list[tuple[int, int, int]]:
-    """Passages of ``least`` bytes or more that stand elsewhere first: first, past and the document that has them first."""
-    found: list[tuple[int, int, int]] = []
-    line, first, past = None, 0, 0
-    for m in sorted(matches, key=lambda m: (m["origin"], m["past"] - m["first_past"], m["past"])):
-        end = m["past"]
-        start = end - REACH
-        before, after = m["before"], m["after"]
-        start -= _in_common(text[max(0, start - len(before)):start][::-1], before[::-1])
-        end += _in_common(text[end:end + len(after)], after)
-        here = (m["origin"], m["past"] - m["first_past"])
-        if here == line and start <= past:
-            first, past = min(first, start), max(past, end)
-            continue
-        if line and past - first >= least:
-            found.append((first, past, line[0]))
-        line, first, past = here, start, end
-    if line and past - first >= least:
-        found.append((first, past, line[0]))
-    return sorted(found)
-
-
-def _matches(docs: DataFrame, doc_id: str, least: int) -> DataFrame:
-    """Per document (``__id``) the ends of its chunks that stand elsewhere first, with the bytes around them there."""
-    cut = chunks(docs.where(F.col(doc_id).isNotNull()), doc_id, least)
-    # The first document of each digest: merged before the shuffle, so a passage that most
-    # documents hold is no burden.
-    repeated = (cut.groupBy("digest").agg(F.min("doc_id").alias("origin"), F.count(F.lit(1)).alias("n"))
-                .where("n > 1").select("digest", "origin"))
-    return (cut.join(_first_places(docs, doc_id, repeated, least), "digest")
-            .where("doc_id != origin or past != first_past").groupBy(F.col("doc_id").alias("__id"))
-            .agg(F.collect_list(F.struct("past", "origin", "first_past", "before", "after")).alias("matches")))
-
-
-def _found(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Turns texts and their matches into what to cut out of each, and the documents that have it first."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for key, text, matches in zip(*(batch.column(c) for c in ("__id", "text", "matches")), strict=True):
-                spans = repeats(text.as_py().encode(), matches.as_py(), least) if matches.is_valid and text.is_valid else []
-                if spans:
-                    rows.append({"__id": key.as_py(), "cuts": [{"first": a, "past": b} for a, b, _ in spans],
-                                 "origins": sorted({origin for _, _, origin in spans})})
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([
-                ("__id", pa.int64()), ("cuts", pa.list_(pa.struct([("first", pa.int32()), ("past", pa.int32())]))),
-                ("origins", pa.list_(pa.int64()))]))
-
-    return run
+def extended(raw: bytes, found: Sequence[dict], beside: Sequence[dict]) -> list[tuple[int, int]]:
+    """First and past byte of each repeat, as far as it agrees with the first place of the chunks near its ends."""
+    spans = []
+    for repeat in found:
+        first, past = repeat["first"], repeat["past"]
+        start, end = repeat["head"]["first"], repeat["tail"]["past"]
+        for place in beside:
+            if place["digest"] == repeat["head"]["digest"]:
+                before = place["before"]
+                first = min(first, start - _in_common(raw[max(0, start - len(before)):start][::-1], before[::-1]))
+            if place["digest"] == repeat["tail"]["digest"]:
+                past = max(past, end + _in_common(raw[end:end + len(place["after"])], place["after"]))
+        spans.append((first, past))
+    return spans
 
 
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", least: int = LEAST_REPEAT) -> DataFrame:
-    """Every row's id and ``text`` without passages that stand elsewhere first, with
+    """Every row's id and ``text`` without the passages that stand elsewhere first, with
     ``repeated_bytes`` cut out of it and ``shared``, whether any of its passages occurs more than once.
-    Cuts never split a character.  A null text stays null.
 
-    Null and empty texts have no passages; neither do rows without an id, as their texts have no
-    order among the others.  Rows that share id and text count as one document."""
-    found = written(_beside_texts(docs, doc_id, _matches(docs, doc_id, least)).select("__id", "text", "matches").mapInArrow(
-        _found(least), "__id long, cuts array<struct<first:int,past:int>>, origins array<long>"), "repeats")
-    # Documents that have a passage first learn from the later ones that it occurs again.
-    shared = found.select(F.explode("origins").alias("__id"), F.lit(None).cast("array<struct<first:int,past:int>>").alias("cuts"))
-    cuts = found.select("__id", "cuts").union(shared.distinct()).groupBy("__id").agg(
-        F.array_sort(F.flatten(F.collect_list("cuts"))).alias("cuts"))
+    Every passage of ``least`` bytes that occurs again is found, also where earlier documents have
+    only parts of it each.  Shorter ones count where the chunks in them take a third of that length; common phrases stay.
+    Cuts never split a character.
+
+    A null text stays null.  Null and empty texts have no passages; texts of rows without an id are
+    returned as they are, as they have no order among the others.  Different texts of one id
+    are not compared with each other, and rows that repeat an id and its text are cut alike."""
+    found = written(_repeats(docs, doc_id, least), "repeated-passages")
+    ends = (found.select("holder", "version", F.explode("repeats").alias("r"))
+            .select("holder", "version", F.explode(F.array("r.head.digest", "r.tail.digest")).alias("digest")).distinct())
+    beside = (ends.join(_surroundings(docs, doc_id, found, least), "digest").groupBy("holder", "version")
+              .agg(F.collect_list(F.struct("digest", "before", "after")).alias("beside")))
+    # Texts of one id are told apart by their hash.
+    lists = (found.join(beside, ["holder", "version"], "left").groupBy("holder")
+             .agg(F.collect_list(F.struct(F.col("version").alias("of"), "repeats", "beside")).alias("found")))
 
     def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, gone = [], []
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("cuts").to_pylist(), strict=True):
-                removed = 0
-                if spans:
-                    text, removed = _without(text.encode(), [(s["first"], s["past"]) for s in spans])
+            texts, removed, shared = [], [], []
+            for text, version, of_id in zip(*(batch.column(c) for c in ("text", "version", "found")), strict=True):
+                text, gone = text.as_py(), 0
+                own = next((f for f in of_id.as_py() or () if f["of"] == version.as_py()), None)
+                if own and own["repeats"]:
+                    raw = text.encode()
+                    left = _without(raw, extended(raw, own["repeats"], own["beside"] or ()))
+                    text, gone = left.decode(), len(raw) - len(left)
                 texts.append(text)
-                gone.append(removed)
+                removed.append(gone)
+                shared.append(own is not None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(doc_id), pa.array(texts, pa.string()), pa.array(gone, pa.int64()),
-                 pa.array(batch.column("cuts").is_valid())], names=[doc_id, "text", "repeated_bytes", "shared"])
+                [batch.column("holder"), pa.array(texts, pa.string()), pa.array(removed, pa.int64()), pa.array(shared, pa.bool_())],
+                names=[doc_id, "text", "repeated_bytes", "shared"])
 
-    kind = docs.schema[doc_id].dataType.simpleString()
-    return _beside_texts(docs, doc_id, cuts).select(doc_id, "text", "cuts").mapInArrow(
-        shortened, f"{doc_id} {kind}, text string, repeated_bytes long, shared boolean")
+    return _beside_texts(docs, doc_id, lists).select("holder", "text", "version", "found").mapInArrow(
+        shortened, f"{doc_id} {_kind(docs, doc_id)}, text string, repeated_bytes long, shared boolean")
 
 
-def _without(text: bytes, spans: list[tuple[int, int]]) -> tuple[str, int]:
+def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
+    """``text`` without ``spans``, whose ends move on to the next start of a character."""
     kept, done = [], 0
-    for first, past in spans:
-        while first < past and text[first] & 0xC0 == 0x80:  # inside a character that starts before
+    for first, past in sorted(spans):
+        while first < past and text[first] & 0xC0 == 0x80:
             first += 1
         while past < len(text) and text[past] & 0xC0 == 0x80:
             past += 1
         kept.append(text[done:first])
         done = max(done, past)
-    left = b"".join([*kept, text[done:]])
-    return left.decode(), len(text) - len(left)
+    return b"".join([*kept, text[done:]])
 
 
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents, each passage left only where it stands first."""
+    """All documents, each repeated passage left only where it stands first."""
     return without_repeats(read_table(spark, folder, "documents"))
