@@ -11,6 +11,8 @@ at its first place, so that the passage goes as a whole.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starmart.llm.words import slices
+from starmart.llm.words import slices, text_bytes
 from starmart.operators.reuse import written
 from starmart.sources.erp import read_table
 
@@ -45,46 +47,52 @@ def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return best(values[:len(values) - (width - reach)], values[width - reach:])
 
 
-def chunk_bounds(raw: bytes, least: int = LEAST_REPEAT) -> list[int]:
-    """Where the chunks of a text start, and its length.  The hash is built for all places at once
-    by doubling its reach."""
+def cut_texts(texts: pa.Array, least: int = LEAST_REPEAT) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, where each text starts in them, where each chunk starts (and the last ends), and the text
+    each chunk belongs to.  The hash is built for all places at once by doubling its reach."""
     width = _window(least)
-    if len(raw) < REACH + width:
-        return [0, len(raw)]
-    h = _GEAR[np.frombuffer(raw, dtype=np.uint8)]
-    for reach in (1, 2, 4, 8, 16):
-        h[reach:] += h[:-reach] << np.uint32(reach)
-    h = h[REACH - 1:]
-    lowest = np.pad(_sliding(np.minimum, h, width), width - 1)
-    at = np.flatnonzero(_sliding(np.maximum, lowest, width) == h)
-    # A stretch that repeats itself has its lowest hash over and over: blocks of a window will do, counted from its start.
-    new = np.r_[True, h[at[1:]] != h[at[:-1]]]
-    since = at - at[new][np.cumsum(new) - 1]
-    step = np.diff(at, prepend=-width)
-    ends = at[new | (since // width > (since - step) // width)] + REACH
-    return [0, *ends[ends < len(raw)].tolist(), len(raw)]
+    bounds, raw = text_bytes(texts)
+    if len(raw) >= REACH + width:
+        h = _GEAR[raw]
+        for reach in (1, 2, 4, 8, 16):
+            h[reach:] += h[:-reach] << np.uint32(reach)
+        h |= np.uint32(1)  # zero marks windows that reach beyond their text
+        inside = np.zeros(len(raw) + 1, dtype=np.int32)
+        long = np.diff(bounds) >= REACH + width - 1
+        np.add.at(inside, bounds[:-1][long] + REACH - 1, 1)
+        np.add.at(inside, bounds[1:][long] - width + 1, -1)
+        lowest = _sliding(np.minimum, h, width)
+        lowest[np.cumsum(inside)[:len(lowest)] == 0] = 0
+        at = np.flatnonzero(_sliding(np.maximum, np.pad(lowest, width - 1), width) == h)
+        if len(at):
+            # A stretch that repeats itself has its lowest hash over and over: blocks of a window will do, counted from its start.
+            text = np.searchsorted(bounds, at, side="right")
+            new = np.r_[True, (h[at[1:]] != h[at[:-1]]) | (text[1:] != text[:-1])]
+            since = at - at[new][np.cumsum(new) - 1]
+            at = at[new | (since // width > np.r_[0, since[:-1]] // width)]
+        edges = np.union1d(at + 1, bounds)
+    else:
+        edges = np.unique(bounds)
+    return raw.tobytes(), bounds, edges, np.searchsorted(bounds, edges[:-1], side="right") - 1
+
+
+def _digests(raw: bytes, edges: np.ndarray) -> np.ndarray:
+    places = edges.tolist()
+    return np.array([xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in pairwise(places)], dtype=np.uint64).view(np.int64)
 
 
 def chunks(docs: DataFrame, doc_id: str = "doc_id", least: int = LEAST_REPEAT) -> DataFrame:
     """``holder`` (the id), ``version`` (a hash of the text), ``first``, ``past`` (bytes) and ``digest`` of every chunk."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, "text", 1 << 22):
-            rows, first, past, digests = [], [], [], []
-            for row, text in enumerate(piece.column("text").to_pylist()):
-                if text:
-                    raw = text.encode()
-                    bounds = chunk_bounds(raw, least)
-                    rows += [row] * (len(bounds) - 1)
-                    first += bounds[:-1]
-                    past += bounds[1:]
-                    digests += [xxhash.xxh3_128_digest(raw[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            taken = piece.select(["holder", "version"]).take(pa.array(rows, pa.int32()))
+        for piece in slices(batches, "text", 1 << 20):
+            raw, bounds, edges, text = cut_texts(piece.column("text"), least)
+            taken = piece.select(["holder", "version"]).take(pa.array(text))
             yield pa.RecordBatch.from_arrays(
-                [*taken.columns, pa.array(first, pa.int32()), pa.array(past, pa.int32()), pa.array(digests, pa.binary())],
-                names=["holder", "version", "first", "past", "digest"])
+                [*taken.columns, pa.array(edges[:-1] - bounds[text], pa.int32()), pa.array(edges[1:] - bounds[text], pa.int32()),
+                 pa.array(_digests(raw, edges))], names=["holder", "version", "first", "past", "digest"])
 
     return _texts(docs, doc_id).where("holder is not null").mapInArrow(
-        cut, f"holder {_kind(docs, doc_id)}, version long, first int, past int, digest binary")
+        cut, f"holder {_kind(docs, doc_id)}, version int, first int, past int, digest long")
 
 
 def _kind(docs: DataFrame, column: str) -> str:
@@ -92,7 +100,7 @@ def _kind(docs: DataFrame, column: str) -> str:
 
 
 def _texts(docs: DataFrame, doc_id: str) -> DataFrame:
-    return docs.select(F.col(doc_id).alias("holder"), "text", F.xxhash64("text").alias("version"))
+    return docs.select(F.col(doc_id).alias("holder"), "text", F.hash("text").alias("version"))
 
 
 def _beside_texts(docs: DataFrame, doc_id: str, lists: DataFrame) -> DataFrame:
@@ -102,39 +110,46 @@ def _beside_texts(docs: DataFrame, doc_id: str, lists: DataFrame) -> DataFrame:
                                      "left").drop("__id")
 
 
-def _runs(parts: Sequence[dict], width: int) -> list[list[dict]]:
+class Chunk(NamedTuple):
+    """A chunk that occurs more than once, and the first document that has it."""
+    first: int
+    past: int
+    digest: int
+    origin: object
+
+
+def _runs(parts: Sequence[Chunk], width: int) -> list[list[Chunk]]:
     """Neighbouring chunks that together take ``width`` bytes or more."""
-    runs: list[list[dict]] = []
+    runs: list[list[Chunk]] = []
     for part in parts:
-        if runs and runs[-1][-1]["past"] == part["first"]:
+        if runs and runs[-1][-1].past == part.first:
             runs[-1].append(part)
         else:
             runs.append([part])
-    return [run for run in runs if run[-1]["past"] - run[0]["first"] >= width]
+    return [run for run in runs if run[-1].past - run[0].first >= width]
 
 
-def repeats(parts: Sequence[dict], holder: object, width: int) -> list[dict]:
-    """What a text repeats, from those of its chunks that occur more than once.  Each repeat has its ``first`` and
+def repeats(parts: Sequence[Chunk], holder: object, width: int) -> list[dict]:
+    """What a text repeats, from its chunks that occur more than once, in order.  Each repeat has its ``first`` and
     ``past`` byte, and near either end the longest chunk, whose surroundings tell how far it really goes."""
-    parts = sorted(parts, key=lambda part: part["first"])
-    seen: set[bytes] = set()
+    seen: set[int] = set()
     later, before = [], None
     for part in parts:
         # A second time in the same text is a repeat too, but for a stretch that goes on repeating itself.
-        if part["origin"] != holder or part["digest"] in seen and part["digest"] != before:
+        if part.origin != holder or part.digest in seen and part.digest != before:
             later.append(part)
-        before = part["digest"]
+        before = part.digest
         seen.add(before)
     found = []
     for run in _runs(later, width):
-        first, past = run[0]["first"], run[-1]["past"]
-        found.append({"first": first, "past": past,
-                      "head": max((p for p in run if p["first"] < first + width), key=lambda p: p["past"] - p["first"]),
-                      "tail": max((p for p in run if p["past"] > past - width), key=lambda p: p["past"] - p["first"])})
+        first, past = run[0].first, run[-1].past
+        head = max((p for p in run if p.first < first + width), key=lambda p: p.past - p.first)
+        tail = max((p for p in run if p.past > past - width), key=lambda p: p.past - p.first)
+        found.append({"first": first, "past": past, "head": head._asdict(), "tail": tail._asdict()})
     return found
 
 
-_PART = "struct<first:int,past:int,digest:binary,origin:{kind}>"
+_PART = "struct<first:int,past:int,digest:long,origin:{kind}>"
 
 
 def _repeats(docs: DataFrame, doc_id: str, least: int) -> DataFrame:
@@ -147,41 +162,48 @@ def _repeats(docs: DataFrame, doc_id: str, least: int) -> DataFrame:
     parts = (cut.join(common.hint("merge"), "digest").groupBy("holder", "version")
              .agg(F.collect_set(F.struct("first", "past", "digest", "origin")).alias("parts")))
     part = _PART.format(kind=_kind(docs, doc_id))
-    schema = StructType.fromDDL(f"holder {_kind(docs, doc_id)}, version long, "
+    schema = StructType.fromDDL(f"holder {_kind(docs, doc_id)}, version int, "
                                 f"repeats array<struct<first:int,past:int,head:{part},tail:{part}>>")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [{"holder": row["holder"], "version": row["version"], "repeats": repeats(row["parts"], row["holder"], width)}
-                    for row in batch.to_pylist() if _runs(sorted(row["parts"], key=lambda p: p["first"]), width)]
+            lists, rows = batch.column("parts"), []
+            flat = list(map(Chunk, *(column.to_pylist() for column in lists.flatten().flatten())))
+            past = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)).tolist()
+            for holder, version, a, b in zip(*(batch.column(c).to_pylist() for c in ("holder", "version")), [0, *past], past):
+                parts = sorted(flat[a:b], key=lambda part: part.first)
+                if _runs(parts, width):
+                    rows.append({"holder": holder, "version": version, "repeats": repeats(parts, holder, width)})
             yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
 
     return parts.mapInArrow(run, schema)
 
 
+def _with_lists(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(batch.column(column).is_valid())
+
+
 def _surroundings(docs: DataFrame, doc_id: str, found: DataFrame, least: int) -> DataFrame:
-    """``digest`` of the chunks near the ends of repeats, with the bytes ``before`` and ``after`` them where they stand first."""
+    """``digest`` of the chunks near the ends of repeats, with their bytes where
+    they stand first and those ``before`` and ``after`` them."""
     reach = REACH + 2 * _window(least)
     wanted = (found.select(F.explode("repeats").alias("r")).select(F.explode(F.array("r.head", "r.tail")).alias("part"))
               .select(F.col("part.origin").alias("holder"), "part.digest").groupBy("holder").agg(F.collect_set("digest").alias("wanted")))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text, digests in zip(batch.column("text"), batch.column("wanted"), strict=True):
-                if not (digests.is_valid and text.is_valid):
-                    continue
-                raw, left = text.as_py().encode(), set(digests.as_py())
-                bounds = chunk_bounds(raw, least)
-                for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-                    digest = xxhash.xxh3_128_digest(raw[a:b])
-                    if digest in left:
-                        left.remove(digest)
-                        rows.append({"digest": digest, "before": raw[max(0, a - reach):a], "after": raw[b:b + reach]})
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([(c, pa.binary()) for c in ("digest", "before", "after")]))
+        for piece in slices(_with_lists(batches, "wanted"), "text", 1 << 20):
+            raw, bounds, edges, text = cut_texts(piece.column("text"), least)
+            left, rows = [set(digests) for digests in piece.column("wanted").to_pylist()], []
+            for a, b, row, digest in zip(edges[:-1].tolist(), edges[1:].tolist(), text.tolist(), _digests(raw, edges).tolist(), strict=True):
+                if digest in left[row]:
+                    left[row].remove(digest)
+                    start, end = bounds[row], bounds[row + 1]
+                    rows.append({"digest": digest, "before": raw[max(start, a - reach):b], "after": raw[a:min(end, b + reach)]})
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("digest", pa.int64()), ("before", pa.binary()), ("after", pa.binary())]))
 
     return _beside_texts(docs, doc_id, wanted).select("text", "version", "wanted").mapInArrow(
-        look_up, "digest binary, before binary, after binary")
+        look_up, "digest long, before binary, after binary")
 
 
 def _in_common(a: bytes, b: bytes) -> int:
@@ -192,18 +214,20 @@ def _in_common(a: bytes, b: bytes) -> int:
 
 
 def extended(raw: bytes, found: Sequence[dict], beside: Sequence[dict]) -> list[tuple[int, int]]:
-    """First and past byte of each repeat, as far as it agrees with the first place of the chunks near its ends."""
+    """First and past byte of each repeat, as far as it agrees with the first place of the chunks near its ends.
+    These are compared byte by byte themselves, so texts whose digests agree by chance stay."""
+    places: dict[int, list[dict]] = {}
+    for place in beside:
+        places.setdefault(place["digest"], []).append(place)
     spans = []
     for repeat in found:
-        first, past = repeat["first"], repeat["past"]
-        start, end = repeat["head"]["first"], repeat["tail"]["past"]
-        for place in beside:
-            if place["digest"] == repeat["head"]["digest"]:
-                before = place["before"]
-                first = min(first, start - _in_common(raw[max(0, start - len(before)):start][::-1], before[::-1]))
-            if place["digest"] == repeat["tail"]["digest"]:
-                past = max(past, end + _in_common(raw[end:end + len(place["after"])], place["after"]))
-        spans.append((first, past))
+        head, tail = repeat["head"], repeat["tail"]
+        before = max((_in_common(raw[max(0, head["past"] - len(p["before"])):head["past"]][::-1], p["before"][::-1])
+                      for p in places.get(head["digest"], ())), default=0)
+        after = max((_in_common(raw[tail["first"]:tail["first"] + len(p["after"])], p["after"])
+                     for p in places.get(tail["digest"], ())), default=0)
+        if before >= head["past"] - head["first"] and after >= tail["past"] - tail["first"]:
+            spans.append((min(repeat["first"], head["past"] - before), max(repeat["past"], tail["first"] + after)))
     return spans
 
 

@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 
 from starmart.llm import exact_dedup, ngram_join, passages
@@ -117,3 +118,32 @@ def test_deduplication_leaves_one_row_for_each_text(spark, odd_docs, no_docs):
     repeated = spark.createDataFrame([(7, a, 1), (7, a, 1), (8, near, 1), (9, b, 1), (9, b, 1)], docs.schema)
     assert sorted(r.doc_id for r in ngram_join.one_of_each(repeated).collect()) == [7, 9]
     assert exact_dedup.without_copies(no_docs).count() == ngram_join.one_of_each(no_docs).count() == 0
+
+
+def test_chunks_do_not_depend_on_neighbouring_texts():
+    texts = [prose(1, 300), "", None, "x" * 3000, prose(2, 20), "é" * 400, prose(3, 40), "a", prose(1, 300)[7:]]
+
+    def chunked(some):
+        raw, bounds, edges, text = passages.cut_texts(pa.array(some, pa.string()))
+        assert raw == "".join(t or "" for t in some).encode()
+        return [[raw[a:b] for a, b, row in zip(edges[:-1], edges[1:], text) if row == i] for i in range(len(some))]
+
+    together = chunked(texts)
+    assert together == [chunked([t])[0] for t in texts]
+    assert len(together[0]) > 20 and len(set(together[3])) < 5
+    assert together[0][3:] == together[8][-len(together[0][3:]):]  # a shift moves the first chunks only
+
+
+def test_passage_is_found_though_earlier_documents_hold_parts_of_it(spark):
+    rows = []
+    for i in range(40):
+        passage = prose(1000 + i, 60)
+        words = passage.split()
+        for part in range(3):  # each third of it stands in an earlier document of its own
+            rows.append((i * 10 + part, f"{prose(7000 + i * 3 + part, 60)} {' '.join(words[part * 20:part * 20 + 20])} {prose(8000 + i, 9)}"))
+        rows += [(1000 + i, f"{prose(2000 + i, 40)} <{passage}>"), (2000 + i, f"{prose(4000 + i, 40)} [{passage}]")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got, texts = {r.doc_id: r for r in passages.without_repeats(docs).collect()}, dict(rows)
+    for i in range(40):
+        assert got[2000 + i].shared and got[2000 + i].repeated_bytes > 150
+        assert texts[2000 + i].split("[")[0] in got[2000 + i].text
