@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.columns import Compute, with_text_columns
@@ -65,16 +65,25 @@ def fit_letters(texts: dict[str, list[str]]) -> LetterModel:
     return LetterModel(languages, np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32))
 
 
-def fit_on_documents(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LetterModel:
+def fit_on_documents(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LetterModel | None:
     """Fit on at most ``per_language`` documents of each value of ``lang``, taken in the order of a
-    hash of their ids."""
+    hash of their ids.  None where no document has a known language."""
     known = docs.where(F.col("lang").isNotNull() & (F.length("text") <= LONGEST_SAMPLE)).select(
         "lang", F.xxhash64("doc_id").alias("order"), "text")
-    texts = {}
-    for (language,) in known.select("lang").distinct().collect():
-        rows = known.where(F.col("lang") == language).orderBy("order", "text").limit(per_language).collect()
-        texts[language] = [r["text"] for r in rows]
-    return fit_letters(texts)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))
+    texts: dict[str, list[str]] = {}
+    for language, text in known.select("lang", "text", place.alias("place")).where(
+            F.col("place") <= per_language).select("lang", "text").collect():
+        texts.setdefault(language, []).append(text)
+    return fit_letters(texts) if texts else None
+
+
+def without_letters(pages: DataFrame) -> LetterModel:
+    """A model for when no text has a known language: it knows the languages that pages declare (``und``
+    where none does) and holds every text for equally likely in each, so markup and host decide."""
+    declared = F.lower(F.regexp_extract("html", _DECLARED, 1)).alias("lang")
+    found = pages.select(declared).where("lang != ''").distinct().collect()
+    return fit_letters({language: [] for (language,) in found} or {"und": []})
 
 
 def visible_text(html: str | None) -> str:
@@ -167,4 +176,5 @@ def page_languages(pages: DataFrame, model: LetterModel) -> DataFrame:
 
 def web_page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every web page; the letter model learns from the languages given in ``documents``."""
-    return page_languages(read_table(spark, folder, "pages"), fit_on_documents(read_table(spark, folder, "documents")))
+    pages = read_table(spark, folder, "pages")
+    return page_languages(pages, fit_on_documents(read_table(spark, folder, "documents")) or without_letters(pages))

@@ -138,3 +138,22 @@ def test_items_without_an_id_are_looked_up(spark):
     docs = spark.createDataFrame([(1, f"{prose(71, 20)} {passage}"), (2, prose(72, 50))], "doc_id long, text string")
     items = spark.createDataFrame([(None, passage)], "item_id string, text string")
     assert [r.doc_id for r in decontaminate.clean_documents(docs, items).collect()] == [2]
+
+
+def test_markup_and_host_decide_where_no_text_has_a_known_language(spark):
+    none = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
+    assert language.fit_on_documents(none) is None
+    rows = [(i, "http://one.example.org/x", "<html lang='aa'>text") for i in range(5)]
+    rows += [(5, "http://one.example.org/y", None), (6, "http://two.example.net/", "<html lang='bb'>text")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.lang for r in language.page_languages(pages, language.without_letters(pages)).collect()}
+    assert got == dict.fromkeys(range(6), "aa") | {6: "bb"}
+    bare = pages.where("html is null")
+    assert [r.lang for r in language.page_languages(bare, language.without_letters(bare)).collect()] == ["und"]
+
+
+def test_sample_holds_so_many_texts_of_each_language(spark):
+    rows = [(i, "abab" if i % 3 else "cdcd", "aa" if i % 3 else "bb") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    few, all_texts = language.fit_on_documents(docs, 2), language.fit_letters({"aa": ["abab"] * 2, "bb": ["cdcd"] * 2})
+    assert few.languages == ["aa", "bb"] and (few.log_share == all_texts.log_share).all()
