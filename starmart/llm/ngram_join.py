@@ -19,6 +19,7 @@ Identical sets are one member throughout, however many documents hold them.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator, Sequence
 
@@ -53,9 +54,8 @@ _MOST_ROWS = 1 << (64 - _HASH_BITS - _RANK_BITS)
 CELLS = 1 << 20
 _FAN_IN = 32
 
-# An n-gram this much more frequent than the average counter is linked in parts.
+# An n-gram this much more frequent than the average counter is linked in parts of about this size.
 FREQUENT = 20_000
-_PARTS = 64
 
 # Members compared in one task: at most two blocks of about this size.
 BLOCK_SETS = 2_000
@@ -147,6 +147,13 @@ def ranks(counts: np.ndarray) -> np.ndarray:
 _PASSAGE = 96  # the rank of an n-gram that occurs once more often than chance explains
 
 
+def _doublings(ngrams: np.ndarray, frequent: int) -> np.ndarray:
+    """How often to halve the holders of each cell's n-grams to have parts below ``frequent``; 0 for
+    n-grams that stay whole."""
+    extra = np.maximum(ngrams - ngrams.mean(), 1) / frequent
+    return np.where(extra >= 1, 1 + np.floor(np.log2(extra)), 0).astype(np.uint8)
+
+
 def _packed(counts: np.ndarray) -> pa.RecordBatch:
     narrow = counts.astype(np.uint32 if counts.max() < 1 << 32 else np.uint64)
     return pa.RecordBatch.from_arrays([pa.array([bytes([narrow.itemsize]) + zlib.compress(narrow.tobytes(), 1)],
@@ -178,15 +185,15 @@ def _set_ids(row: np.ndarray, grams: np.ndarray, size: np.ndarray) -> np.ndarray
 def grouped_prefixes(docs: DataFrame, doc_id: str, text: str, counts: np.ndarray,
                      width: int = NGRAM, percent: int = PERCENT, frequent: int = FREQUENT) -> DataFrame:
     """Per document: the size and id of its n-gram set, its group, and the prefix
-    n-grams that stand for the group (null when an earlier document of the
-    task has given them).  ``parts`` are keys for very frequent n-grams: each
-    group joins one of 64 parts, and a few members of each part join them up."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks(counts))
-    hot = np.uint64(min(256, _PASSAGE + int(_level(np.array([frequent]))[0])))
-    schema = ("doc_id long, n_ngrams long, set_id long, group_id long, prefix array<long>, parts array<long>")
+    n-grams that stand for the group (none when an earlier document of the
+    task has given them).  Very frequent n-grams stand in ``often``, with the number of
+    parts their groups are to be dealt into, which grows with their frequency."""
+    shared = docs.sparkSession.sparkContext.broadcast([*ranks(counts), _doublings(counts[1], frequent)])
+    schema = ("doc_id long, n_ngrams long, set_id long, group_id long, prefix array<long>, "
+              "often array<struct<token:long,parts:long>>")
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (word_rank, passage_rank), given, joined = shared.value, set(), set()
+        (word_rank, passage_rank, doublings), given = shared.value, set()
         for piece in _small(batches, text):
             row, grams = ngram_sets(piece.column(text), width, word_rank)
             rows = piece.num_rows
@@ -203,25 +210,22 @@ def grouped_prefixes(docs: DataFrame, doc_id: str, text: str, counts: np.ndarray
             group = _signed(mix(_per_text(mix(tokens), owner, rows) + size.astype(np.uint64)))
             new = np.array([g not in given and not given.add(g) for g in group.tolist()], dtype=bool)
             tokens, owner = tokens[new[owner]], owner[new[owner]]
-            often = passage_rank[_cell(tokens)] >= hot
-            parts, part_owner = [], owner[often]
-            for token, g in zip(tokens[often].tolist(), group[part_owner].tolist(), strict=True):
-                part = (token, g % _PARTS)
-                parts.append([hash(part)] if part in joined else [hash(part), hash((token, -1))])
-                joined.add(part)
+            doubled = doublings[_cell(tokens)]
+            often = doubled > 0
+            spread = pa.StructArray.from_arrays([pa.array(_signed(tokens[often])), pa.array(1 << doubled[often].astype(np.int64))],
+                                                names=["token", "parts"])
             yield pa.RecordBatch.from_arrays([
                 piece.column(doc_id).cast(pa.int64()), pa.array(size), pa.array(_set_ids(row, grams, size)),
-                pa.array(group), _lists(_signed(tokens[~often]), owner[~often], rows),
-                _lists(np.array([k for keys in parts for k in keys], dtype=np.int64),
-                       np.repeat(part_owner, [len(keys) for keys in parts]), rows),
-            ], names=["doc_id", "n_ngrams", "set_id", "group_id", "prefix", "parts"])
+                pa.array(group), _lists(pa.array(_signed(tokens[~often])), owner[~often], rows),
+                _lists(spread, owner[often], rows),
+            ], names=["doc_id", "n_ngrams", "set_id", "group_id", "prefix", "often"])
 
     return docs.select(doc_id, text).mapInArrow(prefixes, schema)
 
 
-def _lists(values: np.ndarray, owner: np.ndarray, rows: int) -> pa.Array:
+def _lists(values: pa.Array, owner: np.ndarray, rows: int) -> pa.Array:
     ends = np.r_[0, np.cumsum(np.bincount(owner.astype(np.int64), minlength=rows))]
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int64()))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
 
 def linked_groups(prefixes: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -230,13 +234,19 @@ def linked_groups(prefixes: DataFrame, percent: int = PERCENT) -> DataFrame:
     Holders of an n-gram that few groups have are paired, and the pairs counted.  For other
     n-grams, groups that hold enough of them are linked in a chain by size instead.  Two similar
     groups share ``k`` n-grams, so they are found as a pair that shares ``k`` less those of
-    the second kind, or hold ``k`` of the second kind each."""
-    entries = (prefixes.select(F.explode("prefix").alias("token"), "n_ngrams", "group_id", F.lit(False).alias("often"))
-               .unionAll(prefixes.select(F.explode("parts"), "n_ngrams", "group_id", F.lit(True))))
+    the second kind, or hold ``k`` of the second kind each.
+
+    A very frequent n-gram has a chain for each of its parts, whose groups are all of compatible
+    sizes.  The smallest and largest group of every part form one more chain.  Any group between two
+    similar ones in size is compatible with both, so the chains join up what one long chain would."""
+    size_class = F.floor(F.log("n_ngrams") / math.log(100 / percent)) if percent < 100 else F.col("n_ngrams")
+    entries = (prefixes.select(F.explode("prefix").alias("token"), "n_ngrams", "group_id", F.lit(None).cast("long").alias("whole"))
+               .unionAll(prefixes.select(F.explode("often").alias("o"), "n_ngrams", "group_id")
+                         .select(F.xxhash64("o.token", size_class, F.pmod("group_id", "o.parts")), "n_ngrams", "group_id", "o.token")))
     holders = Window.partitionBy("token")
     shared = (entries.withColumn("low", F.min("group_id").over(holders)).withColumn("high", F.max("group_id").over(holders))
-              .withColumn("many", F.col("often") | (F.count(F.lit(1)).over(holders) > FEW_HOLDERS))
-              .where("often or low <> high").drop("low", "high").distinct())
+              .withColumn("many", F.col("whole").isNotNull() | (F.count(F.lit(1)).over(holders) > FEW_HOLDERS))
+              .where("whole is not null or low <> high").drop("low", "high").distinct())
     shared = written(shared.withColumn("n_many", F.sum(F.col("many").cast("int")).over(Window.partitionBy("group_id"))),
                      "shared-ngrams")
     by_size = Window.partitionBy("token").orderBy("n_ngrams", "group_id")
@@ -252,11 +262,14 @@ def linked_groups(prefixes: DataFrame, percent: int = PERCENT) -> DataFrame:
              .where(F.col("n") + F.col("n_many") > F.floor(F.col("n_ngrams") * LONGER / 100)))
 
     needed = F.floor(F.ceil(F.col("n_ngrams") * percent / 100) * LONGER / 100)
-    chained = shared.where(F.col("many") & (F.col("n_many") > needed)).select(
-        "n_ngrams", "often", F.col("group_id").alias("b"), F.lag("group_id").over(by_size).alias("a"),
+    holding = shared.where(F.col("many") & (F.col("n_many") > needed)).select("token", "whole", "n_ngrams", "group_id")
+    group = F.struct("n_ngrams", "group_id")
+    ends = (holding.where("whole is not null").groupBy("whole", "token").agg(F.array(F.min(group), F.max(group)).alias("ends"))
+            .select(F.col("whole").alias("token"), F.explode("ends").alias("end")).select("token", "end.*"))
+    chained = holding.drop("whole").unionByName(ends).select(
+        "n_ngrams", F.col("group_id").alias("b"), F.lag("group_id").over(by_size).alias("a"),
         F.lag("n_ngrams").over(by_size).alias("n_before"))
-    chained = chained.where((F.col("a") != F.col("b"))
-                            & (F.col("often") | (F.col("n_before") * 100 >= F.col("n_ngrams") * percent)))
+    chained = chained.where((F.col("a") != F.col("b")) & (F.col("n_before") * 100 >= F.col("n_ngrams") * percent))
     return pairs.select("a", "b").unionAll(chained.select("a", "b")).distinct()
 
 

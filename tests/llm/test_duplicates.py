@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 
 from starmart.llm import exact_dedup, ngram_join, passages
+from starmart.llm.components import connected_components
 from tests.llm.conftest import prose
 
 
@@ -47,6 +48,16 @@ def test_near_duplicates_match_brute_force(spark, options):
     assert got == brute_components(rows)
 
 
+def test_parts_of_a_frequent_ngram_stay_linked(spark):
+    # Groups of two ranges of size share three frequent n-grams; others hold only one of them and drop out.
+    sizes = [(g, 30 + g % 9, [1, 2, 3]) for g in range(200)] + [(1000 + g, 55 + g % 9, [1, 2, 3]) for g in range(60)]
+    sizes += [(-1 - g, 34, [1]) for g in range(50)]
+    rows = [(n, g, [], [(token, 16) for token in often]) for g, n, often in sizes]
+    prefixes = spark.createDataFrame(rows, "n_ngrams long, group_id long, prefix array<long>, often array<struct<token:long,parts:long>>")
+    found = {r.node: r.component for r in connected_components(ngram_join.linked_groups(prefixes)).collect()}
+    assert found == {g: 0 if g < 1000 else 1000 for g, _, often in sizes if len(often) == 3}
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     got = sorted((r.doc_id or 0, r.component_id) for r in ngram_join.near_duplicates(odd_docs).collect())
     assert got == [(0, None), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4), (6, 6), (7, 6), (8, 6), (9, 9), (10, 9), (11, 11),
