@@ -45,6 +45,10 @@ LEAST_DOCUMENTS = 2   # in which word and entity stand together
 GENERALISE = 0.7      # share of the entity's information a word may reveal
 REMOVE = 0.9
 
+# Bits of the filter for revealing words: 8 MB at any size of the corpus.  A fuller filter lets more
+# words through to the join that decides.
+FILTER_BITS = 1 << 26
+
 # Word counts that a task holds before it passes them on.
 _HELD_COUNTS = 1_000_000
 
@@ -52,8 +56,6 @@ _FOUND = ("array<struct<kind:string,start:int,end:int,entity:long>>",
           pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
                               ("entity", pa.int64())])))
 _NEARBY = ("array<struct<entity:long,term:long>>", pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.int64())])))
-_PLACES = ("array<struct<term:long,start:int,end:int>>",
-           pa.list_(pa.struct([("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])))
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -120,13 +122,11 @@ def _nearby(text: str, found: list[tuple[str, int, int]], entities: list[int],
 
 
 def with_personal_data(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with ``found`` (kind, start, end, entity), the words ``nearby`` (entity, term) and,
-    where anything is found, the ``places`` of all other words (term, start, end).  Null and
-    empty texts have none of them."""
+    """``docs`` with ``found`` (kind, start, end, entity) and the words ``nearby`` (entity, term).
+    Null and empty texts have none of them."""
     def compute(texts: pa.Array) -> list[pa.Array]:
         found: list[list[dict]] = [[] for _ in range(len(texts))]
         nearby: list[list[dict]] = [[] for _ in range(len(texts))]
-        places: list[list[dict]] = [[] for _ in range(len(texts))]
         for row in np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, _CANDIDATE), False)):
             text = texts[int(row)].as_py()
             spans = personal_data(text)
@@ -138,11 +138,9 @@ def with_personal_data(docs: DataFrame, keep: list[str] | None = None) -> DataFr
                           for (k, a, b), e in zip(spans, entities, strict=True)]
             words = _words_outside(text, spans)
             nearby[row] = [{"entity": e, "term": t} for e, t in _nearby(text, spans, entities, words)]
-            places[row] = [{"term": t, "start": a, "end": b} for t, a, b in words]
-        return [pa.array(found, _FOUND[1]), pa.array(nearby, _NEARBY[1]), pa.array(places, _PLACES[1])]
+        return [pa.array(found, _FOUND[1]), pa.array(nearby, _NEARBY[1])]
 
-    added = f"found {_FOUND[0]}, nearby {_NEARBY[0]}, places {_PLACES[0]}"
-    return with_text_columns(docs, "text", added, lambda: compute, keep, 1 << 20)
+    return with_text_columns(docs, "text", f"found {_FOUND[0]}, nearby {_NEARBY[0]}", lambda: compute, keep, 1 << 20)
 
 
 def term_frequencies(docs: DataFrame) -> DataFrame:
@@ -199,22 +197,61 @@ def revealing_terms(found: DataFrame, frequencies: DataFrame, documents: int) ->
             .select("entity", "term", F.when(information > 0, mutual / information).otherwise(0.0).alias("revealed")))
 
 
-def disclosures(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """Per row of ``docs``: the id, ``found`` as in ``with_personal_data``, and ``words``, all
-    words that reveal an entity of the same text, wherever they stand in it (start, end, action
-    ``generalise`` or ``remove``)."""
-    found = written(with_personal_data(docs, [doc_id]).withColumn("row", F.monotonically_increasing_id()),
-                    "personal-data")
-    terms = revealing_terms(found, term_frequencies(docs), found.count()).where(F.col("revealed") >= GENERALISE)
-    places = found.select("row", F.explode("places").alias("place")).select("row", "place.*")
+def _term_filter(terms: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which the bit of every ``term`` is set."""
+    value = F.pmod("term", F.lit(FILTER_BITS)) + 1
+    parts = terms.groupBy(F.bitmap_bucket_number(value).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(value)).alias("bits"))
+    bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for part, some in parts.toLocalIterator():
+        bits[(part - 1) * len(some):part * len(some)] = np.frombuffer(some, dtype=np.uint8)
+    return bits
+
+
+def _places(found: DataFrame, terms: DataFrame) -> DataFrame:
+    """Where the words of ``terms`` stand in texts with personal data: ``row``, ``term``, ``start``, ``end``.
+    A few other words are among them."""
+    shared = found.sparkSession.sparkContext.broadcast(_term_filter(terms))
+
+    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = shared.value
+        for piece in slices(batches, "text", 1 << 20):
+            out = [np.zeros((0, 4), dtype=np.int64)]
+            for row, text, spans in zip(*(piece.column(c).to_pylist() for c in ("row", "text", "found")), strict=True):
+                words = np.array(_words_outside(text, [(s["kind"], s["start"], s["end"]) for s in spans]),
+                                 dtype=np.int64).reshape(-1, 3)
+                cell = words[:, 0] & (FILTER_BITS - 1)
+                words = words[(bits[cell >> 3] >> (cell & 7).astype(np.uint8) & 1) == 1]
+                out.append(np.column_stack([np.full(len(words), row), words]))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(out).T], names=["row", "term", "start", "end"])
+
+    return (found.where(F.size("found") > 0).select("row", "text", "found")
+            .mapInArrow(searched, "row long, term long, start long, end long")
+            .select("row", "term", F.col("start").cast("int"), F.col("end").cast("int")))
+
+
+def disclosures(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``found`` as in ``with_personal_data`` and ``words``, all words that reveal an
+    entity of the same text, wherever they stand in it (start, end, action ``generalise`` or
+    ``remove``).  Columns of these names are replaced; rows that repeat stay."""
+    others = [c for c in docs.columns if c != "text"]
+    packed = docs.select(F.struct(*others).alias("others"), "text")
+    found = written(with_personal_data(packed).withColumn("row", F.monotonically_increasing_id()), "personal-data")
+    terms = written(revealing_terms(found, term_frequencies(docs), found.count()).where(F.col("revealed") >= GENERALISE),
+                    "revealing-words")
     entities = found.select("row", F.explode(F.array_distinct("found.entity")).alias("entity"))
     # A word reveals few entities, as it must be rare elsewhere: joining by word first stays small.
-    words = (places.join(terms, "term").join(entities, ["row", "entity"]).groupBy("row", "start", "end").agg(F.max("revealed").alias("revealed"))
+    words = (_places(found, terms).join(terms, "term").join(entities, ["row", "entity"])
+             .groupBy("row", "start", "end").agg(F.max("revealed").alias("revealed"))
              .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
                  "start", "end", F.when(F.col("revealed") >= REMOVE, "remove").otherwise("generalise").alias("action"))))
                  .alias("words")))
     nothing = F.array().cast("array<struct<start:int,end:int,action:string>>")
-    return found.join(words, "row", "left").select(doc_id, "found", F.coalesce("words", nothing).alias("words"))
+    # Texts without personal data stay where they are.
+    revealing = found.where(F.size("found") > 0).join(words, "row", "left").withColumn("words", F.coalesce("words", nothing))
+    judged = revealing.unionByName(found.where(F.size("found") == 0).withColumn("words", nothing))
+    return judged.select(*("text" if c == "text" else F.col("others")[c].alias(c) for c in docs.columns
+                           if c not in ("found", "words")), "found", "words")
 
 
 def sanitized(text: str, found: list, words: list) -> str:
@@ -230,8 +267,25 @@ def sanitized(text: str, found: list, words: list) -> str:
     return "".join([*out, text[done:]])
 
 
+def sanitized_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with personal data and the words that reveal it taken out of ``text``, and ``found`` and
+    ``words`` as in ``disclosures``, whose places are those in the text before.  A null text stays null."""
+    def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in slices(batches, "text", 1 << 20):
+            texts = piece.column("text")
+            touched = pc.greater(pc.list_value_length(piece.column("found")), 0)
+            rows = piece.filter(touched)
+            clean = [sanitized(*row) for row in zip(*(rows.column(c).to_pylist() for c in ("text", "found", "words")), strict=True)]
+            texts = pc.replace_with_mask(texts, touched, pa.array(clean, texts.type))
+            yield piece.set_column(piece.schema.get_field_index("text"), "text", texts)
+
+    judged = disclosures(docs)
+    return judged.mapInArrow(cleaned, judged.schema)
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data of every document: counts by kind and all spans, revealing words last."""
+    """What sanitising finds in every document: counts of personal data by kind, all spans with
+    revealing words last, and the digest of the text that is left."""
     def joined(spans: F.Column, kind: F.Column | None = None) -> F.Column:
         return F.transform(spans, lambda s: F.concat_ws(":", s["kind"] if kind is None else kind, s["start"], s["end"]))
 
@@ -239,6 +293,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     base = joined(F.col("found"))
-    return disclosures(read_table(spark, folder, "documents")).select(
+    return sanitized_documents(read_table(spark, folder, "documents")).select(
         "doc_id", *(count(kind) for kind in KINDS[:-1]), F.sha2(F.concat_ws(",", base), 256).alias("base_sha256"),
-        F.concat_ws(",", F.concat(base, joined(F.col("words"), F.lit("word")))).alias("spans"))
+        F.concat_ws(",", F.concat(base, joined(F.col("words"), F.lit("word")))).alias("spans"),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("sanitized_sha256"))

@@ -1,7 +1,9 @@
+import hashlib
 import os
 import random
 import re
 
+import pytest
 import tiktoken
 
 from starmart.llm import decontaminate, language, licenses, quality, sanitize, tokenize
@@ -99,6 +101,47 @@ def test_revealing_word_is_marked_wherever_it_stands(spark):
     assert got[70].words == []
 
 
+def test_sanitised_documents_keep_all_else(spark, odd_docs, no_docs):
+    # Made-up name and address.  The columns ``row`` and ``words`` clash with the operator's own.
+    rows = [(i, f"Zyxwv {prose(i, 30)} joe@example.com zyxwv {prose(i + 50, 30)}", i, "w") for i in range(3)]
+    rows += [(i // 2, prose(i // 2, 60), 7, "w") for i in range(20, 120)] + [(None, None, 1, None), (70, "", None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row int, words string").repartition(4)
+    got = sanitize.sanitized_documents(docs)
+    assert got.columns == ["doc_id", "text", "row", "found", "words"]
+    expected = [(i, t and t.replace("joe@example.com", "[email]").replace("Zyxwv", "[word]").replace("zyxwv", "[word]"), r)
+                for i, t, r, _ in rows]
+    assert sorted(((r.doc_id, r.text, r.row) for r in got.collect()), key=repr) == sorted(expected, key=repr)
+    clean = sanitize.sanitized_documents(odd_docs).select(*odd_docs.columns)
+    assert clean.exceptAll(odd_docs).count() == 0 and clean.count() == odd_docs.count()
+    assert sanitize.sanitized_documents(no_docs).count() == 0
+
+
+@pytest.mark.parametrize("name", ["small_dir", "odd_dir"])
+def test_personal_data_of_documents_matches_plain_search(spark, request, name):
+    folder = request.getfixturevalue(name)
+
+    def spans(text):
+        found = [("email", m) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+        found += [("ip", m) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)
+                  if all(int(part) <= 255 for part in m[0].split("."))]
+        for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
+            digits = [int(c) for c in m[0] if c.isdigit()][::-1]
+            if 16 <= len(digits) <= 19 and sum(d if k % 2 == 0 else sum(divmod(2 * d, 10)) for k, d in enumerate(digits)) % 10 == 0:
+                found.append(("card", m))
+        found += [("phone", m) for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text) if 8 <= sum(c.isdigit() for c in m[0]) <= 15]
+        return [(kind, *m.span()) for kind, m in found]
+
+    expected = []
+    for row in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect():
+        found = spans(row.text or "")
+        kinds = [kind for kind, _, _ in found]
+        digest = hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in found).encode()).hexdigest()
+        expected.append((row.doc_id, *(kinds.count(k) for k in ("email", "ip", "card", "phone")), digest))
+    got = sanitize.personal_data_spans(spark, folder)
+    columns = ["doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256"]
+    assert sorted(map(tuple, got.select(*columns).collect()), key=repr) == sorted(expected, key=repr)
+
+
 def test_licence_notices(spark, odd_docs):
     mit = licenses.NOTICES[1][1]
     rows = [(1, f"{prose(1, 30)} {mit} {prose(2, 30)}"), (2, mit.replace("free of charge", "free of any charge")),
