@@ -15,12 +15,22 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from starmart.sources.erp import EXPORT_COLUMNS
+from starmart.sources.warehouse_io import list_folders
 
 CHANGE_SCHEMA = StructType(
     [StructField("extracted_at", TimestampNTZType(), True)]
     + [StructField(c, StringType(), True) for c in EXPORT_COLUMNS])
 
 
+def table_files(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """The directory that holds the files of table ``name`` and the pattern of their names.  The
+    table is one file in ``folder`` or a folder of part files."""
+    table = f"{name}.parquet"
+    if table in list_folders(spark, folder):
+        return f"{folder.rstrip('/')}/{table}", "*"
+    return folder, table
+
+
 def read_change_stream(spark: SparkSession, directory: str, file_pattern: str = "*",
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files of the change extract landing in ``directory`` (those

@@ -18,7 +18,7 @@ from starmart.plans.incremental import VERSION_ORDER, latest_versions
 from starmart.operators.dedup import latest_by
 from starmart.plans.staging import stage_typed
 from starmart.session import scratch_path
-from starmart.streaming.change_feed import batch_folder, read_change_stream, run_to_end
+from starmart.streaming.change_feed import batch_folder, read_change_stream, run_to_end, table_files
 from starmart.sources.erp import EXPORT_COLUMNS
 from starmart.sources.warehouse_io import is_complete, list_folders
 
@@ -86,7 +86,8 @@ def ingest_changes(spark: SparkSession, source_dir: str, table: str, file_patter
 def stream_delta_ingest(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Stream ``erp_delta`` of ``folder`` into a latest-version table."""
     table = table or scratch_path(spark, "latest-orders")
-    return ingest_changes(spark, folder, table, file_pattern="erp_delta.parquet")
+    directory, files = table_files(spark, folder, "erp_delta")
+    return ingest_changes(spark, directory, table, file_pattern=files)
 
 
 def _sql() -> str:

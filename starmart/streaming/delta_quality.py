@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.status import VALID_STATUSES
 from starmart.plans.staging import stage_typed
 from starmart.session import scratch_path
-from starmart.streaming.change_feed import batch_folder, read_change_stream, run_to_end
+from starmart.streaming.change_feed import batch_folder, read_change_stream, run_to_end, table_files
 
 c = F.col
 
@@ -65,7 +65,8 @@ def stream_quality(spark: SparkSession, source_dir: str, root: str, file_pattern
 
 def stream_delta_quality(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     root = root or scratch_path(spark, "delta-quality")
-    return stream_quality(spark, folder, root, file_pattern="erp_delta.parquet")
+    directory, files = table_files(spark, folder, "erp_delta")
+    return stream_quality(spark, directory, root, file_pattern=files)
 
 
 def _sql() -> str:

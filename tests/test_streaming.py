@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from starmart.plans.incremental import latest_typed
 from starmart.sources.erp import read_change_extract
-from starmart.streaming.delta_ingest import LATEST_COLUMNS, ingest_changes
-from starmart.streaming.delta_quality import day_counts, day_orders, stream_quality
+from starmart.streaming.delta_ingest import LATEST_COLUMNS, ingest_changes, stream_delta_ingest
+from starmart.streaming.delta_quality import day_counts, day_orders, stream_delta_quality, stream_quality
 from starmart.plans.staging import stage_typed
 
 
@@ -54,3 +54,10 @@ def test_quality_counts_every_row_once(spark, mid_dir, scratch, landing):
         "run_date").select(*got.columns)
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
     assert got.agg(F.sum("rows")).first()[0] == pq.read_metadata(src).num_rows
+
+
+def test_an_extract_of_several_files_is_streamed_like_one_file(spark, small_dir, scratch):
+    _land(os.path.join(small_dir, "erp_delta.parquet"), os.path.join(scratch, "erp_delta.parquet"), parts=3, upto=3)
+    for job in (stream_delta_quality, stream_delta_ingest):
+        got, want = job(spark, scratch), job(spark, small_dir)
+        assert want.count() and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
