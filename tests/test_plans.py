@@ -1,12 +1,15 @@
 """Plan shape: no Python in the hot path, map-side aggregation before
 joins, early row reduction, and scans that read only what they need."""
 
+import os
+
 import pytest
 
 from starmart.operators.dedup import keep_first
 from starmart.plans import customers, operations, profiling, quality_reports, revenue
 from starmart.plans.cleaning import cleaned_orders
 from starmart.plans.star import build_fact_sales
+from starmart.sources import erp
 
 
 def plan(df):
@@ -47,3 +50,13 @@ def test_total_reads_only_three_columns(spark, small_dir):
 def test_fact_build_plans_no_cartesian_product(spark, small_dir):
     text = plan(build_fact_sales(spark, small_dir))
     assert "CartesianProduct" not in text
+
+
+def test_tasks_of_an_export_stay_of_bounded_size(spark, small_dir, monkeypatch):
+    few = erp.read_export(spark, small_dir)
+    monkeypatch.setattr(erp, "TASK_BYTES", 4_000)
+    many = erp.read_export(spark, small_dir)
+    size = os.path.getsize(os.path.join(small_dir, "erp_export.parquet"))
+    assert few.rdd.getNumPartitions() == 8 and many.rdd.getNumPartitions() == -(-size // 4_000)
+    assert max(many.rdd.glom().map(len).collect()) < few.count() / 4
+    assert many.exceptAll(few).isEmpty() and few.exceptAll(many).isEmpty()
