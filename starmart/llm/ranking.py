@@ -63,6 +63,12 @@ def index_segments(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     return docs.select(doc_id, text).mapInArrow(build, _SEGMENT)
 
 
+def stored_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The index segments of ``docs`` in files of their own, so that no task holds more than a few of
+    them, however many documents it reads."""
+    return written(index_segments(docs, doc_id, text), "search-index", rows_per_file=1)
+
+
 def _segment(ids: list[pa.Array], row: list[np.ndarray], hashes: list[np.ndarray]) -> pa.RecordBatch:
     ids, row, hashes = pa.concat_arrays(ids), np.concatenate(row), np.concatenate(hashes)
     order = pa.compute.sort_indices(ids, null_placement="at_end").to_numpy()
@@ -225,7 +231,7 @@ def ranked_documents(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id",
 
     The queries are searched in blocks of bounded size, each in one pass over the index.
     """
-    segments = written(index_segments(docs, doc_id, text), "search-index")
+    segments = stored_index(docs, doc_id, text)
     totals = segments.select(F.expr("size(filter(lengths, n -> n > 0))").alias("docs"),
                              F.expr("aggregate(lengths, 0L, (a, n) -> a + n)").alias("words"))
     n_docs, n_words = (int(v or 0) for v in totals.agg(F.sum("docs"), F.sum("words")).first())

@@ -31,3 +31,9 @@ def test_equal_scores_rank_by_id_and_unmatched_texts_have_no_rows(spark):
     assert len({r.score for r in found if r.item_id == "a"}) == 1
     assert ranking.ranked_documents(docs.limit(0), items).count() == 0
     assert ranking.ranked_documents(docs, items.limit(0)).count() == 0
+
+
+def test_each_segment_of_the_index_has_a_file_of_its_own(spark):
+    docs = spark.range(2 * ranking.SEGMENT_DOCS + 9_000, numPartitions=1).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))
+    index = ranking.stored_index(docs)
+    assert len(index.inputFiles()) == index.count() == 3
