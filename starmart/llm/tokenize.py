@@ -31,10 +31,11 @@ from starmart.llm.words import slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
-DECODED = "decoded_from_ids"
-
-# Encoded pre-tokens that a Python worker remembers before it starts afresh.
-REMEMBERED = 500_000
+# Encoded pre-tokens that a Python worker remembers before it starts afresh, and the most
+# characters of one.  Scripts without blanks give pre-tokens of whole sentences, which take much
+# memory and hardly ever come again.
+REMEMBERED = 150_000
+LONGEST_REMEMBERED = 16
 
 # Each byte as one character of the block U+4E00, which no normaliser touches.
 _FIRST_CHARACTER = 0x4E00
@@ -119,9 +120,14 @@ class _Encoder:
         pieces = [self.split.findall(t) if t else [] for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        self.learn(set().union(*pieces).difference(self.known))
+        new = set().union(*pieces).difference(self.known)
+        self.learn(new)
         known = self.known.__getitem__
-        return [list(chain.from_iterable(map(known, own))) for own in pieces]
+        ids = [list(chain.from_iterable(map(known, own))) for own in pieces]
+        for piece in new:
+            if len(piece) > LONGEST_REMEMBERED:
+                del self.known[piece]
+        return ids
 
 
 def _with_columns(schema: StructType, *added: StructField) -> StructType:
@@ -137,6 +143,11 @@ def encode(docs: DataFrame, tokens: list[bytes], text: str = "text", ids: str =
     already named ``ids``, which is replaced.  ``tokens`` is a vocabulary in rank
     order (``read_ranks``); its size, not the data's, bounds what is broadcast.
     """
+    return _encode(docs, tokens, text, ids, pattern, checked=False)
+
+
+def _encode(docs: DataFrame, tokens: list[bytes], text: str, ids: str, pattern: str, checked: bool) -> DataFrame:
+    """``encode``; if ``checked``, the ids are decoded again in the same pass and must give the text."""
     shared = docs.sparkSession.sparkContext.broadcast(tokens)
     kept = [c for c in docs.columns if c != ids]
     schema = _with_columns(docs.schema, StructField(ids, ArrayType(IntegerType(), False), False))
@@ -144,13 +155,21 @@ def encode(docs: DataFrame, tokens: list[bytes], text: str = "text", ids: str =
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(shared.value, pattern)
         for batch in slices(batches, text, 1 << 20):
-            rows = encoder.encode(batch.column(text).to_pylist())
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array(rows, pa.list_(pa.int32()))], names=[*kept, ids])
+            texts = batch.column(text).to_pylist()
+            rows = pa.array(encoder.encode(texts), pa.list_(pa.int32()))
+            if checked and _decoded(rows, shared.value) != [(t or "").encode() for t in texts]:
+                raise ValueError("token ids do not decode to their text")
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), rows], names=[*kept, ids])
 
     return docs.mapInArrow(encoded, schema)
 
 
+def _decoded(rows: pa.Array, tokens: list[bytes]) -> list[bytes | None]:
+    """The bytes that each array of ids stands for."""
+    token = tokens.__getitem__
+    return [b"".join(map(token, x.values.to_numpy(zero_copy_only=False).tolist())) if x.is_valid else None for x in rows]
+
+
 def decode(docs: DataFrame, tokens: list[bytes], ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
     """``docs`` with the bytes that ``ids`` stand for in the column ``decoded``.
     A null array gives null."""
@@ -159,13 +178,9 @@ def decode(docs: DataFrame, tokens: list[bytes], ids: str = "token_ids", decoded
     schema = _with_columns(docs.schema, StructField(decoded, BinaryType(), True))
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value.__getitem__
         for batch in batches:
-            rows = [None if row is None else b"".join(map(token, row.tolist()))
-                    for row in (x.values.to_numpy(zero_copy_only=False) if x.is_valid else None
-                                for x in batch.column(ids))]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array(rows, pa.binary())], names=[*kept, decoded])
+            rows = pa.array(_decoded(batch.column(ids), shared.value), pa.binary())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), rows], names=[*kept, decoded])
 
     return docs.mapInArrow(joined, schema)
 
@@ -179,11 +194,8 @@ def with_token_ids(docs: DataFrame, path: str | None = None) -> DataFrame:
     """``docs`` with ``token_ids`` and their number ``n_tokens``, checked by decoding
     them again: a text that does not come back whole stops the run."""
     tokens = vocabulary(path)
-    both = decode(encode(docs, tokens), tokens, decoded=DECODED)
-    whole = F.col(DECODED) == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    checked = F.when(whole, F.size("token_ids").cast("long")).otherwise(
-        F.raise_error(F.lit("token ids do not decode to their text")).cast("long"))
-    return both.withColumn("n_tokens", checked).drop(DECODED)
+    encoded = _encode(docs, tokens, "text", "token_ids", SPLIT_PATTERN, checked=True)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 def token_digests(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:

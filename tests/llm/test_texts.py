@@ -22,6 +22,24 @@ def test_token_ids_equal_tiktoken_and_decode_to_the_text(odd_docs, no_docs):
     assert tokenize.with_token_ids(no_docs).count() == 0
 
 
+def test_token_ids_are_checked_in_the_pass_that_makes_them(odd_docs):
+    tokens = tokenize.vocabulary()
+    docs = tokenize.with_token_ids(odd_docs)
+    assert docs.columns == [*odd_docs.columns, "token_ids", "n_tokens"]
+    assert docs._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    for row in docs.collect():
+        assert b"".join(tokens[i] for i in row.token_ids) == (row.text or "").encode()
+        assert row.n_tokens == len(row.token_ids)
+
+
+def test_encoder_forgets_long_pieces():
+    encoder = tokenize._Encoder(tokenize.vocabulary(), tokenize.SPLIT_PATTERN)
+    sentence = "数据处理" * 50
+    first = encoder.encode([f"some words {sentence}"])
+    assert sum(map(len, encoder.known)) < 50
+    assert encoder.encode([f"some words {sentence}"]) == first
+
+
 def test_benchmark_matches_equal_brute_force(spark, odd_docs, no_docs):
     r = random.Random(1)
     rows = [(i, prose(i, 60).split()) for i in range(30)]
