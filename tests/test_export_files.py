@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starmart.functions.parsing import DATE_FORMATS, day_sql
 from starmart.plans.profiling import enforce_strict, strict_violations
 from starmart.plans.staging import settled_date_formats, stage_text, stage_typed
+from starmart.sources import erp
 from starmart.sources.erp import EXPORT_COLUMNS, read_export_csv
 
 # Made-up fields that are hard to store: quotes, commas, backslashes, line breaks, outer spaces, other scripts.
@@ -92,3 +93,18 @@ def test_ambiguous_days_are_read_like_their_column(spark):
         enforce_strict(raw, date_formats=formats)
     assert settled_date_formats(raw.limit(0)) == dict.fromkeys(formats, DATE_FORMATS[0])
     assert settled_date_formats(raw.where("line_no = 0")) == dict.fromkeys(formats, "MM/dd/yyyy")
+
+
+def test_rows_of_a_large_row_group_are_dealt_out(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "one-group")
+    spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("order_id")).coalesce(1).write.parquet(path)
+    monkeypatch.setattr(erp, "TASK_BYTES", 50_000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    try:
+        stored = spark.read.parquet(path)
+        assert stored.rdd.getNumPartitions() > 50  # all but one of them without rows
+        tasks = erp.spread(stored).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sum(t["count"] for t in tasks) == 20_000
+    assert max(t["count"] for t in tasks) < 5_000
