@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starmart.functions.parsing import DATE_FORMATS, day_sql
 from starmart.plans.profiling import enforce_strict, strict_violations
 from starmart.plans.staging import settled_date_formats, stage_text, stage_typed
+from starmart.plans.star import member_lines
 from starmart.sources import erp
 from starmart.sources.erp import EXPORT_COLUMNS, read_export_csv
 
@@ -108,3 +109,25 @@ def test_rows_of_a_large_row_group_are_dealt_out(spark, scratch, monkeypatch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sum(t["count"] for t in tasks) == 20_000
     assert max(t["count"] for t in tasks) < 5_000
+
+
+def test_columns_that_are_not_read_are_not_dealt_out(spark, scratch, monkeypatch, capsys):
+    path = os.path.join(scratch, "wide")
+    spark.range(1_000).selectExpr("id AS line_no", "'x' AS order_id", "'y' AS region").coalesce(1).write.parquet(path)
+    monkeypatch.setattr(erp, "TASK_BYTES", 1_000)
+    erp.spread(spark.read.parquet(path)).groupBy("order_id").count().explain()
+    plan = capsys.readouterr().out
+    assert "REPARTITION_BY_NUM" in plan
+    assert "region" not in plan
+
+
+def test_dimension_members_are_taken_from_the_columns_they_need(spark):
+    # Made-up lines: an order id that occurs twice, and members without a name.
+    given = [(1, "a", "c1", None, "V2"), (2, "a", "c2", "Two", "V1"), (3, "b", "c3", "Three", None)]
+    raw = spark.createDataFrame(given, "line_no long, order_id string, customer_id string, customer_name string, vendor_id string")
+    raw = raw.selectExpr("*", *[f"CAST(NULL AS STRING) AS {c}" for c in EXPORT_COLUMNS if c not in raw.columns])
+    typed = stage_typed(raw, keep_text=False)
+    vendors, customers = member_lines(typed, "dim_vendor"), member_lines(typed, "dim_customer")
+    assert vendors.columns == ["line_no", "order_id", "vendor_id"]
+    assert sorted(map(tuple, vendors.collect())) == [(1, "a", "V2"), (3, "b", None)]
+    assert sorted(r.customer_name for r in customers.collect()) == ["Three", "Unknown"]
